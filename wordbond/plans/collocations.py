@@ -1,0 +1,92 @@
+"""The flagship plan: a corpus of count lines in, the best pairs of each decade out.
+
+:class:`CollocationRun` builds every stage lazily from one line table, so a
+query that needs several stages (counts, totals, scores) gets them from one
+logical plan and Catalyst can share scans and exchanges between branches.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordbond.functions.stopwords import canonical_language
+from wordbond.operators import counts as C
+from wordbond.operators import ranking as R
+from wordbond.operators import records as P
+from wordbond.operators import scoring as M
+
+DEFAULT_TOP = 100
+
+
+class CollocationRun:
+    """All stages of a collocation run over one table of raw count lines.
+
+    ``lines`` has a string column ``line`` and, optionally, ``line_id``.
+    """
+
+    def __init__(self, lines: DataFrame, lang: str = "en", k: int = DEFAULT_TOP, method: str = "dunning"):
+        self.lines = lines
+        self.lang = canonical_language(lang)
+        self.k = k
+        self.method = method
+        self._id_col = "line_id" if "line_id" in lines.columns else None
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return P.bigram_records(self.lines, id_col=self._id_col)
+
+    @cached_property
+    def bigrams(self) -> DataFrame:
+        return C.bigram_counts(self.records)
+
+    @cached_property
+    def word_totals(self) -> DataFrame:
+        return C.word_totals(self.bigrams, self.lang)
+
+    @cached_property
+    def decade_totals(self) -> DataFrame:
+        return C.decade_totals(self.word_totals)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return C.pair_counts(self.bigrams, self.word_totals, self.decade_totals, self.lang)
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        return C.count_rollup(self.bigrams, self.lang)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return C.enriched_from_rollup(self.rollup)
+
+    def scores(self, method: str | None = None) -> DataFrame:
+        return M.score_pairs(self.pairs, method or self.method)
+
+    def top(self, method: str | None = None, k: int | None = None) -> DataFrame:
+        return R.top_per_decade(self.scores(method), k or self.k)
+
+    def stage_row_counts(self) -> DataFrame:
+        """Rows leaving each step, like the counters a batch run reports."""
+        stages = [
+            ("lines", self.lines),
+            ("records", self.records),
+            ("bigrams", self.bigrams),
+            ("word_totals", self.word_totals),
+            ("decades", self.decade_totals),
+            ("pairs", self.pairs),
+            ("scores", self.scores()),
+            ("top", self.top()),
+        ]
+        out = None
+        for name, df in stages:
+            row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
+            out = row if out is None else out.unionByName(row)
+        return out
+
+
+def top_collocations(lines: DataFrame, lang: str = "en", k: int = DEFAULT_TOP, method: str = "dunning") -> DataFrame:
+    """``decade, ngram, score, rank``: the ``k`` strongest collocations of each decade."""
+    return CollocationRun(lines, lang, k, method).top()
