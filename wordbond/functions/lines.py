@@ -35,7 +35,9 @@ def _col(c: Column | str) -> Column:
 
 def line_fields(line: Column | str) -> Column:
     """Tab-separated fields with trailing empty fields removed."""
-    return F.split(F.regexp_replace(_col(line), r"\t+\z", ""), "\t", -1)
+    c = _col(line)
+    trimmed = F.when(c.endswith("\t"), F.regexp_replace(c, r"\t+\z", "")).otherwise(c)
+    return F.split(trimmed, "\t", -1)
 
 
 def field(fields: Column, i: int) -> Column:
@@ -67,10 +69,10 @@ def decade_of(year: Column) -> Column:
     return year - F.pmod(year, F.lit(10))
 
 
-def reject_reason(fields: Column, year: Column, count: Column, words: Column) -> Column:
+def reject_reason(field_count: Column, year: Column, count: Column, words: Column) -> Column:
     """First failing check of a parsed line, or NULL for a well-formed record."""
     return (
-        F.when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
+        F.when(field_count < 4, F.lit(TOO_FEW_FIELDS))
         .when(year.isNull(), F.lit(BAD_YEAR))
         .when(count.isNull(), F.lit(BAD_COUNT))
         .when(~is_two_words(words), F.lit(NOT_BIGRAM))

@@ -82,6 +82,51 @@ def add_positions(
     return joined.select(*cols, pos.alias(name)).sortWithinPartitions(group, name)
 
 
+def add_running_counts(
+    df: DataFrame,
+    order: list[Column],
+    value_cols: list[str],
+    group: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``_below_<v>`` (sum of ``v`` over earlier rows of the group) and ``_total_<v>``.
+
+    Distributed like :func:`add_positions`: a range-partitioned sort, per-task
+    sums, prefix offsets over the small table of task segments, and a running
+    sum inside each task's segment.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    g = group or "_group"
+    data = df if group else df.withColumn(g, F.lit(0))
+    keys = [F.col(g).asc(), *order]
+    frozen = (
+        data.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    seg = frozen.groupBy("_pid", g).agg(*[F.sum(v).alias(f"_seg_{v}") for v in value_cols])
+    before = Window.partitionBy(g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(g)
+    seg = seg.select(
+        "_pid", g,
+        *[F.coalesce(F.sum(f"_seg_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_seg_{v}").over(whole).alias(f"_total_{v}") for v in value_cols],
+    )
+    if seg.count() <= SEGMENT_BROADCAST_LIMIT:
+        seg = F.broadcast(seg)
+    inside = Window.partitionBy("_pid", g).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = frozen.join(seg, ["_pid", g])
+    out = out.select(
+        *df.columns,
+        *[(F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(f"_below_{v}") for v in value_cols],
+        *[F.col(f"_total_{v}") for v in value_cols],
+    )
+    return out
+
+
 def sort_scores(scores: DataFrame) -> DataFrame:
     """``decade, ngram, score, position``: all scores by decade, best first."""
     out = add_positions(scores.select("decade", "ngram", "score"), "decade", score_order())

@@ -9,18 +9,29 @@ from wordbond.functions import lines as L
 
 
 def _parsed(lines: DataFrame, line_col: str, id_col: str | None) -> DataFrame:
-    """Lines with their fields, typed year and count, n-gram words and reject reason."""
-    cols = [F.col(line_col).alias("line")]
+    """Lines with their fields, typed year and count, n-gram words and reject reason.
+
+    The parsed values come out of a one-row ``inline`` per line. Filters on
+    them cannot be pushed below a generator, so the optimizer does not copy
+    the split-and-cast expressions into every predicate: each line is split
+    once.
+    """
+    keep = [F.col(line_col).alias("line")]
     if id_col is not None:
-        cols.insert(0, F.col(id_col).alias("line_id"))
-    fields = lines.select(*cols, L.line_fields(line_col).alias("_f"))
+        keep.insert(0, F.col(id_col).alias("line_id"))
+    fields = lines.select(*keep, L.line_fields(line_col).alias("_f"))
     typed = fields.select(
-        "*",
+        *[c for c in ("line_id", "line") if c in fields.columns],
+        F.size("_f").alias("_nf"),
+        L.field(F.col("_f"), 0).alias("_ngram"),
         L.year_of(L.field(F.col("_f"), 1)).alias("year"),
         L.count_of(L.field(F.col("_f"), 2)).alias("match_count"),
         L.ngram_words(L.field(F.col("_f"), 0)).alias("_w"),
     )
-    return typed.withColumn("reason", L.reject_reason(F.col("_f"), F.col("year"), F.col("match_count"), F.col("_w")))
+    cols = [c for c in typed.columns]
+    row = F.struct(*[F.col(c) for c in cols if c not in ("line_id", "line")],
+                   L.reject_reason(F.col("_nf"), F.col("year"), F.col("match_count"), F.col("_w")).alias("reason"))
+    return typed.select(*[c for c in ("line_id", "line") if c in cols], F.inline(F.array(row)))
 
 
 def parse_records(lines: DataFrame, line_col: str = "line", id_col: str | None = "line_id") -> DataFrame:
@@ -29,8 +40,8 @@ def parse_records(lines: DataFrame, line_col: str = "line", id_col: str | None =
     Returns ``line_id, ngram, year, match_count`` (``line_id`` only when ``id_col`` is given).
     """
     p = _parsed(lines, line_col, id_col)
-    ok = (F.size("_f") >= 4) & F.col("year").isNotNull() & F.col("match_count").isNotNull()
-    out = [F.get(F.col("_f"), 0).alias("ngram"), "year", "match_count"]
+    ok = (F.col("_nf") >= 4) & F.col("year").isNotNull() & F.col("match_count").isNotNull()
+    out = [F.col("_ngram").alias("ngram"), "year", "match_count"]
     if id_col is not None:
         out.insert(0, "line_id")
     return p.where(ok).select(*out)

@@ -255,3 +255,5 @@ TRAJECTORY_EN_SQL = _q(
   FROM scores) s
 WHERE s.ngram IN (SELECT ngram FROM top)""",
 )
+TEXT_RECORDS_HE_SQL = _q("he", "SELECT decade, year, w1, w2, ngram, match_count FROM records")
+TOP_EXPORT_EN_SQL = _q("en", "SELECT decade, ngram, score FROM top")

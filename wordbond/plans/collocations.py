@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.functions.stopwords import canonical_language
+from wordbond.session import materialize
 from wordbond.operators import counts as C
 from wordbond.operators import ranking as R
 from wordbond.operators import records as P
@@ -25,10 +26,23 @@ class CollocationRun:
     """All stages of a collocation run over one table of raw count lines.
 
     ``lines`` has a string column ``line`` and, optionally, ``line_id``.
+
+    With ``materialize`` (the default), the bigram table is written once to
+    the shared checkpoint folder the first time a stage needs it: totals,
+    pairs and rankings then read that table instead of scanning and parsing
+    the whole corpus again for each branch of the plan.
     """
 
-    def __init__(self, lines: DataFrame, lang: str = "en", k: int = DEFAULT_TOP, method: str = "dunning"):
+    def __init__(
+        self,
+        lines: DataFrame,
+        lang: str = "en",
+        k: int = DEFAULT_TOP,
+        method: str = "dunning",
+        materialize: bool = True,
+    ):
         self.lines = lines
+        self.materialize = materialize
         self.lang = canonical_language(lang)
         self.k = k
         self.method = method
@@ -40,7 +54,8 @@ class CollocationRun:
 
     @cached_property
     def bigrams(self) -> DataFrame:
-        return C.bigram_counts(self.records)
+        counted = C.bigram_counts(self.records)
+        return materialize(counted, "bigrams") if self.materialize else counted
 
     @cached_property
     def word_totals(self) -> DataFrame:

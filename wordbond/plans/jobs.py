@@ -8,31 +8,45 @@ Each function takes a session and the folder holding the Parquet tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordbond.operators import approx as A
 from wordbond.operators import counts as C
+from wordbond.operators import graph as G
+from wordbond.operators import judgments as J
+from wordbond.operators import text as T
 from wordbond.operators import ranking as R
 from wordbond.operators import records as P
 from wordbond.operators import scoring as M
 from wordbond.plans.collocations import CollocationRun
-from wordbond.sources.tables import LINE_TABLES, read_table
+from wordbond.plans import staged as S
+from wordbond.session import scratch_dir
+from wordbond.sources import files as IO
+from wordbond.sources.tables import BIGRAM_FEED, BOOK_LINES, LINE_TABLES, PAIR_JUDGMENTS, read_table, spread
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str, lang: str) -> DataFrame:
-    return read_table(spark, tables_dir, LINE_TABLES[lang]).select("line_id", "line")
+    return spread(read_table(spark, tables_dir, LINE_TABLES[lang]).select("line_id", "line"))
 
 
 def corpus_run(spark: SparkSession, tables_dir: str, lang: str = "en", method: str = "dunning") -> CollocationRun:
+    """A run whose bigram table is saved once, for jobs that read it from several branches."""
     return CollocationRun(corpus_lines(spark, tables_dir, lang), lang=lang, method=method)
 
 
+def single_pass_run(spark: SparkSession, tables_dir: str, lang: str = "en") -> CollocationRun:
+    """A run kept as one lazy plan, for jobs that read the bigram table once."""
+    return CollocationRun(corpus_lines(spark, tables_dir, lang), lang=lang, materialize=False)
+
+
 # Records and validation -----------------------------------------------------
 
 def english_records(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "en").records
+    return single_pass_run(spark, tables_dir, "en").records
 
 
 def hebrew_records(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "he").records
+    return single_pass_run(spark, tables_dir, "he").records
 
 
 def english_parsed_lines(spark, tables_dir):
@@ -58,27 +72,27 @@ def hebrew_word_rows(spark, tables_dir):
 # Counts and totals ----------------------------------------------------------
 
 def english_bigram_counts(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "en").bigrams
+    return single_pass_run(spark, tables_dir, "en").bigrams
 
 
 def hebrew_bigram_counts(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "he").bigrams
+    return single_pass_run(spark, tables_dir, "he").bigrams
 
 
 def english_word_totals(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "en").word_totals
+    return single_pass_run(spark, tables_dir, "en").word_totals
 
 
 def hebrew_word_totals(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "he").word_totals
+    return single_pass_run(spark, tables_dir, "he").word_totals
 
 
 def english_decade_totals(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "en").decade_totals
+    return single_pass_run(spark, tables_dir, "en").decade_totals
 
 
 def hebrew_decade_totals(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "he").decade_totals
+    return single_pass_run(spark, tables_dir, "he").decade_totals
 
 
 def english_count_rollup(spark, tables_dir):
@@ -159,3 +173,160 @@ def english_method_agreement(spark, tables_dir):
 
 def english_stage_row_counts(spark, tables_dir):
     return corpus_run(spark, tables_dir, "en").stage_row_counts()
+
+
+def english_decade_profile(spark, tables_dir):
+    """Per decade: records, their count sum, bigrams, words, n and scorable pairs."""
+    run = corpus_run(spark, tables_dir, "en")
+
+    def per(df, name):
+        return df.groupBy("decade").agg(F.count(F.lit(1)).alias(name))
+
+    rec = run.records.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("match_sum")
+    )
+    return (
+        rec.join(per(run.bigrams, "bigrams"), "decade")
+        .join(per(run.word_totals, "words"), "decade", "left")
+        .join(run.decade_totals, "decade", "left")
+        .join(per(run.pairs, "pairs"), "decade", "left")
+        .select(
+            "decade", "records", "match_sum", "bigrams",
+            F.coalesce("words", F.lit(0)).alias("words"), "n", F.coalesce("pairs", F.lit(0)).alias("pairs"),
+        )
+    )
+
+
+def english_collocation_trajectory(spark, tables_dir):
+    """Every pair that reached a top list, through all decades where it is scored."""
+    run = corpus_run(spark, tables_dir, "en")
+    tracked = run.top().select("ngram").distinct()
+    ranked = R.sort_scores(run.scores())
+    # The tracked set holds at most k rows per decade.
+    return ranked.join(F.broadcast(tracked), "ngram", "left_semi").select(
+        "ngram", "decade", "score", "position", (F.col("position") <= run.k).alias("in_top")
+    )
+
+
+def english_word_clusters(spark, tables_dir):
+    run = corpus_run(spark, tables_dir, "en")
+    top = run.top().join(run.pairs.select("decade", "ngram", "w1", "w2"), ["decade", "ngram"])
+    return G.word_clusters(top)
+
+
+def english_approx_distinct_bigrams(spark, tables_dir):
+    records = english_records(spark, tables_dir)
+    return A.approx_distinct_per_group(records, "decade", "ngram", name="approx_bigrams")
+
+
+def english_approx_score_quantiles(spark, tables_dir):
+    return A.score_quantiles(english_dunning_scores(spark, tables_dir))
+
+
+# Book text ------------------------------------------------------------------
+
+def book_lines(spark, tables_dir):
+    return spread(read_table(spark, tables_dir, BOOK_LINES))
+
+
+def book_tokens(spark, tables_dir):
+    return T.tokenize(book_lines(spark, tables_dir))
+
+
+def book_word_counts(spark, tables_dir):
+    return T.word_count(book_lines(spark, tables_dir))
+
+
+def book_word_count_files(spark, tables_dir):
+    """Write the book word count as tab-separated text to a new folder, refusing to overwrite; read it back."""
+    path = scratch_dir(spark, "word-count")
+    IO.write_tsv(T.word_count(book_lines(spark, tables_dir)), path, ["word", "total"], mode="errorifexists")
+    return IO.read_tsv(spark, path, IO.STAGE_LAYOUTS["word_counts"])
+
+
+def book_bigram_records(spark, tables_dir):
+    return T.bigram_records_from_text(book_lines(spark, tables_dir))
+
+
+def book_heavy_hitters(spark, tables_dir):
+    return A.heavy_hitters(T.word_count(book_lines(spark, tables_dir)))
+
+
+# Human judgments ------------------------------------------------------------
+
+def judgments(spark, tables_dir):
+    return read_table(spark, tables_dir, PAIR_JUDGMENTS)
+
+
+def judgment_consensus(spark, tables_dir):
+    return J.consensus(judgments(spark, tables_dir))
+
+
+def english_top_precision(spark, tables_dir):
+    labeled = J.labels(judgment_consensus(spark, tables_dir), "en")
+    return J.top_precision(english_top_collocations(spark, tables_dir), labeled)
+
+
+def english_threshold_fit(spark, tables_dir):
+    labeled = J.labels(judgment_consensus(spark, tables_dir), "en")
+    return J.threshold_fit(english_dunning_scores(spark, tables_dir), labeled)
+
+
+def english_collocation_classifier(spark, tables_dir):
+    from wordbond.operators.classifier import train_and_predict
+
+    run = corpus_run(spark, tables_dir, "en")
+    labeled = J.labels(judgment_consensus(spark, tables_dir), "en")
+    return train_and_predict(run.pairs, labeled)
+
+
+# Files ----------------------------------------------------------------------
+
+def english_top_tsv_round_trip(spark, tables_dir):
+    """Export the top list as tab-separated text, best first per decade, and read it back."""
+    path = scratch_dir(spark, "top-tsv")
+    top = english_top_collocations(spark, tables_dir).orderBy("decade", "rank")
+    IO.write_tsv(top, path, ["decade", "ngram", "score"], mode="overwrite")
+    return IO.read_stage(spark, path, "top")
+
+
+def english_scores_by_decade_layout(spark, tables_dir):
+    """Write all scores one folder per decade, best first; read back with stored positions."""
+    path = scratch_dir(spark, "scores-by-decade")
+    ranked = R.sort_scores(english_dunning_scores(spark, tables_dir))
+    IO.write_by_decade(ranked.select("decade", "ngram", "score"), path)
+    stored = IO.read_by_decade(spark, path)
+    placed = R.add_positions(stored, "decade", [F.col("_file").asc(), F.col("_row").asc()])
+    return placed.select("decade", "ngram", "score", "position")
+
+
+def english_staged_run(spark, tables_dir):
+    """The chained run from the lines, saving every step as text under a new folder."""
+    out = scratch_dir(spark, "staged")
+    return S.run_stages(spark, out, corpus_lines(spark, tables_dir, "en"), lang="en")
+
+
+# The feed as a table ---------------------------------------------------------
+
+def feed_events(spark, tables_dir):
+    """Distinct events of the landing feed: ``event_id, sent_at, first_arrived_at, line, deliveries``."""
+    feed = read_table(spark, tables_dir, BIGRAM_FEED)
+    return feed.groupBy("event_id").agg(
+        F.min("sent_at").alias("sent_at"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.min("line").alias("line"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+
+
+def feed_lag_quantiles(spark, tables_dir):
+    from wordbond.streaming.feed import lag_quantiles
+
+    return lag_quantiles(feed_events(spark, tables_dir))
+
+
+def english_quarantine_table(spark, tables_dir):
+    """Write every rejected English line with its reason to a quarantine table; return the table."""
+    path = scratch_dir(spark, "quarantine")
+    english_rejected_lines(spark, tables_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit this workload: adaptive execution re-plans joins at run
 # time (broadcasting small sides it has measured, splitting skewed
@@ -60,3 +60,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     jvm = sc._jvm
     path = jvm.org.apache.hadoop.fs.Path(base, f"{name}-{jvm.java.util.UUID.randomUUID().toString()}")
     return path.toString()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used for a table that several branches of one plan read: the input is
+    scanned and aggregated once, later scans get column pruning and filter
+    pushdown, and a lost executor re-reads the table instead of recomputing
+    its lineage.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
