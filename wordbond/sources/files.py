@@ -29,7 +29,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``key, value`` of SequenceFiles holding (64-bit key, text line) records.
+    """``key, value`` of SequenceFiles holding (integer key, text line) records.
+
+    The key may be an ``IntWritable`` or a ``LongWritable``; the file header says which.
 
     SequenceFiles have no DataFrame reader, so records cross into Python once
     here; convert the corpus to Parquet when it is read more than once.
