@@ -200,3 +200,16 @@ def test_stop_list_sizes():
     assert "the" in stop_words("en") and "The" not in stop_words("en")
     with pytest.raises(ValueError):
         stop_words("fr")
+
+
+def test_top_k_beyond_the_group_limit_uses_positions(spark):
+    rows = [(d, f"w{i:03d} x", float((i * 13) % 17)) for d in (1900, 1910) for i in range(60)]
+    scores = spark.createDataFrame(rows, "decade int, ngram string, score double")
+    small = sorted(tuple(r) for r in R.top_per_decade(scores, 25).collect())
+    old = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        big = sorted(tuple(r) for r in R.top_per_decade(scores, 25).select("decade", "ngram", "score", "rank").collect())
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", old)
+    assert big == small and len(big) == 50

@@ -33,9 +33,20 @@ def score_order(score: str = "score", key: str = "ngram") -> list[Column]:
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
-    """At most ``k`` rows per group, even on ties, numbered 1..k in ``order``."""
+    """At most ``k`` rows per group, even on ties, numbered 1..k in ``order``.
+
+    Up to Spark's group-limit threshold the window is trimmed to k rows per
+    group on each task before the shuffle. Beyond it, a single-column group
+    gets exact positions from the distributed sort instead, so a large k
+    never sorts a whole group in one task.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
+    spark = df.sparkSession
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold and len(group) == 1:
+        placed = add_positions(df, group[0], order, name)
+        return placed.where(F.col(name) <= k)
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
 

@@ -202,8 +202,9 @@ def english_collocation_trajectory(spark, tables_dir):
     run = corpus_run(spark, tables_dir, "en")
     tracked = run.top().select("ngram").distinct()
     ranked = R.sort_scores(run.scores())
-    # The tracked set holds at most k rows per decade.
-    return ranked.join(F.broadcast(tracked), "ngram", "left_semi").select(
+    # The tracked set holds at most k rows per decade; adaptive execution
+    # broadcasts it once it has measured it.
+    return ranked.join(tracked, "ngram", "left_semi").select(
         "ngram", "decade", "score", "position", (F.col("position") <= run.k).alias("in_top")
     )
 

@@ -21,6 +21,16 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` of a shuffle as large as the input.
+
+    Set it before the run (and before the first start of a streaming query,
+    whose state keeps this partitioning). Adaptive execution then merges
+    partitions that turn out small.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wordbond") -> SparkSession:
     """A single-machine session for tests and trials."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
