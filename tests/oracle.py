@@ -18,6 +18,7 @@ def data_dir() -> str:
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET max_temp_directory_size = '4GB'")
     for t in TABLES:
         path = f"{tables_dir}/{t}.parquet"
         if os.path.exists(path):

@@ -21,3 +21,25 @@ def test_scan_reads_only_the_line_column(spark, sf0001):
     df = jobs.english_bigram_counts(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
+
+
+def test_hot_word_join_is_split_and_exact(spark):
+    """One word sits in a third of all bigrams; its join is spread over splits and stays exact."""
+    from conftest import lines_df
+
+    from wordbond.operators import counts as C
+    from wordbond.plans.collocations import CollocationRun
+
+    hot = [f"hot w{i}\t1990\t{1 + i % 5}\t1" for i in range(6000)]
+    rest = [f"a{i % 400} b{i % 397}\t1990\t{1 + i % 3}\t1" for i in range(12000)]
+    lines = lines_df(spark, hot + rest).repartition(8)
+    split = CollocationRun(lines, "en", materialize=False, rows_per_task=500)
+    plain = CollocationRun(lines, "en", materialize=False)
+    hot_table = {(r.word, r.splits) for r in C.hot_words(split.fanout, 500).collect()}
+    assert hot_table == {("hot", 12)}
+    got = sorted(tuple(r) for r in split.pairs.collect())
+    want = sorted(tuple(r) for r in C.pair_counts(plain.bigrams, plain.word_totals, plain.decade_totals, "en").collect())
+    assert got == want
+    hot_total = sum(1 + i % 5 for i in range(6000))
+    assert len([g for g in got if g[1].startswith("hot ")]) == 6000
+    assert all(g[4] == hot_total for g in got if g[1].startswith("hot "))

@@ -76,24 +76,81 @@ def scorable_bigrams(bigrams: DataFrame, lang: str) -> DataFrame:
     )
 
 
-def pair_counts(bigrams: DataFrame, totals: DataFrame, decades: DataFrame, lang: str) -> DataFrame:
-    """``decade, ngram, w1, w2, c1, c2, c12, n``: one row per scorable bigram.
+# A word whose bigrams exceed this many rows is joined in several splits.
+ROWS_PER_JOIN_TASK = 2_000_000
+# Largest hot-word table joined by broadcast; beyond it, the tag join shuffles.
+HOT_WORDS_BROADCAST_LIMIT = 1_000_000
+
+
+def word_fanout(bigrams: DataFrame, lang: str) -> DataFrame:
+    """``decade, word, c, rows``: word totals with the number of bigram rows holding the word."""
+    rows = _positions(bigrams, "c12", ["decade"]).where(is_content_word("word", lang))
+    return rows.groupBy("decade", "word").agg(F.sum("c12").alias("c"), F.count(F.lit(1)).alias("rows"))
+
 
-    Each bigram is joined to its own words' totals by key. The joins are plain
-    equi-joins: adaptive execution broadcasts a side it has measured to be
-    small, and splits a partition skewed by a very frequent word.
+def hot_words(fanout: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+    """``decade, word, splits`` for words in more bigram rows than one join task should take.
+
+    The table has at most 2 * bigrams / ``rows_per_task`` rows.
     """
-    t1 = totals.select("decade", F.col("word").alias("w1"), F.col("c").alias("c1"))
-    t2 = totals.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
-    return (
-        scorable_bigrams(bigrams, lang)
-        .join(t1, ["decade", "w1"])
-        .join(t2, ["decade", "w2"])
-        .join(decades, "decade")
-        .select("decade", "ngram", "w1", "w2", "c1", "c2", "c12", "n")
+    return fanout.where(F.col("rows") > rows_per_task).select(
+        "decade", "word", F.ceil(F.col("rows") / F.lit(rows_per_task)).cast("int").alias("splits")
+    )
+
+
+def _salted_totals(totals: DataFrame, hot: DataFrame, word: str, total: str, salt: str) -> DataFrame:
+    """Word totals keyed by (decade, word, salt): one copy per split of a hot word, else salt 0."""
+    tagged = totals.join(hot, ["decade", "word"], "left")
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("splits"), F.lit(1)) - 1)
+    return tagged.select(
+        "decade", F.col("word").alias(word), F.col("c").alias(total), F.explode(copies).alias(salt)
     )
 
 
+def _salt_side(bigrams: DataFrame, hot: DataFrame, word: str, other: str, salt: str) -> DataFrame:
+    """Give each bigram of a hot ``word`` a split chosen by hashing its other word."""
+    h = hot.select("decade", F.col("word").alias(word), F.col("splits").alias("_splits"))
+    tagged = bigrams.join(h, ["decade", word], "left")
+    chosen = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(other), F.col("_splits")))
+    return tagged.withColumn(salt, chosen.cast("int")).drop("_splits")
+
+
+def pair_counts(
+    bigrams: DataFrame,
+    totals: DataFrame,
+    decades: DataFrame,
+    lang: str,
+    fanout: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_JOIN_TASK,
+) -> DataFrame:
+    """``decade, ngram, w1, w2, c1, c2, c12, n``: one row per scorable bigram.
+
+    Each bigram is joined to its own words' totals by key. A very frequent
+    word could hold a third of all bigrams, and a plain join on the word
+    would send them all to one task. When ``fanout`` (from
+    :func:`word_fanout`) is given, each hot word's bigrams are spread over
+    several splits by a hash of the other word, and only that word's total
+    is copied once per split; everything else joins with split 0. The split
+    is a pure function of the row, so a recomputed task gets the same rows.
+    Small sides are still broadcast by adaptive execution once measured.
+    """
+    pairs = scorable_bigrams(bigrams, lang)
+    if fanout is None:
+        t1 = totals.select("decade", F.col("word").alias("w1"), F.col("c").alias("c1"))
+        t2 = totals.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
+        joined = pairs.join(t1, ["decade", "w1"]).join(t2, ["decade", "w2"])
+    else:
+        hot = hot_words(fanout, rows_per_task)
+        if hot.count() <= HOT_WORDS_BROADCAST_LIMIT:
+            hot = F.broadcast(hot)
+        base = fanout.select("decade", "word", "c")
+        t1 = _salted_totals(base, hot, "w1", "c1", "_s1")
+        t2 = _salted_totals(base, hot, "w2", "c2", "_s2")
+        joined = _salt_side(pairs, hot, "w1", "w2", "_s1").join(t1, ["decade", "w1", "_s1"])
+        joined = _salt_side(joined, hot, "w2", "w1", "_s2").join(t2, ["decade", "w2", "_s2"])
+    return joined.join(decades, "decade").select("decade", "ngram", "w1", "w2", "c1", "c2", "c12", "n")
+
+
 def pair_word_rows(bigrams: DataFrame, lang: str) -> DataFrame:
     """Level-0 rows of the totals table: ``decade, word, ngram, total``.
 

@@ -103,14 +103,19 @@ word_totals AS (
   ) r WHERE word NOT IN (SELECT word FROM stop) GROUP BY decade, word
 ),
 decade_totals AS (SELECT decade, CAST(sum(c) AS BIGINT) AS n FROM word_totals GROUP BY decade),
-pairs AS (
-  SELECT b.decade, b.ngram, b.w1, b.w2, t1.c AS c1, t2.c AS c2, b.c12, d.n
-  FROM bigrams b
-  JOIN word_totals t1 ON t1.decade = b.decade AND t1.word = b.w1
-  JOIN word_totals t2 ON t2.decade = b.decade AND t2.word = b.w2
-  JOIN decade_totals d ON d.decade = b.decade
+pairs_w1 AS MATERIALIZED (
+  SELECT b.decade, b.ngram, b.w1, b.w2, t1.c AS c1, b.c12
+  FROM bigrams b JOIN word_totals t1 ON t1.decade = b.decade AND t1.word = b.w1
   WHERE b.w1 <> b.w2
 ),
+pairs_w2 AS MATERIALIZED (
+  SELECT p.decade, p.ngram, p.w1, p.w2, p.c1, t2.c AS c2, p.c12
+  FROM pairs_w1 p JOIN word_totals t2 ON t2.decade = p.decade AND t2.word = p.w2
+),
+pairs AS (
+  SELECT p.decade, p.ngram, p.w1, p.w2, p.c1, p.c2, p.c12, d.n
+  FROM pairs_w2 p JOIN decade_totals d ON d.decade = p.decade
+),
 scores AS (
   SELECT decade, ngram, w1, w2, {dunning_sql()} AS score FROM pairs WHERE c1 > 0 AND c2 > 0
 ),

@@ -40,8 +40,10 @@ class CollocationRun:
         k: int = DEFAULT_TOP,
         method: str = "dunning",
         materialize: bool = True,
+        rows_per_task: int = C.ROWS_PER_JOIN_TASK,
     ):
         self.lines = lines
+        self.rows_per_task = rows_per_task
         self.materialize = materialize
         self.lang = canonical_language(lang)
         self.k = k
@@ -57,8 +59,14 @@ class CollocationRun:
         counted = C.bigram_counts(self.records)
         return materialize(counted, "bigrams") if self.materialize else counted
 
+    @cached_property
+    def fanout(self) -> DataFrame:
+        return C.word_fanout(self.bigrams, self.lang)
+
     @cached_property
     def word_totals(self) -> DataFrame:
+        if self.materialize:
+            return self.fanout.select("decade", "word", "c")
         return C.word_totals(self.bigrams, self.lang)
 
     @cached_property
@@ -67,7 +75,10 @@ class CollocationRun:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return C.pair_counts(self.bigrams, self.word_totals, self.decade_totals, self.lang)
+        return C.pair_counts(
+            self.bigrams, self.word_totals, self.decade_totals, self.lang,
+            fanout=self.fanout, rows_per_task=self.rows_per_task,
+        )
 
     @cached_property
     def rollup(self) -> DataFrame:
