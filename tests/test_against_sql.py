@@ -53,6 +53,10 @@ CASES = [
     (jobs.english_top_precision, TQ.TOP_PRECISION_EN_SQL),
     (jobs.english_threshold_fit, TQ.THRESHOLD_FIT_EN_SQL),
     (jobs.feed_events, TQ.FEED_EVENTS_SQL),
+    (jobs.hebrew_as_coded_scores, Q.AS_CODED_SCORES_HE_SQL),
+    (jobs.hebrew_word_collocates, Q.WORD_COLLOCATES_HE_SQL),
+    (jobs.hebrew_top_words, Q.TOP_WORDS_HE_SQL),
+    (jobs.hebrew_top_precision, TQ.TOP_PRECISION_HE_SQL),
 ]
 
 

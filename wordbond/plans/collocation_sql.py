@@ -262,3 +262,10 @@ WHERE s.ngram IN (SELECT ngram FROM top)""",
 )
 TEXT_RECORDS_HE_SQL = _q("he", "SELECT decade, year, w1, w2, ngram, match_count FROM records")
 TOP_EXPORT_EN_SQL = _q("en", "SELECT decade, ngram, score FROM top")
+AS_CODED_SCORES_HE_SQL = _q("he", "SELECT decade, ngram, score FROM scores_as_coded")
+TOP_WORDS_HE_SQL = _q(
+    "he",
+    "SELECT * FROM (SELECT decade, word, c, CAST(row_number() OVER (PARTITION BY decade "
+    "ORDER BY c DESC, word) AS INTEGER) AS rank FROM word_totals) t WHERE rank <= 20",
+)
+WORD_COLLOCATES_HE_SQL = WORD_COLLOCATES_EN_SQL.replace(corpus_ctes("en"), corpus_ctes("he"))

@@ -27,10 +27,10 @@ class CollocationRun:
 
     ``lines`` has a string column ``line`` and, optionally, ``line_id``.
 
-    With ``materialize`` (the default), the bigram table is written once to
-    the shared checkpoint folder the first time a stage needs it: totals,
-    pairs and rankings then read that table instead of scanning and parsing
-    the whole corpus again for each branch of the plan.
+    With ``materialize`` (the default), the bigram table and the word totals
+    are written once to the shared checkpoint folder the first time a stage
+    needs them: pairs, rankings and reports then read those tables instead of
+    scanning and parsing the whole corpus again for each branch of the plan.
     """
 
     def __init__(
@@ -61,7 +61,9 @@ class CollocationRun:
 
     @cached_property
     def fanout(self) -> DataFrame:
-        return C.word_fanout(self.bigrams, self.lang)
+        """Word totals with each word's bigram count; saved too, since four branches read it."""
+        totals = C.word_fanout(self.bigrams, self.lang)
+        return materialize(totals, "word-totals") if self.materialize else totals
 
     @cached_property
     def word_totals(self) -> DataFrame:

@@ -331,3 +331,23 @@ def english_quarantine_table(spark, tables_dir):
     path = scratch_dir(spark, "quarantine")
     english_rejected_lines(spark, tables_dir).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Hebrew rankings and evaluation ---------------------------------------------
+
+def hebrew_as_coded_scores(spark, tables_dir):
+    return corpus_run(spark, tables_dir, "he").scores("as_coded")
+
+
+def hebrew_word_collocates(spark, tables_dir):
+    run = corpus_run(spark, tables_dir, "he")
+    return R.word_collocates(M.score_pairs(run.pairs, "dunning", keep_words=True), 5)
+
+
+def hebrew_top_words(spark, tables_dir):
+    return R.top_words(hebrew_word_totals(spark, tables_dir), 20)
+
+
+def hebrew_top_precision(spark, tables_dir):
+    labeled = J.labels(judgment_consensus(spark, tables_dir), "he")
+    return J.top_precision(hebrew_top_collocations(spark, tables_dir), labeled)

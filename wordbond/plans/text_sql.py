@@ -30,16 +30,18 @@ _CONSENSUS_CTE = """consensus AS (
                  judgment_id, is_collocation FROM pair_judgments) j
   ) l WHERE rn = 1 GROUP BY lang, ngram
 ),
-labels AS (SELECT ngram, majority AS label FROM consensus WHERE lang = 'en' AND majority IS NOT NULL)"""
+labels AS (SELECT ngram, majority AS label FROM consensus WHERE lang = '{lang}' AND majority IS NOT NULL)"""
 
-JUDGMENT_CONSENSUS_SQL = "WITH " + _CONSENSUS_CTE + "\nSELECT * FROM consensus"
+JUDGMENT_CONSENSUS_SQL = "WITH " + _CONSENSUS_CTE.format(lang="en") + "\nSELECT * FROM consensus"
 
-TOP_PRECISION_EN_SQL = corpus_ctes("en") + ",\n" + _CONSENSUS_CTE + """
+_PRECISION = """
 SELECT decade, count(*) AS top_rows, count(l.label) AS labeled, count(*) FILTER (WHERE l.label) AS positives,
        CASE WHEN count(l.label) > 0 THEN CAST(count(*) FILTER (WHERE l.label) AS DOUBLE) / count(l.label) END AS precision
 FROM top LEFT JOIN labels l USING (ngram) GROUP BY decade"""
+TOP_PRECISION_EN_SQL = corpus_ctes("en") + ",\n" + _CONSENSUS_CTE.format(lang="en") + _PRECISION
+TOP_PRECISION_HE_SQL = corpus_ctes("he") + ",\n" + _CONSENSUS_CTE.format(lang="he") + _PRECISION
 
-THRESHOLD_FIT_EN_SQL = corpus_ctes("en") + ",\n" + _CONSENSUS_CTE + """,
+THRESHOLD_FIT_EN_SQL = corpus_ctes("en") + ",\n" + _CONSENSUS_CTE.format(lang="en") + """,
 best AS (SELECT ngram, max(score) AS s FROM scores GROUP BY ngram),
 d AS (SELECT b.s, l.label FROM best b JOIN labels l USING (ngram)),
 cand AS (SELECT DISTINCT s AS t FROM d)
