@@ -50,7 +50,10 @@ def test_sequence_file_round_trip(spark, tmp_out):
 def test_staged_run_is_the_same_from_every_step(spark, sf0001, tmp_out):
     lines = jobs.corpus_lines(spark, sf0001, "en")
     whole = sorted(tuple(r) for r in jobs.english_top_collocations(spark, sf0001).collect())
-    first = sorted(tuple(r) for r in ST.run_stages(spark, tmp_out, lines).collect())
+    counters = {}
+    first = sorted(tuple(r) for r in ST.run_stages(spark, tmp_out, lines, counters=counters).collect())
+    assert counters["top"] == len(whole) and counters["scores"] >= counters["top"]
+    assert counters["counts"] > counters["enriched"] > 0
     assert [r[:2] + (round(r[2], 9), r[3]) for r in first] == [r[:2] + (round(r[2], 9), r[3]) for r in whole]
     for step in ST.STEPS:
         again = sorted(tuple(r) for r in ST.run_stages(spark, tmp_out, start=step).collect())

@@ -241,9 +241,3 @@ def year_series(records: DataFrame) -> DataFrame:
     """``ngram, year, match_count``: yearly occurrence series of every bigram."""
     return records.groupBy("ngram", "year").agg(F.sum("match_count").alias("match_count"))
 
-
-__all__ = [
-    "bigram_counts", "non_stop_word_rows", "word_totals", "decade_totals", "scorable_bigrams",
-    "pair_counts", "pair_word_rows", "count_rollup", "enriched_from_rollup", "pairs_from_enriched",
-    "overflow_totals", "year_series", "is_stop_word",
-]

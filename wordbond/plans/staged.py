@@ -14,7 +14,7 @@ does not depend on where the run starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.operators import counts as C
@@ -39,9 +39,14 @@ def _rollup_from_stage(counts: DataFrame) -> DataFrame:
     return counts.withColumn("level", level)
 
 
-def _save(df: DataFrame, spark: SparkSession, out_dir: str, step: str) -> DataFrame:
+def _save(df: DataFrame, spark: SparkSession, out_dir: str, step: str, counters: dict | None = None) -> DataFrame:
+    """Write a step's rows, counting them during the write itself, and read the step back."""
     path = _path(out_dir, step)
-    IO.write_tsv(df, path, [name for name, _ in IO.STAGE_LAYOUTS[step]], mode="overwrite")
+    seen = Observation(f"rows_{step}")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    IO.write_tsv(observed, path, [name for name, _ in IO.STAGE_LAYOUTS[step]], mode="overwrite")
+    if counters is not None:
+        counters[step] = seen.get["rows"]
     return IO.read_stage(spark, path, step)
 
 
@@ -53,11 +58,14 @@ def run_stages(
     k: int = DEFAULT_TOP,
     method: str = "dunning",
     start: str = "lines",
+    counters: dict | None = None,
 ) -> DataFrame:
     """Run from ``start`` (``lines`` or a saved step) to the end; return ``decade, ngram, score, rank``.
 
     Each step's output is written, replacing earlier output, and the next step
-    reads it back from the files, as a restarted run would.
+    reads it back from the files, as a restarted run would. When ``counters``
+    is given, it receives the number of rows written by each step, observed
+    during the write (like the counters a batch run reports).
     """
     if start != "lines" and start not in STEPS:
         raise ValueError(f"start must be 'lines' or one of {STEPS}")
@@ -68,20 +76,21 @@ def run_stages(
         if lines is None:
             raise ValueError("a run from the lines needs the lines")
         rollup = CollocationRun(lines, lang=lang, k=k, method=method, materialize=False).rollup
-        counts = _save(rollup, spark, out_dir, "counts")
+        counts = _save(rollup, spark, out_dir, "counts", counters)
     elif begin == 1:
         counts = IO.read_stage(spark, _path(out_dir, "counts"), "counts")
 
     if begin <= 1:
-        enriched = _save(C.enriched_from_rollup(_rollup_from_stage(counts)), spark, out_dir, "enriched")
+        enriched = _save(C.enriched_from_rollup(_rollup_from_stage(counts)), spark, out_dir, "enriched", counters)
     elif begin == 2:
         enriched = IO.read_stage(spark, _path(out_dir, "enriched"), "enriched")
 
     if begin <= 2:
-        scores = _save(M.score_pairs(C.pairs_from_enriched(enriched), method), spark, out_dir, "scores")
+        scores = _save(M.score_pairs(C.pairs_from_enriched(enriched), method), spark, out_dir, "scores", counters)
     else:
         scores = IO.read_stage(spark, _path(out_dir, "scores"), "scores")
 
-    top = _save(R.top_per_decade(scores, k).drop("rank"), spark, out_dir, "top")
+    best_first = R.top_per_decade(scores, k).orderBy("decade", "rank").drop("rank")
+    top = _save(best_first, spark, out_dir, "top", counters)
     # The saved top holds at most k rows per decade; number them again.
     return R.top_per_decade(top, k)
