@@ -14,9 +14,12 @@ def word_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFrame:
     Nodes are the two words of each pair, edges join them. ``cluster`` is the
     smallest word (by UTF-8 bytes) of the node's connected component and
     ``size`` the component's word count. Labels spread by min-label
-    propagation: each round every node takes the smallest label among itself
-    and its neighbours, until no label changes; each round is one join and
-    one aggregate, and its result is checkpointed to keep the plan short.
+    propagation with pointer jumping: each round every node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label (a word of the same component, never larger), until no label
+    changes. Jumping halves the distance a label still has to travel, so the
+    number of rounds grows with the logarithm of the component diameter.
+    Each round's labels are checkpointed to keep the plan short.
     """
     ends = top_pairs.select(group, F.col("w1").alias("a"), F.col("w2").alias("b"))
     edges = ends.unionByName(ends.select(group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -26,8 +29,11 @@ def word_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFrame:
         offered = edges.join(labels.withColumnRenamed("word", "a"), [group, "a"]).select(
             group, F.col("b").alias("word"), "cluster"
         )
+        spread = labels.unionByName(offered).groupBy(group, "word").agg(F.min("cluster").alias("cluster"))
+        hop = spread.select(group, F.col("word").alias("cluster"), F.col("cluster").alias("_via"))
         updated = (
-            labels.unionByName(offered).groupBy(group, "word").agg(F.min("cluster").alias("cluster"))
+            spread.join(hop, [group, "cluster"], "left")
+            .select(group, "word", F.least("cluster", F.coalesce("_via", "cluster")).alias("cluster"))
         ).checkpoint(eager=True)
         changed = (
             updated.join(labels.withColumnRenamed("cluster", "_old"), [group, "word"])
