@@ -250,7 +250,7 @@ def book_bigram_records(spark, tables_dir):
 
 
 def book_heavy_hitters(spark, tables_dir):
-    return A.heavy_hitters(T.word_count(book_lines(spark, tables_dir)))
+    return A.frequent_tokens(book_lines(spark, tables_dir))
 
 
 # Human judgments ------------------------------------------------------------
