@@ -57,6 +57,7 @@ CASES = [
     (jobs.hebrew_word_collocates, Q.WORD_COLLOCATES_HE_SQL),
     (jobs.hebrew_top_words, Q.TOP_WORDS_HE_SQL),
     (jobs.hebrew_top_precision, TQ.TOP_PRECISION_HE_SQL),
+    (jobs.book_top_collocations, TQ.TOP_COLLOCATIONS_BOOKS_SQL),
 ]
 
 

@@ -89,3 +89,20 @@ def repeated_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line
         .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("first_line_id"))
         .where(F.col("copies") >= 2)
     )
+
+
+def typed_records(counts: DataFrame) -> DataFrame:
+    """Records of ``ngram, year, match_count`` rows whose n-gram is two words.
+
+    The same n-gram rule as for count lines: trailing spaces removed, then
+    exactly two non-empty words split by a single space. Returns
+    ``decade, year, w1, w2, ngram, match_count``.
+    """
+    words = L.ngram_words(F.col("ngram"))
+    parsed = counts.select("year", "match_count", F.inline(F.array(F.struct(words.alias("_w")))))
+    kept = parsed.where(F.col("year").isNotNull() & F.col("match_count").isNotNull() & L.is_two_words(F.col("_w")))
+    w1, w2 = F.get(F.col("_w"), 0), F.get(F.col("_w"), 1)
+    return kept.select(
+        L.decade_of(F.col("year")).alias("decade"), "year", w1.alias("w1"), w2.alias("w2"),
+        F.concat_ws(" ", w1, w2).alias("ngram"), F.col("match_count").cast("bigint").alias("match_count"),
+    )

@@ -86,13 +86,19 @@ checked AS (
 def corpus_ctes(lang: str) -> str:
     """The stages of a collocation run as CTEs: records to scores and top 100."""
     table = LINE_TABLES[lang]
-    return f"""WITH stop AS (SELECT unnest({_stop_list(lang)}) AS word),
-{parsed_cte(table)},
+    records = f"""{parsed_cte(table)},
 records AS (
   SELECT line_id, year - (year % 10) AS decade, year, w[1] AS w1, w[2] AS w2,
          w[1] || ' ' || w[2] AS ngram, match_count
   FROM checked WHERE reason IS NULL
-),
+)"""
+    return run_ctes(lang, records)
+
+
+def run_ctes(lang: str, records: str) -> str:
+    """CTEs from a ``records`` CTE (decade, w1, w2, ngram, match_count) to scores and top 100."""
+    return f"""WITH stop AS (SELECT unnest({_stop_list(lang)}) AS word),
+{records},
 bigrams AS (
   SELECT decade, w1 || ' ' || w2 AS ngram, w1, w2, CAST(sum(match_count) AS BIGINT) AS c12
   FROM records GROUP BY decade, w1, w2

@@ -26,6 +26,9 @@ class CollocationRun:
     """All stages of a collocation run over one table of raw count lines.
 
     ``lines`` has a string column ``line`` and, optionally, ``line_id``.
+    Alternatively ``records`` gives typed records (``decade, w1, w2,
+    match_count``), as :func:`wordbond.operators.records.typed_records`
+    builds them from n-gram counts of another source.
 
     With ``materialize`` (the default), the bigram table and the word totals
     are written once to the shared checkpoint folder the first time a stage
@@ -35,23 +38,29 @@ class CollocationRun:
 
     def __init__(
         self,
-        lines: DataFrame,
+        lines: DataFrame | None = None,
         lang: str = "en",
         k: int = DEFAULT_TOP,
         method: str = "dunning",
         materialize: bool = True,
         rows_per_task: int = C.ROWS_PER_JOIN_TASK,
+        records: DataFrame | None = None,
     ):
+        if (lines is None) == (records is None):
+            raise ValueError("give either raw lines or typed records")
         self.lines = lines
+        self._records = records
         self.rows_per_task = rows_per_task
         self.materialize = materialize
         self.lang = canonical_language(lang)
         self.k = k
         self.method = method
-        self._id_col = "line_id" if "line_id" in lines.columns else None
+        self._id_col = "line_id" if lines is not None and "line_id" in lines.columns else None
 
     @cached_property
     def records(self) -> DataFrame:
+        if self._records is not None:
+            return self._records
         return P.bigram_records(self.lines, id_col=self._id_col)
 
     @cached_property
@@ -98,8 +107,8 @@ class CollocationRun:
 
     def stage_row_counts(self) -> DataFrame:
         """Rows leaving each step, like the counters a batch run reports."""
-        stages = [
-            ("lines", self.lines),
+        stages = [("lines", self.lines)] if self.lines is not None else []
+        stages += [
             ("records", self.records),
             ("bigrams", self.bigrams),
             ("word_totals", self.word_totals),

@@ -249,6 +249,12 @@ def book_bigram_records(spark, tables_dir):
     return T.bigram_records_from_text(book_lines(spark, tables_dir))
 
 
+def book_top_collocations(spark, tables_dir):
+    """The strongest English pairs of each decade of publication in the book text."""
+    records = P.typed_records(book_bigram_records(spark, tables_dir))
+    return CollocationRun(records=records, lang="en").top()
+
+
 def book_heavy_hitters(spark, tables_dir):
     return A.frequent_tokens(book_lines(spark, tables_dir))
 

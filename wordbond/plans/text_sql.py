@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wordbond.plans.collocation_sql import corpus_ctes, parsed_cte
+from wordbond.plans.collocation_sql import corpus_ctes, parsed_cte, run_ctes
 
 TOKENS = r"regexp_extract_all(value, '[^ \t\n\r\f]+')"
 
@@ -71,3 +71,11 @@ SELECT line_id AS event_id, line, reason FROM checked WHERE reason IS NOT NULL""
 
 APPEND_FEED_SQL = """SELECT 'corpus' AS source, line_id AS id, line FROM eng_bigram_lines
 UNION ALL SELECT 'feed', event_id, min(line) FROM bigram_feed GROUP BY event_id"""
+
+_BOOK_RECORDS = f"""book_records AS ({BOOK_BIGRAM_RECORDS_SQL}),
+records AS (
+  SELECT year - (year % 10) AS decade, year, string_split(ngram, ' ')[1] AS w1, string_split(ngram, ' ')[2] AS w2,
+         ngram, match_count
+  FROM book_records
+)"""
+TOP_COLLOCATIONS_BOOKS_SQL = run_ctes("en", _BOOK_RECORDS) + "\nSELECT * FROM top"
