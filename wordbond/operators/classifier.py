@@ -5,7 +5,9 @@ score, of the pair count and of both word totals, pointwise mutual
 information, and the pair's share of each word's total. A logistic
 regression (Spark ML, trained on the executors) maps them to the
 probability that judges call the pair a collocation. Every scored pair gets
-a prediction; pairs judged in several decades train once per decade.
+a prediction; pairs judged in several decades train once per decade. Only
+the labeled pairs are used for fitting; prediction is a plain column
+expression over all pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,23 +44,29 @@ def pair_features(pairs: DataFrame) -> DataFrame:
 def train_and_predict(pairs: DataFrame, labeled: DataFrame, reg: float = 0.01) -> DataFrame:
     """``decade, ngram, probability`` for every scored pair.
 
-    ``labeled`` holds ``ngram, label`` (boolean). Scored pairs whose pair
-    count is not positive have no features (no logarithm) and get probability 0.
+    ``labeled`` holds ``ngram, label`` (boolean). The model is fitted by Spark
+    ML on the labeled rows; its few coefficients (one per feature) are then
+    applied as a column expression, so scoring every pair runs inside
+    whole-stage code generation. Scored pairs whose pair count is not
+    positive have no features (no logarithm) and get probability 0.
     """
     feats = pair_features(pairs)
     train = feats.join(labeled, "ngram").withColumn("label", F.col("label").cast("double"))
-    model = Pipeline(
+    fitted = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
         ]
     ).fit(train)
-    predicted = model.transform(feats).select(
-        "decade", "ngram", vector_to_array("probability")[1].alias("probability")
-    )
-    # Scored pairs whose pair count is 0 have no logarithm; they are the least
-    # associated pairs a decade can hold.
+    scaler, model = fitted.stages[1], fitted.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights = model.coefficients.toArray()
+    margin = F.lit(float(model.intercept))
+    for name, mean, std, w in zip(FEATURES, means, stds, weights):
+        if std > 0:
+            margin = margin + F.lit(float(w / std)) * (F.col(name) - F.lit(float(mean)))
+    predicted = feats.select("decade", "ngram", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"))
     zero = pairs.where((F.col("c1") > 0) & (F.col("c2") > 0) & (F.col("c12") <= 0)).select(
         "decade", "ngram", F.lit(0.0).alias("probability")
     )

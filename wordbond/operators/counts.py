@@ -78,8 +78,6 @@ def scorable_bigrams(bigrams: DataFrame, lang: str) -> DataFrame:
 
 # A word whose bigrams exceed this many rows is joined in several splits.
 ROWS_PER_JOIN_TASK = 2_000_000
-# Largest hot-word table joined by broadcast; beyond it, the tag join shuffles.
-HOT_WORDS_BROADCAST_LIMIT = 1_000_000
 
 
 def word_fanout(bigrams: DataFrame, lang: str) -> DataFrame:
@@ -140,9 +138,9 @@ def pair_counts(
         t2 = totals.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
         joined = pairs.join(t1, ["decade", "w1"]).join(t2, ["decade", "w2"])
     else:
+        # At most 2 * bigrams / rows_per_task rows; adaptive execution
+        # broadcasts it once it has measured it, and shuffles it otherwise.
         hot = hot_words(fanout, rows_per_task)
-        if hot.count() <= HOT_WORDS_BROADCAST_LIMIT:
-            hot = F.broadcast(hot)
         base = fanout.select("decade", "word", "c")
         t1 = _salted_totals(base, hot, "w1", "c1", "_s1")
         t2 = _salted_totals(base, hot, "w2", "c2", "_s2")
