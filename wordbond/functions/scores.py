@@ -7,8 +7,8 @@ of its two words ``c1`` and ``c2`` and the decade total ``n``.
 computed in log space with 0 ln 0 = 0. It is symmetric in the two words and
 non-negative.
 
-``as_coded`` is the score used by the original batch jobs this library
-replaces, kept for parity with their published results. It takes ``a`` as the
+``as_coded`` is an older variant of the score, kept so that results can be
+compared with top lists published with it. It takes ``a`` as the
 total of whichever word sorts first by UTF-8 bytes and ``b`` as the other's,
 uses ``c12 / n`` where the published formula has ``c12 / c1``, and forms each
 binomial likelihood in linear space before its logarithm, so likelihoods can
@@ -80,7 +80,7 @@ def _as_coded_terms(w1, w2, c1, c2, c12, n) -> list[Column]:
 
 
 def as_coded(w1="w1", w2="w2", c1="c1", c2="c2", c12="c12", n="n") -> Column:
-    """The original jobs' score, underflow included."""
+    """The ``as_coded`` score, underflow included."""
 
     def g(lik: Column) -> Column:
         return F.when(lik == 0.0, F.lit(0.0)).otherwise(F.ln(lik))
