@@ -43,3 +43,21 @@ def test_hot_word_join_is_split_and_exact(spark):
     hot_total = sum(1 + i % 5 for i in range(6000))
     assert len([g for g in got if g[1].startswith("hot ")]) == 6000
     assert all(g[4] == hot_total for g in got if g[1].startswith("hot "))
+
+
+def test_hot_word_enrichment_is_split_and_exact(spark):
+    from conftest import lines_df
+
+    from wordbond.operators import counts as C
+    from wordbond.operators.joins import hot_keys
+    from wordbond.plans.collocations import CollocationRun
+
+    hot = [f"hot w{i}\t1990\t{1 + i % 5}\t1" for i in range(3000)]
+    rest = [f"a{i % 300} b{i % 297}\t1990\t{1 + i % 3}\t1" for i in range(6000)]
+    run = CollocationRun(lines_df(spark, hot + rest).repartition(8), "en", materialize=False)
+    rollup = run.rollup
+    level0 = rollup.where("level = 0")
+    assert {(r.word, r.splits) for r in hot_keys(level0, ["decade", "word"], 400).collect()} == {("hot", 8)}
+    split = sorted(tuple(r) for r in C.enriched_from_rollup(rollup, rows_per_task=400).collect())
+    plain = sorted(tuple(r) for r in C.enriched_from_rollup(rollup, rows_per_task=10**9).collect())
+    assert split == plain and len(split) == level0.count()

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordbond.functions.stopwords import is_content_word, is_stop_word
+from wordbond.functions.stopwords import is_content_word
+from wordbond.operators.joins import ROWS_PER_JOIN_TASK, hot_keys, splits_for, spread_join
 
 # Row levels of the combined totals table.
 LEVEL_PAIR = 0
@@ -76,10 +77,6 @@ def scorable_bigrams(bigrams: DataFrame, lang: str) -> DataFrame:
     )
 
 
-# A word whose bigrams exceed this many rows is joined in several splits.
-ROWS_PER_JOIN_TASK = 2_000_000
-
-
 def word_fanout(bigrams: DataFrame, lang: str) -> DataFrame:
     """``decade, word, c, rows``: word totals with the number of bigram rows holding the word."""
     rows = _positions(bigrams, "c12", ["decade"]).where(is_content_word("word", lang))
@@ -87,30 +84,8 @@ def word_fanout(bigrams: DataFrame, lang: str) -> DataFrame:
 
 
 def hot_words(fanout: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
-    """``decade, word, splits`` for words in more bigram rows than one join task should take.
-
-    The table has at most 2 * bigrams / ``rows_per_task`` rows.
-    """
-    return fanout.where(F.col("rows") > rows_per_task).select(
-        "decade", "word", F.ceil(F.col("rows") / F.lit(rows_per_task)).cast("int").alias("splits")
-    )
-
-
-def _salted_totals(totals: DataFrame, hot: DataFrame, word: str, total: str, salt: str) -> DataFrame:
-    """Word totals keyed by (decade, word, salt): one copy per split of a hot word, else salt 0."""
-    tagged = totals.join(hot, ["decade", "word"], "left")
-    copies = F.sequence(F.lit(0), F.coalesce(F.col("splits"), F.lit(1)) - 1)
-    return tagged.select(
-        "decade", F.col("word").alias(word), F.col("c").alias(total), F.explode(copies).alias(salt)
-    )
-
-
-def _salt_side(bigrams: DataFrame, hot: DataFrame, word: str, other: str, salt: str) -> DataFrame:
-    """Give each bigram of a hot ``word`` a split chosen by hashing its other word."""
-    h = hot.select("decade", F.col("word").alias(word), F.col("splits").alias("_splits"))
-    tagged = bigrams.join(h, ["decade", word], "left")
-    chosen = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(other), F.col("_splits")))
-    return tagged.withColumn(salt, chosen.cast("int")).drop("_splits")
+    """``decade, word, splits`` for words in more bigram rows than one join task should take."""
+    return splits_for(fanout, ["decade", "word"], "rows", rows_per_task)
 
 
 def pair_counts(
@@ -124,13 +99,11 @@ def pair_counts(
     """``decade, ngram, w1, w2, c1, c2, c12, n``: one row per scorable bigram.
 
     Each bigram is joined to its own words' totals by key. A very frequent
-    word could hold a third of all bigrams, and a plain join on the word
-    would send them all to one task. When ``fanout`` (from
-    :func:`word_fanout`) is given, each hot word's bigrams are spread over
-    several splits by a hash of the other word, and only that word's total
-    is copied once per split; everything else joins with split 0. The split
-    is a pure function of the row, so a recomputed task gets the same rows.
-    Small sides are still broadcast by adaptive execution once measured.
+    word could hold a third of all bigrams; when ``fanout`` (from
+    :func:`word_fanout`) is given, the joins spread each such word's bigrams
+    over several tasks by a hash of the other word
+    (:func:`wordbond.operators.joins.spread_join`). Small sides are broadcast
+    by adaptive execution once measured.
     """
     pairs = scorable_bigrams(bigrams, lang)
     if fanout is None:
@@ -138,14 +111,14 @@ def pair_counts(
         t2 = totals.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
         joined = pairs.join(t1, ["decade", "w1"]).join(t2, ["decade", "w2"])
     else:
-        # At most 2 * bigrams / rows_per_task rows; adaptive execution
-        # broadcasts it once it has measured it, and shuffles it otherwise.
         hot = hot_words(fanout, rows_per_task)
         base = fanout.select("decade", "word", "c")
-        t1 = _salted_totals(base, hot, "w1", "c1", "_s1")
-        t2 = _salted_totals(base, hot, "w2", "c2", "_s2")
-        joined = _salt_side(pairs, hot, "w1", "w2", "_s1").join(t1, ["decade", "w1", "_s1"])
-        joined = _salt_side(joined, hot, "w2", "w1", "_s2").join(t2, ["decade", "w2", "_s2"])
+        t1 = base.select("decade", F.col("word").alias("w1"), F.col("c").alias("c1"))
+        t2 = base.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
+        hot1 = hot.withColumnRenamed("word", "w1")
+        hot2 = hot.withColumnRenamed("word", "w2")
+        joined = spread_join(pairs, t1, ["decade", "w1"], "w2", hot1)
+        joined = spread_join(joined, t2, ["decade", "w2"], "w1", hot2)
     return joined.join(decades, "decade").select("decade", "ngram", "w1", "w2", "c1", "c2", "c12", "n")
 
 
@@ -192,12 +165,17 @@ def count_rollup(bigrams: DataFrame, lang: str) -> DataFrame:
     )
 
 
-def enriched_from_rollup(rollup: DataFrame) -> DataFrame:
-    """``decade, ngram, word, c12, c, n``: each level-0 row with its word and decade totals."""
+def enriched_from_rollup(rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+    """``decade, ngram, word, c12, c, n``: each level-0 row with its word and decade totals.
+
+    The join to the word totals spreads a very frequent word's rows over
+    several tasks (by a hash of the n-gram), so no task takes all its pairs.
+    """
     pairs = rollup.where(F.col("level") == LEVEL_PAIR).select("decade", "ngram", "word", F.col("total").alias("c12"))
     words = rollup.where(F.col("level") == LEVEL_WORD).select("decade", "word", F.col("total").alias("c"))
     decades = rollup.where(F.col("level") == LEVEL_DECADE).select("decade", F.col("total").alias("n"))
-    return pairs.join(words, ["decade", "word"]).join(decades, "decade").select(
+    hot = hot_keys(pairs, ["decade", "word"], rows_per_task)
+    return spread_join(pairs, words, ["decade", "word"], "ngram", hot).join(decades, "decade").select(
         "decade", "ngram", "word", "c12", "c", "n"
     )
 
