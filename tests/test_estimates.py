@@ -79,6 +79,11 @@ def test_word_clusters_match_union_find(spark, sf001):
             want[(d, w)] = (smallest, len(nodes))
     got = {(r.decade, r.word): (r.cluster, r.size) for r in jobs.english_word_clusters(spark, sf001).collect()}
     assert got == want
+    from wordbond.operators.graph import word_clusters
+
+    top_df = run.top().join(run.pairs.select("decade", "ngram", "w1", "w2"), ["decade", "ngram"])
+    iterative = {(r.decade, r.word): (r.cluster, r.size) for r in word_clusters(top_df).collect()}
+    assert iterative == want
 
 
 def _auc(pairs):

@@ -212,7 +212,8 @@ def english_collocation_trajectory(spark, tables_dir):
 def english_word_clusters(spark, tables_dir):
     run = corpus_run(spark, tables_dir, "en")
     top = run.top().join(run.pairs.select("decade", "ngram", "w1", "w2"), ["decade", "ngram"])
-    return G.word_clusters(top)
+    # A decade's top list has at most k pairs, so each decade's graph is small.
+    return G.small_graph_clusters(top)
 
 
 def english_approx_distinct_bigrams(spark, tables_dir):
