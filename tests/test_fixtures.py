@@ -213,3 +213,25 @@ def test_top_k_beyond_the_group_limit_uses_positions(spark):
     finally:
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", old)
     assert big == small and len(big) == 50
+
+
+def test_strict_parsing_fails_on_a_bad_count(spark):
+    good = lines_df(spark, ["x y\t1999\t5\t1", "x\t1999\t5"])
+    assert P.bigram_records(good, strict=True).count() == 1
+    bad = lines_df(spark, ["x y\t1999\t5\t1", "x y\t1999\tfive\t1"])
+    assert P.bigram_records(bad).count() == 1
+    with pytest.raises(Exception, match="unparsable"):
+        P.bigram_records(bad, strict=True).collect()
+
+
+def test_drop_stop_words_and_attach_totals(spark):
+    rows = spark.createDataFrame(
+        [(1990, "the", "the x", 3), (1990, "x", "the x", 3), (1990, "The", "The x", 2)],
+        "decade int, word string, ngram string, c12 bigint",
+    )
+    kept = C.drop_stop_words(rows, "en")
+    assert sorted(r.word for r in kept.collect()) == ["The", "x"]
+    totals = spark.createDataFrame([(1990, "x", 5), (1990, "The", 2)], "decade int, word string, c bigint")
+    decades = spark.createDataFrame([(1990, 7)], "decade int, n bigint")
+    out = C.attach_decade_totals(C.attach_word_totals(kept, totals, rows_per_task=1), decades)
+    assert sorted((r.word, r.c, r.n) for r in out.collect()) == [("The", 2, 7), ("x", 5, 7)]

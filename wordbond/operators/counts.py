@@ -165,6 +165,23 @@ def count_rollup(bigrams: DataFrame, lang: str) -> DataFrame:
     )
 
 
+def drop_stop_words(df: DataFrame, lang: str, col: str = "word") -> DataFrame:
+    """Rows whose ``col`` is not on the language's stop list (exact, case-sensitive)."""
+    return df.where(is_content_word(col, lang))
+
+
+def attach_word_totals(rows: DataFrame, totals: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+    """Add ``c``, the word's decade total, to rows keyed by ``decade, word`` (spreading frequent words)."""
+    hot = hot_keys(rows, ["decade", "word"], rows_per_task)
+    spread_by = "ngram" if "ngram" in rows.columns else "word"
+    return spread_join(rows, totals.select("decade", "word", "c"), ["decade", "word"], spread_by, hot)
+
+
+def attach_decade_totals(rows: DataFrame, decades: DataFrame) -> DataFrame:
+    """Add ``n``, the decade total; the decade table has one row per decade."""
+    return rows.join(decades.select("decade", "n"), "decade")
+
+
 def enriched_from_rollup(rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
     """``decade, ngram, word, c12, c, n``: each level-0 row with its word and decade totals.
 
@@ -174,10 +191,8 @@ def enriched_from_rollup(rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_T
     pairs = rollup.where(F.col("level") == LEVEL_PAIR).select("decade", "ngram", "word", F.col("total").alias("c12"))
     words = rollup.where(F.col("level") == LEVEL_WORD).select("decade", "word", F.col("total").alias("c"))
     decades = rollup.where(F.col("level") == LEVEL_DECADE).select("decade", F.col("total").alias("n"))
-    hot = hot_keys(pairs, ["decade", "word"], rows_per_task)
-    return spread_join(pairs, words, ["decade", "word"], "ngram", hot).join(decades, "decade").select(
-        "decade", "ngram", "word", "c12", "c", "n"
-    )
+    with_c = attach_word_totals(pairs, words, rows_per_task)
+    return attach_decade_totals(with_c, decades).select("decade", "ngram", "word", "c12", "c", "n")
 
 
 def pairs_from_enriched(enriched: DataFrame) -> DataFrame:

@@ -34,12 +34,26 @@ def _parsed(lines: DataFrame, line_col: str, id_col: str | None) -> DataFrame:
     return typed.select(*[c for c in ("line_id", "line") if c in cols], F.inline(F.array(row)))
 
 
-def parse_records(lines: DataFrame, line_col: str = "line", id_col: str | None = "line_id") -> DataFrame:
+def _strict(p: DataFrame) -> DataFrame:
+    """Fail the job on a line with enough fields whose year or count is not a number."""
+    bad = (F.col("_nf") >= 4) & (F.col("year").isNull() | F.col("match_count").isNull())
+    failure = F.raise_error(F.concat(F.lit("unparsable year or count in line: "), F.col("line")))
+    return p.withColumn("_check", F.when(bad, failure)).where(F.col("_check").isNull()).drop("_check")
+
+
+def parse_records(
+    lines: DataFrame, line_col: str = "line", id_col: str | None = "line_id", strict: bool = False
+) -> DataFrame:
     """Lines with at least four fields, a numeric year and count; n-grams of any shape.
 
-    Returns ``line_id, ngram, year, match_count`` (``line_id`` only when ``id_col`` is given).
+    Returns ``line_id, ngram, year, match_count`` (``line_id`` only when
+    ``id_col`` is given). Lines with fewer than four fields are skipped; with
+    ``strict``, a line with enough fields but a year or count that is not a
+    number fails the job instead of being skipped.
     """
     p = _parsed(lines, line_col, id_col)
+    if strict:
+        p = _strict(p)
     ok = (F.col("_nf") >= 4) & F.col("year").isNotNull() & F.col("match_count").isNotNull()
     out = [F.col("_ngram").alias("ngram"), "year", "match_count"]
     if id_col is not None:
@@ -47,13 +61,20 @@ def parse_records(lines: DataFrame, line_col: str = "line", id_col: str | None =
     return p.where(ok).select(*out)
 
 
-def bigram_records(lines: DataFrame, line_col: str = "line", id_col: str | None = "line_id") -> DataFrame:
+def bigram_records(
+    lines: DataFrame, line_col: str = "line", id_col: str | None = "line_id", strict: bool = False
+) -> DataFrame:
     """Well-formed two-word records with their decade.
 
     Returns ``line_id, decade, year, w1, w2, ngram, match_count``; ``ngram`` is
     rebuilt from the two words, so a trailing space in the input is gone.
+    With ``strict``, a non-numeric year or count fails the job (see
+    :func:`parse_records`).
     """
-    p = _parsed(lines, line_col, id_col).where(F.col("reason").isNull())
+    p = _parsed(lines, line_col, id_col)
+    if strict:
+        p = _strict(p)
+    p = p.where(F.col("reason").isNull())
     w1 = F.get(F.col("_w"), 0)
     w2 = F.get(F.col("_w"), 1)
     out = [
