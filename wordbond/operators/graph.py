@@ -11,36 +11,41 @@ MAX_ROUNDS = 10_000
 CLUSTER_SCHEMA = "decade int, word string, cluster string, size int"
 
 
-def _components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one decade's edges; the label of a component is its smallest word by UTF-8 bytes."""
-    parent: dict[str, str] = {}
-
-    def find(x: str) -> str:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in zip(edges["w1"], edges["w2"]):
-        parent.setdefault(a, a)
-        parent.setdefault(b, b)
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            lo, hi = sorted((ra, rb), key=lambda w: w.encode("utf-8"))
-            parent[hi] = lo
-    roots = {w: find(w) for w in parent}
-    sizes: dict[str, int] = {}
-    for r in roots.values():
-        sizes[r] = sizes.get(r, 0) + 1
-    decade = int(edges["decade"].iloc[0])
-    return pd.DataFrame(
-        {
-            "decade": [decade] * len(roots),
-            "word": list(roots),
-            "cluster": list(roots.values()),
-            "size": [sizes[r] for r in roots.values()],
-        }
-    )
+def _components_fn():
+    """The per-decade union-find, built as a closure so it travels to the Python workers by value."""
+
+    def components(edges: pd.DataFrame) -> pd.DataFrame:
+        """Union-find over one decade's edges; a component's label is its smallest word by UTF-8 bytes."""
+        parent: dict[str, str] = {}
+
+        def find(x: str) -> str:
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for a, b in zip(edges["w1"], edges["w2"]):
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                lo, hi = sorted((ra, rb), key=lambda w: w.encode("utf-8"))
+                parent[hi] = lo
+        roots = {w: find(w) for w in parent}
+        sizes: dict[str, int] = {}
+        for r in roots.values():
+            sizes[r] = sizes.get(r, 0) + 1
+        decade = int(edges["decade"].iloc[0])
+        return pd.DataFrame(
+            {
+                "decade": [decade] * len(roots),
+                "word": list(roots),
+                "cluster": list(roots.values()),
+                "size": [sizes[r] for r in roots.values()],
+            }
+        )
+
+    return components
 
 
 def small_graph_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFrame:
@@ -51,7 +56,7 @@ def small_graph_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFra
     union-find per group replace the rounds of label propagation.
     """
     edges = top_pairs.select(F.col(group).cast("int").alias("decade"), "w1", "w2")
-    out = edges.groupBy("decade").applyInPandas(_components, CLUSTER_SCHEMA)
+    out = edges.groupBy("decade").applyInPandas(_components_fn(), CLUSTER_SCHEMA)
     return out.withColumnRenamed("decade", group) if group != "decade" else out
 
 
