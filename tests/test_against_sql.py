@@ -58,6 +58,7 @@ CASES = [
     (jobs.hebrew_top_words, Q.TOP_WORDS_HE_SQL),
     (jobs.hebrew_top_precision, TQ.TOP_PRECISION_HE_SQL),
     (jobs.book_top_collocations, TQ.TOP_COLLOCATIONS_BOOKS_SQL),
+    (jobs.hebrew_collocation_trajectory, Q.TRAJECTORY_HE_SQL),
 ]
 
 

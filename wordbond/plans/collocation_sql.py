@@ -275,3 +275,4 @@ TOP_WORDS_HE_SQL = _q(
     "ORDER BY c DESC, word) AS INTEGER) AS rank FROM word_totals) t WHERE rank <= 20",
 )
 WORD_COLLOCATES_HE_SQL = WORD_COLLOCATES_EN_SQL.replace(corpus_ctes("en"), corpus_ctes("he"))
+TRAJECTORY_HE_SQL = TRAJECTORY_EN_SQL.replace(corpus_ctes("en"), corpus_ctes("he"))

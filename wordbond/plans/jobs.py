@@ -198,8 +198,17 @@ def english_decade_profile(spark, tables_dir):
 
 
 def english_collocation_trajectory(spark, tables_dir):
-    """Every pair that reached a top list, through all decades where it is scored."""
-    run = corpus_run(spark, tables_dir, "en")
+    """Every English pair that reached a top list, through all decades where it is scored."""
+    return collocation_trajectory(spark, tables_dir, "en")
+
+
+def hebrew_collocation_trajectory(spark, tables_dir):
+    """Every Hebrew pair that reached a top list, through all decades where it is scored."""
+    return collocation_trajectory(spark, tables_dir, "he")
+
+
+def collocation_trajectory(spark, tables_dir, lang):
+    run = corpus_run(spark, tables_dir, lang)
     tracked = run.top().select("ngram").distinct()
     ranked = R.sort_scores(run.scores())
     # The tracked set holds at most k rows per decade; adaptive execution
