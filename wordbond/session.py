@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,10 +67,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared checkpoint folder, for intermediate tables."""
     base = checkpoint_dir(spark)
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base, f"{name}-{jvm.java.util.UUID.randomUUID().toString()}")
-    return path.toString()
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4()}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
