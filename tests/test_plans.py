@@ -61,3 +61,20 @@ def test_hot_word_enrichment_is_split_and_exact(spark):
     split = sorted(tuple(r) for r in C.enriched_from_rollup(rollup, rows_per_task=400).collect())
     plain = sorted(tuple(r) for r in C.enriched_from_rollup(rollup, rows_per_task=10**9).collect())
     assert split == plain and len(split) == level0.count()
+
+
+def test_per_group_top_k_is_trimmed_before_the_shuffle(spark, sf0001):
+    for job in (jobs.english_word_collocates, jobs.english_top_words):
+        df = job(spark, sf0001)
+        df.collect()
+        assert "WindowGroupLimit" in _plan(df), job.__name__
+
+
+def test_sorted_positions_use_a_range_sort_not_a_decade_window(spark, sf0001):
+    df = jobs.english_scores_sorted(spark, sf0001)
+    df.collect()
+    plan = _plan(df)
+    # The sorted rows come from the frozen range-partitioned sort, joined to the
+    # small broadcast table of per-task segment offsets.
+    assert "ExistingRDD" in plan
+    assert "BroadcastHashJoin" in plan
