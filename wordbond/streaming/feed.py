@@ -139,8 +139,10 @@ def lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC day of ``sent_at``: events and the median and 99th percentile of delivery lag (s)."""
     lag = (F.unix_micros("first_arrived_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.99], accuracy)
+    # The UTC day, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / F.lit(86400)).cast("int"))
     return (
-        events.groupBy(F.to_date("sent_at").alias("day"))
+        events.groupBy(utc_day.alias("day"))
         .agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
         .select("day", "events", F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p99"))
     )
