@@ -22,13 +22,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
+def spread(df: DataFrame, max_splits: int = 64) -> DataFrame:
+    """Spread a small scan that arrived in fewer splits than the cluster has cores.
 
-    A large corpus is read in many splits and is returned as it is. A small
-    file stored as a single row group would otherwise be parsed by one task.
+    A small file stored as a single row group would otherwise be parsed by
+    one task. Only scans of fewer than ``max_splits`` splits are spread (at
+    most that many file splits of raw input are shuffled); a large corpus,
+    read in many splits, is returned as it is.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(parallelism, max_splits):
+        return df.repartition(min(parallelism, max_splits))
     return df
