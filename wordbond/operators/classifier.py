@@ -52,6 +52,8 @@ def train_and_predict(pairs: DataFrame, labeled: DataFrame, reg: float = 0.01) -
     """
     feats = pair_features(pairs)
     train = feats.join(labeled, "ngram").withColumn("label", F.col("label").cast("double"))
+    if train.limit(1).count() == 0:
+        raise ValueError("no scored pair has a label; the classifier needs judged pairs to train on")
     fitted = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
