@@ -59,6 +59,7 @@ CASES = [
     (jobs.hebrew_top_precision, TQ.TOP_PRECISION_HE_SQL),
     (jobs.book_top_collocations, TQ.TOP_COLLOCATIONS_BOOKS_SQL),
     (jobs.hebrew_collocation_trajectory, Q.TRAJECTORY_HE_SQL),
+    (jobs.english_word_clusters, Q.WORD_CLUSTERS_EN_SQL),
 ]
 
 

@@ -276,3 +276,17 @@ TOP_WORDS_HE_SQL = _q(
 )
 WORD_COLLOCATES_HE_SQL = WORD_COLLOCATES_EN_SQL.replace(corpus_ctes("en"), corpus_ctes("he"))
 TRAJECTORY_HE_SQL = TRAJECTORY_EN_SQL.replace(corpus_ctes("en"), corpus_ctes("he"))
+WORD_CLUSTERS_EN_SQL = corpus_ctes("en").replace("WITH stop AS", "WITH RECURSIVE stop AS", 1) + """,
+top_edges AS (
+  SELECT t.decade, p.w1 AS a, p.w2 AS b FROM top t JOIN pairs p USING (decade, ngram)
+  UNION SELECT t.decade, p.w2, p.w1 FROM top t JOIN pairs p USING (decade, ngram)
+  UNION SELECT t.decade, p.w1, p.w1 FROM top t JOIN pairs p USING (decade, ngram)
+  UNION SELECT t.decade, p.w2, p.w2 FROM top t JOIN pairs p USING (decade, ngram)
+),
+reach(decade, a, b) AS (
+  SELECT decade, a, b FROM top_edges
+  UNION
+  SELECT r.decade, r.a, e.b FROM reach r JOIN top_edges e ON e.decade = r.decade AND e.a = r.b
+)
+SELECT decade, a AS word, min(b) AS cluster, CAST(count(DISTINCT b) AS INTEGER) AS size
+FROM reach GROUP BY decade, a"""
