@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.functions.lines import tokens
+from wordbond.session import checkpoint_dir
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, key_col: str, rsd: float = 0.03, name: str = "approx") -> DataFrame:
@@ -78,6 +79,7 @@ def frequent_tokens(lines: DataFrame, text_col: str = "value", support: float =
     """
     words = lines.select(F.explode(tokens(text_col)).alias("word"))
     summaries = words.mapInPandas(_task_summary(k), SUMMARY_SCHEMA)
+    checkpoint_dir(lines.sparkSession)
     frozen = summaries.checkpoint(eager=True)
     per_task = frozen.groupBy("part").agg(F.max("floor").alias("floor"), F.max("tokens").alias("tokens"))
     total_tokens = per_task.select(F.sum("tokens")).scalar()

@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordbond.session import checkpoint_dir
+
 MAX_ROUNDS = 10_000
 
 CLUSTER_SCHEMA = "decade int, word string, cluster string, size int"
@@ -76,6 +78,7 @@ def word_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFrame:
     ends = top_pairs.select(group, F.col("w1").alias("a"), F.col("w2").alias("b"))
     edges = ends.unionByName(ends.select(group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = edges.select(group, F.col("a").alias("word")).distinct().withColumn("cluster", F.col("word"))
+    checkpoint_dir(top_pairs.sparkSession)
     labels = labels.checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels.withColumnRenamed("word", "a"), [group, "a"]).select(
