@@ -154,3 +154,13 @@ def test_streaming_word_count(spark, tmp_out):
     spark.createDataFrame([(3, 2, 1, None, "the  end")], S.BOOK_SCHEMA).write.parquet(os.path.join(folder, "b"))
     got = {r.word: r.total for r in S.run_word_count(spark, os.path.join(folder, "*"), os.path.join(tmp_out, "wc")).collect()}
     assert got == {"the": 2, "cat": 1, "The": 1, "cat.": 1, "end": 1}
+
+
+def test_streaming_counts_of_a_feed_without_good_lines_are_empty(spark, tmp_out):
+    # Made-up feed rows whose lines all fail to parse.
+    t = dt.datetime(2026, 2, 3, 10, 0, 0)
+    landing = os.path.join(tmp_out, "landing")
+    _land_feed(spark, landing, [[(1, t, t, "bad"), (2, t, t, "x y\t19x9\t1\t1")]])
+    out = os.path.join(tmp_out, "counts")
+    S.run_bigram_counts(spark, os.path.join(landing, "*"), out).awaitTermination()
+    assert S.read_bigram_counts(spark, out).count() == 0

@@ -18,7 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from wordbond.operators import counts as C
 from wordbond.operators import records as P
@@ -70,12 +72,18 @@ def start_updates(
     return w.start()
 
 
-def read_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+def read_updates(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """The current result table: for each key, its row from the latest batch.
 
-    One aggregate per key, combined partially on each task.
+    One aggregate per key, combined partially on each task. When no batch has
+    changed anything yet, the table is empty (with ``schema``, if given).
     """
-    changes = spark.read.parquet(_changes_dir(out_dir))
+    try:
+        changes = spark.read.parquet(_changes_dir(out_dir))
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     values = [c for c in changes.columns if c not in keys and c != "batch"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -115,9 +123,9 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 
 def run_event_table(spark: SparkSession, landing_dir: str, out_dir: str, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
     """Stream the feed to completion and return the distinct-event table."""
-    q = start_updates(distinct_events(read_stream(spark, landing_dir, FEED_SCHEMA), max_delay), out_dir, "feed_events")
-    q.awaitTermination()
-    return read_updates(spark, out_dir, ["event_id"]).select(
+    stream = distinct_events(read_stream(spark, landing_dir, FEED_SCHEMA), max_delay)
+    start_updates(stream, out_dir, "feed_events").awaitTermination()
+    return read_updates(spark, out_dir, ["event_id"], stream.schema).select(
         "event_id", "sent_at", "first_arrived_at", "line", "deliveries"
     )
 
@@ -157,8 +165,21 @@ def run_bigram_counts(
     return start_updates(stream, out_dir, "feed_bigram_counts", checkpoint)
 
 
+BIGRAM_COUNT_SCHEMA = StructType(
+    [
+        StructField("decade", IntegerType()),
+        StructField("w1", StringType()),
+        StructField("w2", StringType()),
+        StructField("ngram", StringType()),
+        StructField("c12", LongType()),
+    ]
+)
+
+
 def read_bigram_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_updates(spark, out_dir, ["decade", "w1", "w2"]).select("decade", "ngram", "w1", "w2", "c12")
+    return read_updates(spark, out_dir, ["decade", "w1", "w2"], BIGRAM_COUNT_SCHEMA).select(
+        "decade", "ngram", "w1", "w2", "c12"
+    )
 
 
 def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
@@ -179,7 +200,6 @@ def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, max_dela
 
 def run_word_count(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Stream book lines to completion and return the running word totals."""
-    lines = read_stream(spark, landing_dir, BOOK_SCHEMA)
-    q = start_updates(word_count_stream(lines), out_dir, "book_word_count")
-    q.awaitTermination()
-    return read_updates(spark, out_dir, ["word"])
+    stream = word_count_stream(read_stream(spark, landing_dir, BOOK_SCHEMA))
+    start_updates(stream, out_dir, "book_word_count").awaitTermination()
+    return read_updates(spark, out_dir, ["word"], stream.schema)
