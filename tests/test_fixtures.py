@@ -235,3 +235,15 @@ def test_drop_stop_words_and_attach_totals(spark):
     decades = spark.createDataFrame([(1990, 7)], "decade int, n bigint")
     out = C.attach_decade_totals(C.attach_word_totals(kept, totals, rows_per_task=1), decades)
     assert sorted((r.word, r.c, r.n) for r in out.collect()) == [("The", 2, 7), ("x", 5, 7)]
+
+
+def test_positions_without_a_broadcast_segment_table(spark, monkeypatch):
+    monkeypatch.setattr(R, "SEGMENT_BROADCAST_LIMIT", 0)
+    rows = [(d, f"w{i:03d} x", float((i * 7) % 5)) for d in (1900, 1910) for i in range(50)]
+    scores = spark.createDataFrame(rows, "decade int, ngram string, score double")
+    got = [(r.decade, r.ngram, r.position) for r in R.sort_scores(scores).collect()]
+    want = []
+    for d in (1900, 1910):
+        ranked = sorted((r for r in rows if r[0] == d), key=lambda r: (-r[2], r[1]))
+        want += [(d, ng, i + 1) for i, (_, ng, _) in enumerate(ranked)]
+    assert got == want

@@ -85,12 +85,13 @@ def add_positions(
     )
     # Each task holds a contiguous key range, so the segment table has at most
     # (tasks + groups) rows; it is broadcast only when that count is small.
-    if seg.count() <= SEGMENT_BROADCAST_LIMIT:
-        seg = F.broadcast(seg)
-    joined = frozen.join(seg, ["_pid", group])
+    small = seg.count() <= SEGMENT_BROADCAST_LIMIT
+    joined = frozen.join(F.broadcast(seg) if small else seg, ["_pid", group])
     pos = (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("int")
-    cols = [c for c in df.columns]
-    return joined.select(*cols, pos.alias(name)).sortWithinPartitions(group, name)
+    placed = joined.select(*df.columns, pos.alias(name))
+    # A broadcast join keeps the range partitioning, so a local sort restores
+    # the order; after a shuffle join the rows are sorted again by range.
+    return placed.sortWithinPartitions(group, name) if small else placed.orderBy(group, name)
 
 
 def add_running_counts(
