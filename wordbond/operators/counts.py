@@ -26,17 +26,21 @@ LEVEL_WORD = 1
 LEVEL_DECADE = 3
 
 
-def bigram_counts(records: DataFrame) -> DataFrame:
+def bigram_counts(records: DataFrame, with_records: bool = False) -> DataFrame:
     """``decade, ngram, w1, w2, c12``: yearly counts summed per decade and bigram.
 
     Aggregated on the records, before anything is exploded, so the shuffle
-    carries one partially summed row per bigram and map task.
+    carries one partially summed row per bigram and map task. With
+    ``with_records``, a ``records`` column counts the input records of each
+    bigram, so record counts can later be read from this table instead of
+    parsing the corpus again.
     """
-    return (
-        records.groupBy("decade", "w1", "w2")
-        .agg(F.sum("match_count").alias("c12"))
-        .select("decade", F.concat_ws(" ", "w1", "w2").alias("ngram"), "w1", "w2", "c12")
-    )
+    aggs = [F.sum("match_count").alias("c12")]
+    cols = ["decade", F.concat_ws(" ", "w1", "w2").alias("ngram"), "w1", "w2", "c12"]
+    if with_records:
+        aggs.append(F.count(F.lit(1)).alias("records"))
+        cols.append("records")
+    return records.groupBy("decade", "w1", "w2").agg(*aggs).select(*cols)
 
 
 def _positions(df: DataFrame, count_col: str, keep: list[str]) -> DataFrame:

@@ -65,8 +65,19 @@ class CollocationRun:
 
     @cached_property
     def bigrams(self) -> DataFrame:
-        counted = C.bigram_counts(self.records)
-        return materialize(counted, "bigrams") if self.materialize else counted
+        if self.materialize:
+            return materialize(C.bigram_counts(self.records, with_records=True), "bigrams")
+        return C.bigram_counts(self.records)
+
+    def records_per_decade(self) -> DataFrame:
+        """``decade, records, match_sum``; read from the saved bigram table when there is one."""
+        if "records" in self.bigrams.columns:
+            return self.bigrams.groupBy("decade").agg(
+                F.sum("records").alias("records"), F.sum("c12").alias("match_sum")
+            )
+        return self.records.groupBy("decade").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("match_sum")
+        )
 
     @cached_property
     def fanout(self) -> DataFrame:
@@ -107,20 +118,28 @@ class CollocationRun:
 
     def stage_row_counts(self) -> DataFrame:
         """Rows leaving each step, like the counters a batch run reports."""
-        stages = [("lines", self.lines)] if self.lines is not None else []
-        stages += [
-            ("records", self.records),
-            ("bigrams", self.bigrams),
-            ("word_totals", self.word_totals),
-            ("decades", self.decade_totals),
-            ("pairs", self.pairs),
-            ("scores", self.scores()),
-            ("top", self.top()),
+
+        def rows(name: str, df: DataFrame) -> DataFrame:
+            return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
+
+        parts = [rows("lines", self.lines)] if self.lines is not None else []
+        if "records" in self.bigrams.columns:
+            # Read from the saved bigram table: no second parse of the corpus.
+            recs = self.bigrams.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("row_count"))
+            parts.append(recs.select(F.lit("records").alias("stage"), "row_count"))
+        else:
+            parts.append(rows("records", self.records))
+        parts += [
+            rows("bigrams", self.bigrams),
+            rows("word_totals", self.word_totals),
+            rows("decades", self.decade_totals),
+            rows("pairs", self.pairs),
+            rows("scores", self.scores()),
+            rows("top", self.top()),
         ]
-        out = None
-        for name, df in stages:
-            row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-            out = row if out is None else out.unionByName(row)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
         return out
 
 

@@ -182,9 +182,7 @@ def english_decade_profile(spark, tables_dir):
     def per(df, name):
         return df.groupBy("decade").agg(F.count(F.lit(1)).alias(name))
 
-    rec = run.records.groupBy("decade").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("match_count").alias("match_sum")
-    )
+    rec = run.records_per_decade()
     return (
         rec.join(per(run.bigrams, "bigrams"), "decade")
         .join(per(run.word_totals, "words"), "decade", "left")
