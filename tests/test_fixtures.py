@@ -247,3 +247,12 @@ def test_positions_without_a_broadcast_segment_table(spark, monkeypatch):
         ranked = sorted((r for r in rows if r[0] == d), key=lambda r: (-r[2], r[1]))
         want += [(d, ng, i + 1) for i, (_, ng, _) in enumerate(ranked)]
     assert got == want
+
+
+def test_shuffle_partitions_follow_input_size():
+    from wordbond.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(256 * 1024**2 * 100) == 100
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    assert shuffle_partitions_for(256 * 1024**2 * 100 + 1) == 101
