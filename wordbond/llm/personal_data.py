@@ -41,6 +41,9 @@ CANDIDATES = {
 }
 PRECISION = 0.98
 
+# No match of any rule is without one of these, and most texts are.
+_SIGNS = r"[0-9@]|\((?:at|AT)\)"
+
 
 def matches(text: Column, pattern: str) -> Column:
     """``start, end, value`` of each match of ``pattern``, from the lengths of the matches and of the text between them."""
@@ -182,7 +185,7 @@ def boosted_trees(x: np.ndarray, right: np.ndarray, wrong: np.ndarray, rounds: i
 def fit_personal_data(docs: DataFrame) -> PersonalDataModel:
     """Train on every candidate in ``docs``. Without any, only the certain formats are reported."""
     text = F.col("text")
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(text.rlike("[0-9]{2}|@"))
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(text.rlike(_SIGNS))
     certain = certain_spans(text)
 
     def described(i: int, kind: str) -> Column:
@@ -217,14 +220,18 @@ def with_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     certain = certain_spans(text)
     order = F.array_sort(F.concat(*[_named(certain[k], i) for i, k in enumerate(KINDS)]))
-    found = docs.withColumn("certain", order)
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
+    found = docs.withColumn("certain", F.when(text.rlike(_SIGNS), order).otherwise(none))
 
     def sure(i: int, kind: str) -> Column:
         free = F.filter(matches(text, CANDIDATES[kind]), lambda s: ~_overlaps(s, F.col("certain")))
-        return _named(F.filter(free, lambda s: model.score(_features(text, i, s)) >= model.thresholds[i]), i)
+        # Features are computed once for a candidate, not once for each test of a tree.
+        described = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(text, i, s).alias("x")))
+        return _named(F.filter(described, lambda s: model.score(s["x"]) >= model.thresholds[i]), i)
 
     added = [sure(i, kind) for i, kind in enumerate(KINDS) if model.thresholds[i] < float("inf")]
-    return found.withColumn("spans", F.array_sort(F.concat("certain", *added)))
+    every = F.array_sort(F.concat("certain", *added))
+    return found.withColumn("spans", F.when(text.rlike(_SIGNS), every).otherwise(none))
 
 
 def redacted(text: Column, spans: Column) -> Column:
