@@ -39,8 +39,3 @@ def sf0001():
 @pytest.fixture()
 def tmp_out():
     return tempfile.mkdtemp(prefix="wordbond-test-")
-
-
-def lines_df(spark, lines):
-    """A line table with ids 0.. for count lines given as Python strings."""
-    return spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_id bigint, line string")

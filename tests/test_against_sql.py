@@ -30,9 +30,9 @@ CASES = [
     (jobs.english_dunning_scores, Q.DUNNING_SCORES_EN_SQL),
     (jobs.hebrew_dunning_scores, Q.DUNNING_SCORES_HE_SQL),
     (jobs.english_as_coded_scores, Q.AS_CODED_SCORES_EN_SQL),
-    (jobs.english_top_collocations, Q.TOP_COLLOCATIONS_EN_SQL),
-    (jobs.english_top_collocations_as_coded, Q.TOP_COLLOCATIONS_AS_CODED_EN_SQL),
-    (jobs.hebrew_top_collocations, Q.TOP_COLLOCATIONS_HE_SQL),
+    (jobs.english_top_pairs, Q.TOP_PAIRS_EN_SQL),
+    (jobs.english_top_pairs_as_coded, Q.TOP_PAIRS_AS_CODED_EN_SQL),
+    (jobs.hebrew_top_pairs, Q.TOP_PAIRS_HE_SQL),
     (jobs.english_scores_sorted, Q.SCORES_SORTED_EN_SQL),
     (jobs.english_bigrams_by_frequency, Q.BIGRAMS_BY_FREQUENCY_EN_SQL),
     (jobs.english_top_words, Q.TOP_WORDS_EN_SQL),
@@ -44,7 +44,7 @@ CASES = [
     (jobs.english_collocation_trajectory, Q.TRAJECTORY_EN_SQL),
     (jobs.english_scores_by_decade_layout, Q.SCORES_SORTED_EN_SQL),
     (jobs.english_top_tsv_round_trip, Q.TOP_EXPORT_EN_SQL),
-    (jobs.english_staged_run, Q.TOP_COLLOCATIONS_EN_SQL),
+    (jobs.english_staged_run, Q.TOP_PAIRS_EN_SQL),
     (jobs.book_word_counts, TQ.WORD_COUNT_BOOKS_SQL),
     (jobs.book_word_count_files, TQ.WORD_COUNT_BOOKS_SQL),
     (jobs.book_tokens, TQ.BOOK_TOKENS_SQL),
@@ -57,7 +57,7 @@ CASES = [
     (jobs.hebrew_word_collocates, Q.WORD_COLLOCATES_HE_SQL),
     (jobs.hebrew_top_words, Q.TOP_WORDS_HE_SQL),
     (jobs.hebrew_top_precision, TQ.TOP_PRECISION_HE_SQL),
-    (jobs.book_top_collocations, TQ.TOP_COLLOCATIONS_BOOKS_SQL),
+    (jobs.book_top_pairs, TQ.TOP_PAIRS_BOOKS_SQL),
     (jobs.hebrew_collocation_trajectory, Q.TRAJECTORY_HE_SQL),
     (jobs.english_word_clusters, Q.WORD_CLUSTERS_EN_SQL),
 ]

@@ -110,15 +110,9 @@ def test_classifier_ranks_as_well_as_the_score(spark, sf001):
     assert auc_p >= auc_s - 0.05
 
 
-def test_frequent_token_summary_bounds_with_small_k(spark, sf001):
+def test_frequent_tokens_are_exact(spark, sf001):
     from wordbond.operators.approx import frequent_tokens
 
-    lines = jobs.book_lines(spark, sf001)
     exact = {r.word: r.total for r in jobs.book_word_counts(spark, sf001).collect()}
-    total = sum(exact.values())
-    k, support = 200, 0.01
-    got = {r.word: r.approx_total for r in frequent_tokens(lines, support=support, k=k).collect()}
-    assert got
-    assert all(exact[w] <= e <= exact[w] + total / (k + 1) for w, e in got.items())
-    assert all(w in got for w, c in exact.items() if c >= support * total)
-    assert all(exact[w] >= support * total - total / (k + 1) for w in got)
+    got = {r.word: r.approx_total for r in frequent_tokens(jobs.book_lines(spark, sf001), support=0.01).collect()}
+    assert got and got == {w: c for w, c in exact.items() if c >= 0.01 * sum(exact.values())}

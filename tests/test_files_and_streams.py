@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import lines_df
+from count_lines import lines_df
 from pyspark.sql import functions as F
 
 from wordbond.operators import records as P
@@ -49,7 +49,7 @@ def test_sequence_file_round_trip(spark, tmp_out):
 
 def test_staged_run_is_the_same_from_every_step(spark, sf0001, tmp_out):
     lines = jobs.corpus_lines(spark, sf0001, "en")
-    whole = sorted(tuple(r) for r in jobs.english_top_collocations(spark, sf0001).collect())
+    whole = sorted(tuple(r) for r in jobs.english_top_pairs(spark, sf0001).collect())
     counters = {}
     first = sorted(tuple(r) for r in ST.run_stages(spark, tmp_out, lines, counters=counters).collect())
     assert counters["top"] == len(whole) and counters["scores"] >= counters["top"]
@@ -164,3 +164,40 @@ def test_streaming_counts_of_a_feed_without_good_lines_are_empty(spark, tmp_out)
     out = os.path.join(tmp_out, "counts")
     S.run_bigram_counts(spark, os.path.join(landing, "*"), out).awaitTermination()
     assert S.read_bigram_counts(spark, out).count() == 0
+
+
+def test_streaming_counts_events_however_late(spark, tmp_out):
+    # Made-up feed rows: event 2 lands 20 days late, and event 1 again after 21 days.
+    t, day = dt.datetime(2026, 2, 3, 10, 0, 0), dt.timedelta(days=1)
+    batches = [
+        [(1, t, t, "new york\t1991\t4\t1")],
+        [(9, t + 19 * day, t + 19 * day, "x")],
+        [(2, t, t + 20 * day, "new york\t1991\t5\t1"), (3, t, t + 20 * day, "bad")],
+        [(1, t, t + 21 * day, "new york\t1991\t4\t1"), (3, t, t + 21 * day, "bad")],
+    ]
+    landing, out = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, "late")
+    glob = os.path.join(landing, "*")
+    _land_feed(spark, landing, batches[:3])
+    S.run_bigram_counts(spark, glob, out).awaitTermination()
+    _land_feed(spark, landing, batches[3:], first=3)
+    S.run_bigram_counts(spark, glob, out).awaitTermination()
+    assert [(r.ngram, r.c12) for r in S.read_bigram_counts(spark, out).collect()] == [("new york", 9)]
+    events = S.read_events(spark, out)
+    assert {r.event_id: r.deliveries for r in events.collect()} == {1: 2, 2: 1, 3: 2, 9: 1}
+    hourly = {r.window_start.day: (r.events, r.deliveries, r.late_events) for r in S.hourly_events(events).collect()}
+    assert hourly == {3: (3, 5, 2), 22: (1, 1, 0)}
+    rejected = S.run_quarantine(spark, glob, os.path.join(tmp_out, "q")).collect()
+    assert sorted(r.event_id for r in rejected) == [3, 9]
+
+
+def test_saved_stages_keep_carriage_returns(spark, tmp_out):
+    from wordbond.plans.pair_run import top_pairs
+    from wordbond.plans.staged import run_stages
+
+    lines = lines_df(spark, ["a\rb cd\t1990\t5\t1", "ef gh\t1990\t3\t1", "ef cd\t1990\t2\t1"])
+    direct = sorted(r.ngram for r in top_pairs(lines).collect())
+    out = os.path.join(tmp_out, "stages")
+    assert sorted(r.ngram for r in run_stages(spark, out, lines, lang="en").collect()) == direct
+    assert "a\rb cd" in direct
+    for step in ("counts", "enriched", "scores"):
+        assert sorted(r.ngram for r in run_stages(spark, out, lang="en", start=step).collect()) == direct

@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from conftest import lines_df
+from count_lines import lines_df
 from pyspark.sql import functions as F
 
 from wordbond.functions import scores as S
@@ -11,7 +11,7 @@ from wordbond.operators import counts as C
 from wordbond.operators import ranking as R
 from wordbond.operators import records as P
 from wordbond.operators import text as T
-from wordbond.plans.collocations import CollocationRun
+from wordbond.plans.pair_run import CollocationRun
 
 
 def records(spark, rows):
@@ -256,3 +256,11 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(256 * 1024**2 * 100) == 100
     assert shuffle_partitions_for(100 * 1024**4) == 409600
     assert shuffle_partitions_for(256 * 1024**2 * 100 + 1) == 101
+
+
+@pytest.mark.parametrize("counts", [(5, 3, 5, 5), (5, -5, 2, 0), (0, 0, 0, 0), (4, 4, 4, 4)])
+def test_scores_survive_divisions_by_zero(spark, counts):
+    from wordbond.functions.scores import as_coded, as_coded_underflows, dunning
+
+    row = spark.createDataFrame([("a", "b", *counts)], "w1 string, w2 string, c1 long, c2 long, c12 long, n long")
+    assert len(row.select(as_coded(), as_coded_underflows(), dunning()).collect()) == 1

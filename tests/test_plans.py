@@ -8,7 +8,7 @@ def _plan(df):
 
 
 def test_flagship_plan(spark, sf0001):
-    top = jobs.english_top_collocations(spark, sf0001)
+    top = jobs.english_top_pairs(spark, sf0001)
     top.collect()
     plan = _plan(top)
     assert "WindowGroupLimit" in plan
@@ -25,10 +25,10 @@ def test_scan_reads_only_the_line_column(spark, sf0001):
 
 def test_hot_word_join_is_split_and_exact(spark):
     """One word sits in a third of all bigrams; its join is spread over splits and stays exact."""
-    from conftest import lines_df
+    from count_lines import lines_df
 
     from wordbond.operators import counts as C
-    from wordbond.plans.collocations import CollocationRun
+    from wordbond.plans.pair_run import CollocationRun
 
     hot = [f"hot w{i}\t1990\t{1 + i % 5}\t1" for i in range(6000)]
     rest = [f"a{i % 400} b{i % 397}\t1990\t{1 + i % 3}\t1" for i in range(12000)]
@@ -46,11 +46,11 @@ def test_hot_word_join_is_split_and_exact(spark):
 
 
 def test_hot_word_enrichment_is_split_and_exact(spark):
-    from conftest import lines_df
+    from count_lines import lines_df
 
     from wordbond.operators import counts as C
     from wordbond.operators.joins import hot_keys
-    from wordbond.plans.collocations import CollocationRun
+    from wordbond.plans.pair_run import CollocationRun
 
     hot = [f"hot w{i}\t1990\t{1 + i % 5}\t1" for i in range(3000)]
     rest = [f"a{i % 300} b{i % 297}\t1990\t{1 + i % 3}\t1" for i in range(6000)]
@@ -78,3 +78,32 @@ def test_sorted_positions_use_a_range_sort_not_a_decade_window(spark, sf0001):
     # small broadcast table of per-task segment offsets.
     assert "ExistingRDD" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_bigrams_are_shuffled_only_on_split_keys(spark):
+    """With a frequent word, no exchange carries the bigrams on the word alone."""
+    from pyspark.sql import functions as F
+
+    from wordbond.operators.joins import splits_for, spread_join
+
+    big = spark.range(5000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    small = spark.range(5000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("double"))
+    hot = splits_for(big.groupBy("k").agg(F.count(F.lit(1)).alias("rows")), ["k"], "rows", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = spread_join(big, small, ["k"], "v", hot)
+        plan = _plan(joined)
+        assert joined.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "_salt" in line]
+    assert len(exchanges) == 2 and "BroadcastExchange" in plan
+
+
+def test_jobs_with_several_branches_join_pairs_once(spark, sf0001):
+    """The saved pair table is read by every branch, so none joins the word totals again."""
+    df = jobs.english_stage_row_counts(spark, sf0001)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") == 0

@@ -1,11 +1,11 @@
 """Laws of the totals, scores and rankings on random small corpora."""
 
-from conftest import lines_df
+from count_lines import lines_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from wordbond.operators import ranking as R
-from wordbond.plans.collocations import CollocationRun
+from wordbond.plans.pair_run import CollocationRun
 
 # A few content words, a stop word and a capitalised form, so that stop
 # words, case and repeated words all occur.

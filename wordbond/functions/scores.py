@@ -14,6 +14,9 @@ uses ``c12 / n`` where the published formula has ``c12 / c1``, and forms each
 binomial likelihood in linear space before its logarithm, so likelihoods can
 underflow to 0 (and then count as 0). It is not simplified algebraically:
 where it underflows depends on the exact operations.
+
+Counts may be negative. Where a score then divides by zero, it is infinite or
+NaN, or NULL where it takes the logarithm of a negative number.
 """
 
 from __future__ import annotations
@@ -33,6 +36,12 @@ def _xlogy(k: Column, x: Column) -> Column:
     return F.when(k == 0, F.lit(0.0)).otherwise(k * F.ln(x))
 
 
+def _ratio(x: Column, y: Column) -> Column:
+    """x / y; dividing by zero gives an infinity, or NaN for 0 / 0, instead of an error."""
+    by_zero = F.when(x > 0, F.lit(float("inf"))).when(x < 0, F.lit(float("-inf"))).otherwise(F.lit(float("nan")))
+    return F.when(y != 0, x / y).otherwise(by_zero)
+
+
 def dunning(c1="c1", c2="c2", c12="c12", n="n") -> Column:
     """-2 log lambda for the pair, in double precision.
 
@@ -52,7 +61,7 @@ def dunning(c1="c1", c2="c2", c12="c12", n="n") -> Column:
     ]
     total = None
     for k, row, col in cells:
-        term = _xlogy(k, k * n / (row * col))
+        term = _xlogy(k, _ratio(k * n, row * col))
         total = term if total is None else total + term
     return F.lit(2.0) * total
 
@@ -64,9 +73,9 @@ def _as_coded_terms(w1, w2, c1, c2, c12, n) -> list[Column]:
     a = F.when(first_sorts_first, _d(c1)).otherwise(_d(c2))
     b = F.when(first_sorts_first, _d(c2)).otherwise(_d(c1))
     c12, n = _d(c12), _d(n)
-    p = b / n
-    p1 = c12 / n
-    p2 = (b - c12) / (n - a)
+    p = _ratio(b, n)
+    p1 = _ratio(c12, n)
+    p2 = _ratio(b - c12, n - a)
 
     def likelihood(k: Column, m: Column, x: Column) -> Column:
         return F.pow(x, k) * F.pow(F.lit(1.0) - x, m - k)

@@ -1,21 +1,16 @@
 """Approximate answers in bounded memory: distinct counts, quantiles, heavy hitters.
 
 Each uses a mergeable summary: HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles, and per-task top-k counters for
-frequent tokens. Only the summaries cross the network.
+Greenwald-Khanna summaries for quantiles, and partial sums for frequent tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordbond.functions.lines import tokens
-from wordbond.session import checkpoint_dir
+from wordbond.operators.text import word_count
+from wordbond.session import materialize
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, key_col: str, rsd: float = 0.03, name: str = "approx") -> DataFrame:
@@ -35,57 +30,12 @@ def score_quantiles(scores: DataFrame, group: str = "decade", accuracy: int = 10
     )
 
 
-SUMMARY_SCHEMA = "word string, count bigint, floor bigint, tokens bigint, part bigint"
-
-
-def _task_summary(k: int):
-    """Per task: its k most frequent tokens with counts, the (k+1)-th count and the task's token total."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for batch in batches:
-            c = batch["word"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        floor = int(counts.iloc[k]) if len(counts) > k else 0
-        top = counts.iloc[:k]
-        part = TaskContext.get().partitionId()
-        yield pd.DataFrame(
-            {
-                "word": top.index.astype(str),
-                "count": top.values.astype("int64"),
-                "floor": floor,
-                "tokens": int(counts.sum()),
-                "part": part,
-            }
-        )
+def frequent_tokens(lines: DataFrame, text_col: str = "value", support: float = 0.00075) -> DataFrame:
+    """``word, approx_total``: tokens that hold at least the share ``support`` of all tokens.
 
-    return summarise
-
-
-def frequent_tokens(lines: DataFrame, text_col: str = "value", support: float = 0.00075, k: int = 4000) -> DataFrame:
-    """``word, approx_total``: tokens estimated to hold at least ``support`` of all tokens.
-
-    One pass: each task reduces its tokens to its ``k`` most frequent with
-    their counts, plus a floor (its (k+1)-th count) that bounds any token it
-    dropped. A token's estimate is the sum of its kept counts and the floors
-    of the tasks that dropped it, so it is never below the true total and at
-    most T / (k + 1) above it (T = all tokens). Any token with a true share
-    above 1 / (k + 1) of a task is kept by that task, so no frequent token is
-    missed. Per task, memory is the task's distinct tokens; across the
-    network, k rows per task.
+    The totals are exact. Each task adds up its own tokens before the shuffle, in
+    memory that Spark bounds by spilling, so a very frequent token is one row of a task.
     """
-    words = lines.select(F.explode(tokens(text_col)).alias("word"))
-    summaries = words.mapInPandas(_task_summary(k), SUMMARY_SCHEMA)
-    checkpoint_dir(lines.sparkSession)
-    frozen = summaries.checkpoint(eager=True)
-    per_task = frozen.groupBy("part").agg(F.max("floor").alias("floor"), F.max("tokens").alias("tokens"))
-    total_tokens = per_task.select(F.sum("tokens")).scalar()
-    total_floor = per_task.select(F.sum("floor")).scalar()
-    merged = frozen.groupBy("word").agg(F.sum("count").alias("_kept"), F.sum("floor").alias("_floors"))
-    estimate = (F.col("_kept") + total_floor - F.col("_floors")).cast("double")
-    return merged.select("word", estimate.alias("approx_total")).where(
-        F.col("approx_total") >= total_tokens * F.lit(support)
-    )
+    totals = materialize(word_count(lines, text_col), "token-totals")
+    every = totals.agg(F.sum("total")).first()[0] or 0
+    return totals.where(F.col("total") >= every * support).select("word", F.col("total").cast("double").alias("approx_total"))

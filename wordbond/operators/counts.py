@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wordbond.functions.stopwords import is_content_word
 from wordbond.operators.joins import ROWS_PER_JOIN_TASK, hot_keys, splits_for, spread_join
+from wordbond.session import materialize
 
 # Row levels of the combined totals table.
 LEVEL_PAIR = 0
@@ -115,7 +116,7 @@ def pair_counts(
         t2 = totals.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
         joined = pairs.join(t1, ["decade", "w1"]).join(t2, ["decade", "w2"])
     else:
-        hot = hot_words(fanout, rows_per_task)
+        hot = materialize(hot_words(fanout, rows_per_task), "frequent-words")
         base = fanout.select("decade", "word", "c")
         t1 = base.select("decade", F.col("word").alias("w1"), F.col("c").alias("c1"))
         t2 = base.select("decade", F.col("word").alias("w2"), F.col("c").alias("c2"))
@@ -176,7 +177,7 @@ def drop_stop_words(df: DataFrame, lang: str, col: str = "word") -> DataFrame:
 
 def attach_word_totals(rows: DataFrame, totals: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
     """Add ``c``, the word's decade total, to rows keyed by ``decade, word`` (spreading frequent words)."""
-    hot = hot_keys(rows, ["decade", "word"], rows_per_task)
+    hot = materialize(hot_keys(rows, ["decade", "word"], rows_per_task), "frequent-words")
     spread_by = "ngram" if "ngram" in rows.columns else "word"
     return spread_join(rows, totals.select("decade", "word", "c"), ["decade", "word"], spread_by, hot)
 

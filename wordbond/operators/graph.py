@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wordbond.session import checkpoint_dir
 
-MAX_ROUNDS = 10_000
 
 CLUSTER_SCHEMA = "decade int, word string, cluster string, size int"
 
@@ -80,7 +79,8 @@ def word_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFrame:
     labels = edges.select(group, F.col("a").alias("word")).distinct().withColumn("cluster", F.col("word"))
     checkpoint_dir(top_pairs.sparkSession)
     labels = labels.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         offered = edges.join(labels.withColumnRenamed("word", "a"), [group, "a"]).select(
             group, F.col("b").alias("word"), "cluster"
         )
@@ -97,7 +97,5 @@ def word_clusters(top_pairs: DataFrame, group: str = "decade") -> DataFrame:
             .count()
         )
         labels = updated
-        if changed == 0:
-            break
     sizes = labels.groupBy(group, "cluster").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return labels.join(sizes, [group, "cluster"]).select(group, "word", "cluster", "size")

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Frequent keys up to this number are sent to every task; more are joined by shuffle.
+BROADCAST_KEYS = 1_000_000
+
 # A key with more rows than this on the large side is split.
 ROWS_PER_JOIN_TASK = 2_000_000
 
@@ -44,12 +47,19 @@ def spread_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys``, splitting the keys listed in ``hot``.
 
-    ``hot`` (``keys, splits``) is small by construction; adaptive execution
-    broadcasts it once measured. ``small`` must hold at most one row per key.
+    ``hot`` (``keys, splits``) is small by construction. It is counted first:
+    without frequent keys this is a plain join, and otherwise the table is
+    broadcast, so that the large side is shuffled once, on the split keys.
+    ``small`` must hold at most one row per key.
     """
     if how not in ("inner", "left"):
         raise ValueError("spread_join supports inner and left joins")
+    frequent = hot.count()
+    if not frequent:
+        return big.join(small, keys, how)
     tag = hot.select(*keys, F.col("splits").alias("_splits"))
+    if frequent <= BROADCAST_KEYS:
+        tag = F.broadcast(tag)
     salt = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(spread_by), F.col("_splits")))
     left = big.join(tag, keys, "left").withColumn("_salt", salt.cast("int")).drop("_splits")
     copies = F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)

@@ -1 +1 @@
-"""Whole runs: the flagship top-collocations plan, staged runs and the job catalogue."""
+"""Whole runs: the flagship top-word pairs plan, staged runs and the job catalogue."""

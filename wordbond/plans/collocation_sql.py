@@ -199,9 +199,9 @@ YEAR_SERIES_EN_SQL = _q(
 DUNNING_SCORES_EN_SQL = _q("en", "SELECT decade, ngram, score FROM scores")
 DUNNING_SCORES_HE_SQL = _q("he", "SELECT decade, ngram, score FROM scores")
 AS_CODED_SCORES_EN_SQL = _q("en", "SELECT decade, ngram, score FROM scores_as_coded")
-TOP_COLLOCATIONS_EN_SQL = _q("en", "SELECT * FROM top")
-TOP_COLLOCATIONS_AS_CODED_EN_SQL = _q("en", "SELECT * FROM top_as_coded")
-TOP_COLLOCATIONS_HE_SQL = _q("he", "SELECT * FROM top")
+TOP_PAIRS_EN_SQL = _q("en", "SELECT * FROM top")
+TOP_PAIRS_AS_CODED_EN_SQL = _q("en", "SELECT * FROM top_as_coded")
+TOP_PAIRS_HE_SQL = _q("he", "SELECT * FROM top")
 SCORES_SORTED_EN_SQL = _q(
     "en",
     "SELECT decade, ngram, score, CAST(row_number() OVER (PARTITION BY decade "

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``eng_bigram_lines``, ``heb_bigram_lines``, ``book_lines``, ``bigram_feed``,
-``pair_judgments``) and returns a lazy DataFrame.
+``pair_judgments``) and returns a DataFrame. Jobs that read a table
+from several branches save it first, so they start work when called.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from wordbond.operators import records as P
 from wordbond.operators import scoring as M
 from wordbond.operators import text as T
 from wordbond.plans import staged as S
-from wordbond.plans.collocations import CollocationRun
+from wordbond.plans.pair_run import CollocationRun
 from wordbond.session import scratch_dir
 from wordbond.sources import files as IO
 from wordbond.sources.tables import BIGRAM_FEED, BOOK_LINES, LINE_TABLES, PAIR_JUDGMENTS, read_table, spread
@@ -133,15 +134,15 @@ def english_as_coded_scores(spark, tables_dir):
     return corpus_run(spark, tables_dir, "en").scores("as_coded")
 
 
-def english_top_collocations(spark, tables_dir):
+def english_top_pairs(spark, tables_dir):
     return corpus_run(spark, tables_dir, "en").top("dunning")
 
 
-def english_top_collocations_as_coded(spark, tables_dir):
+def english_top_pairs_as_coded(spark, tables_dir):
     return corpus_run(spark, tables_dir, "en").top("as_coded")
 
 
-def hebrew_top_collocations(spark, tables_dir):
+def hebrew_top_pairs(spark, tables_dir):
     return corpus_run(spark, tables_dir, "he").top("dunning")
 
 
@@ -167,12 +168,12 @@ def english_underflow_share(spark, tables_dir):
 
 
 def english_method_agreement(spark, tables_dir):
-    run = corpus_run(spark, tables_dir, "en")
+    run = corpus_run(spark, tables_dir, "en").with_saved_pairs()
     return M.method_agreement(run.top("dunning"), run.top("as_coded"))
 
 
 def english_stage_row_counts(spark, tables_dir):
-    return corpus_run(spark, tables_dir, "en").stage_row_counts()
+    return corpus_run(spark, tables_dir, "en").with_saved_pairs().stage_row_counts()
 
 
 def english_decade_profile(spark, tables_dir):
@@ -206,7 +207,7 @@ def hebrew_collocation_trajectory(spark, tables_dir):
 
 
 def collocation_trajectory(spark, tables_dir, lang):
-    run = corpus_run(spark, tables_dir, lang)
+    run = corpus_run(spark, tables_dir, lang).with_saved_pairs()
     tracked = run.top().select("ngram").distinct()
     ranked = R.sort_scores(run.scores())
     # The tracked set holds at most k rows per decade; adaptive execution
@@ -217,7 +218,7 @@ def collocation_trajectory(spark, tables_dir, lang):
 
 
 def english_word_clusters(spark, tables_dir):
-    run = corpus_run(spark, tables_dir, "en")
+    run = corpus_run(spark, tables_dir, "en").with_saved_pairs()
     top = run.top().join(run.pairs.select("decade", "ngram", "w1", "w2"), ["decade", "ngram"])
     # A decade's top list has at most k pairs, so each decade's graph is small.
     return G.small_graph_clusters(top)
@@ -257,7 +258,7 @@ def book_bigram_records(spark, tables_dir):
     return T.bigram_records_from_text(book_lines(spark, tables_dir))
 
 
-def book_top_collocations(spark, tables_dir):
+def book_top_pairs(spark, tables_dir):
     """The strongest English pairs of each decade of publication in the book text."""
     records = P.typed_records(book_bigram_records(spark, tables_dir))
     return CollocationRun(records=records, lang="en").top()
@@ -279,7 +280,7 @@ def judgment_consensus(spark, tables_dir):
 
 def english_top_precision(spark, tables_dir):
     labeled = J.labels(judgment_consensus(spark, tables_dir), "en")
-    return J.top_precision(english_top_collocations(spark, tables_dir), labeled)
+    return J.top_precision(english_top_pairs(spark, tables_dir), labeled)
 
 
 def english_threshold_fit(spark, tables_dir):
@@ -300,7 +301,7 @@ def english_collocation_classifier(spark, tables_dir):
 def english_top_tsv_round_trip(spark, tables_dir):
     """Export the top list as tab-separated text, best first per decade, and read it back."""
     path = scratch_dir(spark, "top-tsv")
-    top = english_top_collocations(spark, tables_dir).orderBy("decade", "rank")
+    top = english_top_pairs(spark, tables_dir).orderBy("decade", "rank")
     IO.write_tsv(top, path, ["decade", "ngram", "score"], mode="overwrite")
     return IO.read_stage(spark, path, "top")
 
@@ -364,4 +365,4 @@ def hebrew_top_words(spark, tables_dir):
 
 def hebrew_top_precision(spark, tables_dir):
     labeled = J.labels(judgment_consensus(spark, tables_dir), "he")
-    return J.top_precision(hebrew_top_collocations(spark, tables_dir), labeled)
+    return J.top_precision(hebrew_top_pairs(spark, tables_dir), labeled)

@@ -102,6 +102,11 @@ class CollocationRun:
             fanout=self.fanout, rows_per_task=self.rows_per_task,
         )
 
+    def with_saved_pairs(self) -> CollocationRun:
+        """This run with its pair table saved, for jobs that read pairs, scores or ranks more than once."""
+        self.pairs = materialize(self.pairs, "pairs")
+        return self
+
     @cached_property
     def rollup(self) -> DataFrame:
         return C.count_rollup(self.bigrams, self.lang)
@@ -143,6 +148,6 @@ class CollocationRun:
         return out
 
 
-def top_collocations(lines: DataFrame, lang: str = "en", k: int = DEFAULT_TOP, method: str = "dunning") -> DataFrame:
-    """``decade, ngram, score, rank``: the ``k`` strongest collocations of each decade."""
+def top_pairs(lines: DataFrame, lang: str = "en", k: int = DEFAULT_TOP, method: str = "dunning") -> DataFrame:
+    """``decade, ngram, score, rank``: the ``k`` strongest word pairs of each decade."""
     return CollocationRun(lines, lang, k, method).top()

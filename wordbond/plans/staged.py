@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wordbond.operators import counts as C
 from wordbond.operators import ranking as R
 from wordbond.operators import scoring as M
-from wordbond.plans.collocations import DEFAULT_TOP, CollocationRun
+from wordbond.plans.pair_run import DEFAULT_TOP, CollocationRun
 from wordbond.sources import files as IO
 
 STEPS = ("counts", "enriched", "scores", "top")

@@ -78,4 +78,4 @@ records AS (
          ngram, match_count
   FROM book_records
 )"""
-TOP_COLLOCATIONS_BOOKS_SQL = run_ctes("en", _BOOK_RECORDS) + "\nSELECT * FROM top"
+TOP_PAIRS_BOOKS_SQL = run_ctes("en", _BOOK_RECORDS) + "\nSELECT * FROM top"

@@ -70,7 +70,8 @@ def parse_tsv(lines: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
 
 
 def read_tsv(spark: SparkSession, path: str, layout: list[tuple[str, str]]) -> DataFrame:
-    return parse_tsv(read_text_lines(spark, path), layout)
+    # Only a line feed ends a saved row: a word may hold a carriage return.
+    return parse_tsv(spark.read.text(path, lineSep="\n"), layout)
 
 
 def read_stage(spark: SparkSession, path: str, stage: str) -> DataFrame:
@@ -83,18 +84,22 @@ def write_by_decade(sorted_df: DataFrame, path: str, mode: str = "overwrite") ->
 
     ``sorted_df`` must be range-partitioned and sorted with ``decade`` first
     (as :func:`wordbond.operators.ranking.add_positions` returns it). Each
-    task then writes its contiguous slice, and file names follow task order,
-    so the files of a decade folder, read in name order, hold its rows in
+    task then writes its contiguous slice, and file names carry the task number,
+    so the files of a decade folder, read by that number, hold its rows in
     order. A decade may span several files but never several folders.
     """
     sorted_df.write.mode(mode).partitionBy("decade").parquet(path)
 
 
 def read_by_decade(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by :func:`write_by_decade`, with the file and row they came from."""
+    """Rows written by :func:`write_by_decade`, with the number of their file and their row in it.
+
+    Files are told apart by task number, since names sort otherwise from the
+    100,000th task on.
+    """
     df = spark.read.parquet(path)
     return df.select(
         "*",
-        F.col("_metadata.file_name").alias("_file"),
+        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )

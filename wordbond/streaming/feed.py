@@ -1,26 +1,29 @@
 """Streaming jobs over the landing feed of 2-gram count lines and over book text.
 
 The feed is delivered at least once: an event may land again, with the same
-``event_id``, ``sent_at`` and ``line``, seconds to hours later. Every job
-reads the landing folder as a stream (file by file, in arrival order) and
-keeps ``sent_at`` as event time. A watermark of ``max_delay`` bounds the
-state kept per event: an event's state is dropped once events sent
-``max_delay`` later have arrived, so ``max_delay`` must exceed the longest
-time from emission to the last delivery.
-
-Running results (counts that change as events arrive) are kept as an
-updatable table: each micro-batch writes the rows it changed under
-``changes/batch=<id>``, replacing that folder if the batch is replayed after
-a failure, and the current table is the latest row per key.
+``event_id``, ``sent_at`` and ``line``, at any later time. Every job reads the
+landing folder as a stream, file by file in arrival order, and keeps an event
+table: each micro-batch adds one row for each event in it, under the batch's
+number and the day the event was sent. All deliveries of an event carry the same
+``sent_at``, so a batch finds out which of its events are new by reading only the
+days that it holds. Nothing expires, so an event counts once however late it or its
+redeliveries land, and the memory of a running query does not grow.
+
+What a batch writes replaces what an earlier attempt at the same batch left, and
+reads only batches before it. So a replay after a failure changes nothing.
+
+The running word count keeps its totals as an updatable table instead: each batch
+writes the rows it changed, and the current table is the latest row for each key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from wordbond.operators import counts as C
 from wordbond.operators import records as P
@@ -28,7 +31,11 @@ from wordbond.operators import text as T
 
 FEED_SCHEMA = "event_id bigint, sent_at timestamp, arrived_at timestamp, line string"
 BOOK_SCHEMA = "line_id bigint, book_id bigint, line_no int, pub_year int, value string"
-DEFAULT_MAX_DELAY = "7 days"
+EVENT_SCHEMA = (
+    "event_id bigint, sent_at timestamp, line string, first_arrived_at timestamp, deliveries bigint, batch bigint, day date"
+)
+COUNT_SCHEMA = "decade int, w1 string, w2 string, ngram string, c12 bigint, batch bigint"
+REJECTED_SCHEMA = "event_id bigint, line string, reason string, batch bigint"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,42 +85,121 @@ def read_updates(spark: SparkSession, out_dir: str, keys: list[str], schema: Str
     One aggregate per key, combined partially on each task. When no batch has
     changed anything yet, the table is empty (with ``schema``, if given).
     """
-    try:
-        changes = spark.read.parquet(_changes_dir(out_dir))
-    except AnalysisException:
-        if schema is None:
-            raise
+    if schema is not None and not folder_exists(spark, _changes_dir(out_dir)):
         return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(_changes_dir(out_dir))
     values = [c for c in changes.columns if c not in keys and c != "batch"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def distinct_events(feed: DataFrame, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Running per-event state: ``event_id, sent_at, line, first_arrived_at, deliveries``."""
-    return (
-        feed.withWatermark("sent_at", max_delay)
-        .groupBy("event_id", "sent_at", "line")
-        .agg(F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("deliveries"))
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches saved under ``path``; none yet gives an empty table."""
+    return spark.read.schema(schema).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def batch_events(batch: DataFrame) -> DataFrame:
+    """One row for each event of a batch, with its first arrival and number of deliveries there."""
+    return batch.groupBy("event_id").agg(
+        F.min("sent_at").alias("sent_at"),
+        F.min("line").alias("line"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.count(F.lit(1)).alias("deliveries"),
     )
 
 
-def first_deliveries(feed: DataFrame, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Each event once: later deliveries, in this batch or any later one, are dropped."""
-    return feed.withWatermark("sent_at", max_delay).dropDuplicatesWithinWatermark(["event_id"])
+def start_events(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    on_new: Callable[[DataFrame, int], None] | None = None,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start adding the feed to the event table ``out_dir/events``.
+
+    ``on_new`` gets the events of each batch that no earlier batch held, as
+    ``line_id`` (the event's id) and ``line``, and the batch's number. With
+    ``available_now`` the query ends when all that has landed is processed.
+    """
+    path = f"{out_dir.rstrip('/')}/events"
+
+    def add(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / F.lit(86400)).cast("int"))
+        own = f"{path}/batch={number}"
+        batch_events(batch).withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(own)
+        if on_new is None:
+            return
+        saved = _read_batches(session, path, EVENT_SCHEMA)
+        events = saved.where(F.col("batch") == number)
+        days = [r["day"] for r in events.select("day").distinct().collect()]
+        earlier = saved.where((F.col("batch") < number) & F.col("day").isin(days)).select("event_id")
+        new = events.join(earlier, "event_id", "left_anti")
+        on_new(new.select(F.col("event_id").alias("line_id"), "line"), number)
+
+    writer = (
+        read_stream(spark, landing_dir, FEED_SCHEMA)
+        .writeStream.option("checkpointLocation", checkpoint or _checkpoint(out_dir))
+        .foreachBatch(add)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")).start()
+
+
+def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``event_id, sent_at, first_arrived_at, line, deliveries`` of every event so far."""
+    saved = _read_batches(spark, f"{out_dir.rstrip('/')}/events", EVENT_SCHEMA)
+    return saved.groupBy("event_id").agg(
+        F.min("sent_at").alias("sent_at"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        F.min("line").alias("line"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+
+
+def run_event_table(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Stream what has landed into the event table and return it."""
+    start_events(spark, landing_dir, out_dir).awaitTermination()
+    return read_events(spark, out_dir)
+
+
+def run_bigram_counts(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Start the running decade counts of the feed's 2-grams, each event counted once.
+
+    Each batch saves the counts that its new events add; the table is their sum.
+    """
+
+    def count(new: DataFrame, number: int) -> None:
+        counts = C.bigram_counts(P.bigram_records(new))
+        counts.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/counts/batch={number}")
+
+    return start_events(spark, landing_dir, out_dir, count, checkpoint, available_now)
+
+
+def read_bigram_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``decade, ngram, w1, w2, c12`` so far."""
+    saved = _read_batches(spark, f"{out_dir.rstrip('/')}/counts", COUNT_SCHEMA)
+    return saved.groupBy("decade", "ngram", "w1", "w2").agg(F.sum("c12").alias("c12"))
 
 
-def bigram_counts_stream(feed: DataFrame, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Running ``decade, w1, w2, ngram, c12`` of the well-formed lines of distinct events."""
-    events = first_deliveries(feed, max_delay).select(F.col("event_id").alias("line_id"), "line")
-    records = P.bigram_records(events)
-    return C.bigram_counts(records)
+def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
+    """Stream events whose line fails to parse into ``out_dir/quarantine``, each once; return the table."""
+    path = f"{out_dir.rstrip('/')}/quarantine"
 
+    def reject(new: DataFrame, number: int) -> None:
+        rejected = P.rejected_lines(new).select(F.col("line_id").alias("event_id"), "line", "reason")
+        rejected.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
-def rejected_events_stream(feed: DataFrame, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """``event_id, line, reason`` of each distinct event whose line fails to parse."""
-    events = first_deliveries(feed, max_delay).select(F.col("event_id").alias("line_id"), "line")
-    return P.rejected_lines(events).withColumnRenamed("line_id", "event_id")
+    start_events(spark, landing_dir, out_dir, reject).awaitTermination()
+    return _read_batches(spark, path, REJECTED_SCHEMA).drop("batch")
 
 
 def word_count_stream(lines: DataFrame) -> DataFrame:
@@ -121,15 +207,6 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
     return T.word_count(lines)
 
 
-def run_event_table(spark: SparkSession, landing_dir: str, out_dir: str, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Stream the feed to completion and return the distinct-event table."""
-    stream = distinct_events(read_stream(spark, landing_dir, FEED_SCHEMA), max_delay)
-    start_updates(stream, out_dir, "feed_events").awaitTermination()
-    return read_updates(spark, out_dir, ["event_id"], stream.schema).select(
-        "event_id", "sent_at", "first_arrived_at", "line", "deliveries"
-    )
-
-
 def hourly_events(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per one-hour window of ``sent_at``: events, deliveries and events that landed late."""
     lag = F.unix_micros("first_arrived_at") - F.unix_micros("sent_at")
@@ -156,48 +233,6 @@ def lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def run_bigram_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, max_delay: str = DEFAULT_MAX_DELAY,
-    checkpoint: str | None = None,
-) -> StreamingQuery:
-    """Start the running bigram count of the feed (processes what has landed, then stops)."""
-    stream = bigram_counts_stream(read_stream(spark, landing_dir, FEED_SCHEMA), max_delay)
-    return start_updates(stream, out_dir, "feed_bigram_counts", checkpoint)
-
-
-BIGRAM_COUNT_SCHEMA = StructType(
-    [
-        StructField("decade", IntegerType()),
-        StructField("w1", StringType()),
-        StructField("w2", StringType()),
-        StructField("ngram", StringType()),
-        StructField("c12", LongType()),
-    ]
-)
-
-
-def read_bigram_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_updates(spark, out_dir, ["decade", "w1", "w2"], BIGRAM_COUNT_SCHEMA).select(
-        "decade", "ngram", "w1", "w2", "c12"
-    )
-
-
-def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Stream failing events into the quarantine table ``out_dir/quarantine``; return it."""
-    path = f"{out_dir.rstrip('/')}/quarantine"
-    q = (
-        rejected_events_stream(read_stream(spark, landing_dir, FEED_SCHEMA), max_delay)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", _checkpoint(out_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(path)
-
-
 def run_word_count(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
     """Stream book lines to completion and return the running word totals."""
     stream = word_count_stream(read_stream(spark, landing_dir, BOOK_SCHEMA))
