@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 MAX_PATTERN_CHARS = 4_000_000
+DOCUMENTS_AT_ONCE = 200
 
 # Byte for byte: capitals to small letters, ASCII that is neither letter nor digit to a blank.
 _NORMAL = bytes(
@@ -97,8 +98,7 @@ def passage_hits(benchmark: DataFrame, text_col: str = "text", window: int = WIN
     context = benchmark.sparkSession.sparkContext
     blocks = [(str(uuid4()), context.broadcast(b)) for b in _blocks(benchmark, window, max_chars)]
 
-    @F.pandas_udf("n_words long, n_hit long, n_items long, items_sha256 string")
-    def scan(texts: pd.Series) -> pd.DataFrame:
+    def scan_some(texts: pd.Series) -> pd.DataFrame:
         documents = [_normalised(t) for t in texts]
         hits = [np.zeros(len(words), bool) for words in documents]
         items: list[set[str]] = [set() for _ in documents]
@@ -115,4 +115,10 @@ def passage_hits(benchmark: DataFrame, text_col: str = "text", window: int = WIN
             }
         )
 
+    @F.pandas_udf("n_words long, n_hit long, n_items long, items_sha256 string")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        # The words of a few documents at a time are in memory.
+        parts = range(0, max(1, len(texts)), DOCUMENTS_AT_ONCE)
+        return pd.concat([scan_some(texts[i : i + DOCUMENTS_AT_ONCE]) for i in parts], ignore_index=True)
+
     return scan.asNondeterministic()(F.col(text_col))  # else a filter on the result would scan again

@@ -30,7 +30,15 @@ from wordbond.session import materialize
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
+DOCUMENTS_AT_ONCE = 500
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only a few documents' ids are in memory."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            yield batch.slice(i, DOCUMENTS_AT_ONCE)
 
 
 class _SpacedText(Exception):
@@ -106,7 +114,7 @@ def token_runs(docs: DataFrame, rank_file: str) -> DataFrame:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = _tokenizer(rank_file), np.array([END_ID], np.int32)
         task, at = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in _small(batches):
             ids = [np.concatenate([tokenizer.ids(t.as_py() or ""), end]) for t in batch.column(1)]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
             values = np.concatenate(ids) if ids else np.array([], np.int32)
@@ -129,7 +137,7 @@ def _cut(length: int, with_ids: bool):
     """The pieces of each document, whose ids begin at ``at`` in the whole run."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             doc_ids, places, lists = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)
             out = []
             for doc_id, at, ids in zip(doc_ids, places, lists, strict=True):
