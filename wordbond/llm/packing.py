@@ -30,7 +30,7 @@ from wordbond.session import materialize
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
-KEPT_WORDS = 150_000
+KEPT_WORDS = 100_000
 DOCUMENTS_AT_ONCE = 500
 
 
