@@ -39,8 +39,8 @@ def test_feed_lag_quantiles(spark, sf001):
     for r in jobs.feed_lag_quantiles(spark, sf001).collect():
         vals = sorted(by_day[r.day])
         assert r.events == len(vals)
-        assert _rank_ok(vals, r.lag_p50, 0.5) or any(abs(v - r.lag_p50) < 1e-6 for v in vals)
-        assert any(abs(v - r.lag_p99) < 1e-6 for v in vals)
+        assert _rank_ok(vals, r.lag_p50, 0.5)
+        assert _rank_ok(vals, r.lag_p99, 0.99)
 
 
 def test_heavy_hitters(spark, sf001):
