@@ -60,6 +60,12 @@ CASES = [
     (jobs.book_top_pairs, TQ.TOP_PAIRS_BOOKS_SQL),
     (jobs.hebrew_collocation_trajectory, Q.TRAJECTORY_HE_SQL),
     (jobs.english_word_clusters, Q.WORD_CLUSTERS_EN_SQL),
+    (jobs.english_rising_pairs, Q.RISING_PAIRS_EN_SQL),
+    (jobs.english_usage_shift, Q.USAGE_SHIFT_EN_SQL),
+    (jobs.english_measure_comparison, TQ.MEASURE_COMPARISON_EN_SQL),
+    (jobs.english_refresh_after_feed, TQ.REFRESH_AFTER_FEED_SQL),
+    (jobs.book_concordance, TQ.CONCORDANCE_BOOKS_SQL),
+    (jobs.book_dates, TQ.BOOK_DATES_SQL),
 ]
 
 

@@ -113,3 +113,22 @@ def score(method: str, w1="w1", w2="w2", c1="c1", c2="c2", c12="c12", n="n") ->
     if method == "as_coded":
         return as_coded(w1, w2, c1, c2, c12, n)
     raise ValueError(f"unknown score method {method!r}; use one of {METHODS}")
+
+
+def defined(value: Column | str) -> Column:
+    """The value, or NULL where it is infinite or NaN."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def association_measures() -> dict[str, Column]:
+    """Six measures of how strongly the two words of a pair belong together, by name."""
+    c1, c2, c12, n = _d("c1"), _d("c2"), _d("c12"), _d("n")
+    return {
+        "frequency": c12,
+        "pmi": F.log2(c12 * n / (c1 * c2)),
+        "t_score": (c12 - _ratio(c1 * c2, n)) / F.sqrt(c12),
+        "dice": 2 * c12 / (c1 + c2),
+        "dunning": dunning(),
+        "as_coded": as_coded(),
+    }

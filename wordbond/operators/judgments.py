@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordbond.functions.scores import association_measures, defined
 from wordbond.operators.ranking import add_running_counts
 
 
@@ -99,3 +100,36 @@ def threshold_fit(scores: DataFrame, labeled: DataFrame) -> DataFrame:
         F.col("_total_pos").alias("positives"),
     )
     return scored.orderBy(F.col("accuracy").desc(), F.col("threshold").asc()).limit(1)
+
+
+def measure_quality(pairs: DataFrame, labeled: DataFrame) -> DataFrame:
+    """How well each association measure ranks the pairs that judges accept above the others.
+
+    One row per measure: ``measure, labeled, positives, auc``. An n-gram's value
+    is its largest over all decades. ``auc`` is the share of (accepted,
+    rejected) couples in which the accepted one has the larger value, equal
+    values (to 9 decimals) counting one half; null without such couples. Couples
+    are counted from running totals over the sorted values, never formed.
+    """
+    measures = association_measures()
+    known = pairs.where((F.col("c1") > 0) & (F.col("c2") > 0) & (F.col("c12") > 0)).join(labeled, "ngram")
+    values = F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.round(defined(value), 9).alias("value"))
+        for name, value in measures.items()
+    ])
+    rows = known.select("ngram", "label", F.inline(values)).where(F.col("value").isNotNull())
+    best = rows.groupBy("measure", "ngram", "label").agg(F.max("value").alias("value"))
+    per_value = best.groupBy("measure", "value").agg(
+        F.count(F.when(F.col("label"), 1)).alias("pos"), F.count(F.when(~F.col("label"), 1)).alias("neg")
+    )
+    running = add_running_counts(per_value, [F.col("value").asc()], ["pos", "neg"], group="measure")
+    sums = running.groupBy("measure").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+        F.sum(F.col("pos") * (F.col("_below_neg") + F.col("neg") / 2)).alias("won"),
+    )
+    names = pairs.sparkSession.createDataFrame([(name,) for name in measures], "measure string")
+    pos, neg = F.coalesce("pos", F.lit(0)), F.coalesce("neg", F.lit(0))
+    return names.join(sums, "measure", "left").select(
+        "measure", (pos + neg).alias("labeled"), pos.alias("positives"),
+        F.when((pos > 0) & (neg > 0), F.col("won") / (pos.cast("double") * neg)).alias("auc"),
+    )

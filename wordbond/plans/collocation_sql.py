@@ -290,3 +290,45 @@ reach(decade, a, b) AS (
 )
 SELECT decade, a AS word, min(b) AS cluster, CAST(count(DISTINCT b) AS INTEGER) AS size
 FROM reach GROUP BY decade, a"""
+
+RISING_PAIRS_EN_SQL = _q(
+    "en",
+    """SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY decade ORDER BY round(growth, 6) DESC, ngram) AS INTEGER) AS rank
+  FROM (
+    SELECT decade, ngram, previous_decade, before, now,
+           2 * (now * ln(now / (n1 * (now + before) / (n1 + n0)))
+             + CASE WHEN before = 0 THEN 0 ELSE before * ln(before / (n0 * (now + before) / (n1 + n0))) END) AS growth
+    FROM (
+      SELECT p.decade, p.ngram, d.previous_decade, greatest(coalesce(q.c12, 0), 0) AS before, p.c12 AS now,
+             CAST(d.n AS DOUBLE) AS n1, CAST(d.n0 AS DOUBLE) AS n0
+      FROM pairs p
+      JOIN (SELECT decade, n, lag(decade) OVER (ORDER BY decade) AS previous_decade, lag(n) OVER (ORDER BY decade) AS n0
+            FROM decade_totals WHERE n > 0) d ON d.decade = p.decade
+      LEFT JOIN pairs q ON q.decade = d.previous_decade AND q.ngram = p.ngram
+      WHERE p.c12 > 0 AND d.previous_decade IS NOT NULL
+    ) c WHERE now / n1 > before / n0
+  ) g
+) r WHERE rank <= 100""",
+)
+USAGE_SHIFT_EN_SQL = _q(
+    "en",
+    """, profile AS MATERIALIZED (
+  SELECT decade, word, partner, sum(s) AS s FROM (
+    SELECT decade, w1 AS word, w2 AS partner, round(score, 6) AS s FROM scores
+    UNION ALL SELECT decade, w2, w1, round(score, 6) FROM scores
+  ) b GROUP BY decade, word, partner
+),
+spans AS (
+  SELECT *, lag(decade) OVER w AS previous_decade, lag(norm) OVER w AS old_norm
+  FROM (SELECT word, decade, sqrt(sum(s * s)) AS norm FROM profile GROUP BY word, decade) n
+  WINDOW w AS (PARTITION BY word ORDER BY decade)
+)
+SELECT c.decade, c.word, c.previous_decade, count(q.partner) AS shared_partners,
+       CASE WHEN c.norm > 0 AND c.old_norm > 0 THEN coalesce(sum(p.s * q.s), 0) / (c.norm * c.old_norm) END AS similarity
+FROM spans c
+JOIN profile p ON p.word = c.word AND p.decade = c.decade
+LEFT JOIN profile q ON q.word = c.word AND q.decade = c.previous_decade AND q.partner = p.partner
+WHERE c.previous_decade IS NOT NULL
+GROUP BY c.decade, c.word, c.previous_decade, c.norm, c.old_norm""",
+)

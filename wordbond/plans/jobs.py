@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from wordbond.operators import approx as A
 from wordbond.operators import counts as C
+from wordbond.operators import dating as D
 from wordbond.operators import graph as G
 from wordbond.operators import judgments as J
 from wordbond.operators import ranking as R
 from wordbond.operators import records as P
 from wordbond.operators import scoring as M
 from wordbond.operators import text as T
+from wordbond.operators import trends as W
+from wordbond.plans import phrases
 from wordbond.plans import staged as S
+from wordbond.plans import top_store
 from wordbond.plans.pair_run import CollocationRun
 from wordbond.session import scratch_dir
 from wordbond.sources import files as IO
@@ -224,6 +228,16 @@ def english_word_clusters(spark, tables_dir):
     return G.small_graph_clusters(top)
 
 
+def english_rising_pairs(spark, tables_dir):
+    run = corpus_run(spark, tables_dir, "en")
+    return W.rising_pairs(run.bigrams, run.decade_totals, "en")
+
+
+def english_usage_shift(spark, tables_dir):
+    run = corpus_run(spark, tables_dir, "en")
+    return W.usage_shift(M.score_pairs(run.pairs, "dunning", keep_words=True))
+
+
 def english_approx_distinct_bigrams(spark, tables_dir):
     records = english_records(spark, tables_dir)
     return A.approx_distinct_per_group(records, "decade", "ngram", name="approx_bigrams")
@@ -264,6 +278,21 @@ def book_top_pairs(spark, tables_dir):
     return CollocationRun(records=records, lang="en").top()
 
 
+def book_fixed_phrases(spark, tables_dir):
+    return phrases.fixed_phrases(book_lines(spark, tables_dir))
+
+
+def book_concordance(spark, tables_dir):
+    """Where the English top pairs of a book's own decade occur in it."""
+    return T.concordance(book_lines(spark, tables_dir), english_top_pairs(spark, tables_dir))
+
+
+def book_dates(spark, tables_dir):
+    """The decade of the English corpus whose words fit each book best."""
+    run = corpus_run(spark, tables_dir, "en")
+    return D.date_books(book_lines(spark, tables_dir), run.word_totals, run.decade_totals)
+
+
 def book_heavy_hitters(spark, tables_dir):
     return A.frequent_tokens(book_lines(spark, tables_dir))
 
@@ -288,6 +317,11 @@ def english_threshold_fit(spark, tables_dir):
     return J.threshold_fit(english_dunning_scores(spark, tables_dir), labeled)
 
 
+def english_measure_comparison(spark, tables_dir):
+    labeled = J.labels(judgment_consensus(spark, tables_dir), "en")
+    return J.measure_quality(corpus_run(spark, tables_dir, "en").pairs, labeled)
+
+
 def english_collocation_classifier(spark, tables_dir):
     from wordbond.operators.classifier import train_and_predict
 
@@ -335,6 +369,20 @@ def feed_events(spark, tables_dir):
     )
 
 
+def english_refresh_after_feed(spark, tables_dir):
+    """Publish the English top list, bring it up to date with the feed, and report the changes.
+
+    The corpus is parsed once: the feed's records are added to its saved counts.
+    """
+    path = scratch_dir(spark, "top-list")
+    run = corpus_run(spark, tables_dir, "en")
+    top_store.publish_top(R.top_per_decade(top_store.defined_scores(run), run.k), path)
+    columns = ["decade", "w1", "w2", "match_count"]
+    counted = run.bigrams.withColumnRenamed("c12", "match_count").select(columns)
+    landed = P.bigram_records(feed_events(spark, tables_dir), id_col=None).select(columns)
+    return top_store.refresh_top(path, CollocationRun(records=counted.union(landed), lang="en"))
+
+
 def feed_lag_quantiles(spark, tables_dir):
     from wordbond.streaming.feed import lag_quantiles
 

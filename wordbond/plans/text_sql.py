@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wordbond.plans.collocation_sql import corpus_ctes, parsed_cte, run_ctes
+from wordbond.plans.collocation_sql import as_coded_sql, corpus_ctes, dunning_sql, parsed_cte, run_ctes
 
 TOKENS = r"regexp_extract_all(value, '[^ \t\n\r\f]+')"
 
@@ -79,3 +79,69 @@ records AS (
   FROM book_records
 )"""
 TOP_PAIRS_BOOKS_SQL = run_ctes("en", _BOOK_RECORDS) + "\nSELECT * FROM top"
+
+CONCORDANCE_BOOKS_SQL = corpus_ctes("en") + f""",
+texts AS (SELECT line_id, book_id, pub_year - (pub_year % 10) AS decade, {TOKENS} AS t FROM book_lines WHERE pub_year IS NOT NULL),
+places AS (SELECT *, unnest(range(1, len(t))) AS i FROM texts)
+SELECT line_id, CAST(i AS INTEGER) AS position, book_id, decade, ngram, rank,
+       coalesce(array_to_string(t[greatest(i - 5, 1):i - 1], ' '), '') AS left_context,
+       coalesce(array_to_string(t[i + 2:i + 6], ' '), '') AS right_context
+FROM (SELECT *, t[i] || ' ' || t[i + 1] AS ngram FROM places) p JOIN top USING (decade, ngram)"""
+
+BOOK_DATES_SQL = corpus_ctes("en") + f""",
+vocabulary AS (SELECT DISTINCT word FROM word_totals),
+used AS MATERIALIZED (
+  SELECT book_id, word, count(*) AS k FROM (SELECT book_id, unnest({TOKENS}) AS word FROM book_lines) t
+  WHERE word IN (SELECT word FROM vocabulary) GROUP BY book_id, word
+),
+fits AS (
+  SELECT u.book_id, d.decade,
+         sum(u.k * ln((greatest(coalesce(t.c, 0), 0) + 1.0) / (greatest(d.n, 0) + (SELECT count(*) FROM vocabulary)))) AS fit
+  FROM used u CROSS JOIN decade_totals d LEFT JOIN word_totals t ON t.decade = d.decade AND t.word = u.word
+  GROUP BY u.book_id, d.decade
+),
+best AS (
+  SELECT book_id, decade FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(fit, 6) DESC, decade) AS r FROM fits) f WHERE r = 1
+)
+SELECT b.book_id, b.y - (b.y % 10) AS pub_decade, CAST(coalesce(w.words, 0) AS BIGINT) AS words, best.decade AS estimated_decade
+FROM (SELECT book_id, min(pub_year) AS y FROM book_lines GROUP BY book_id) b
+LEFT JOIN (SELECT book_id, sum(k) AS words FROM used GROUP BY book_id) w USING (book_id) LEFT JOIN best USING (book_id)"""
+
+MEASURE_COMPARISON_EN_SQL = corpus_ctes("en") + ",\n" + _CONSENSUS_CTE.format(lang="en") + f""",
+known AS (
+  SELECT p.*, l.label, CAST(c1 AS DOUBLE) AS a, CAST(c2 AS DOUBLE) AS b, CAST(c12 AS DOUBLE) AS k
+  FROM pairs p JOIN labels l USING (ngram) WHERE c1 > 0 AND c2 > 0 AND c12 > 0
+),
+valued AS (
+  SELECT 'frequency' AS measure, ngram, label, k AS v FROM known
+  UNION ALL SELECT 'pmi', ngram, label, log2(k * n / (a * b)) FROM known
+  UNION ALL SELECT 't_score', ngram, label, (k - a * b / n) / sqrt(k) FROM known
+  UNION ALL SELECT 'dice', ngram, label, 2 * k / (a + b) FROM known
+  UNION ALL SELECT 'dunning', ngram, label, {dunning_sql()} FROM known
+  UNION ALL SELECT 'as_coded', ngram, label, {as_coded_sql()} FROM known
+),
+best AS MATERIALIZED (
+  SELECT measure, ngram, label, max(round(v, 9)) AS v FROM valued WHERE isfinite(v) GROUP BY measure, ngram, label
+),
+couples AS (
+  SELECT p.measure, avg(CASE WHEN p.v > q.v THEN 1.0 WHEN p.v = q.v THEN 0.5 ELSE 0.0 END) AS auc
+  FROM best p JOIN best q ON p.measure = q.measure AND p.label AND NOT q.label GROUP BY p.measure
+)
+SELECT m.measure, count(b.ngram) AS labeled, count(*) FILTER (WHERE b.label) AS positives, any_value(c.auc) AS auc
+FROM (SELECT unnest(['frequency', 'pmi', 't_score', 'dice', 'dunning', 'as_coded']) AS measure) m
+LEFT JOIN best b USING (measure) LEFT JOIN couples c USING (measure) GROUP BY m.measure"""
+
+_MERGED_LINES = f"(SELECT line_id, line FROM eng_bigram_lines UNION ALL SELECT * FROM {_FEED_LINES} e)"
+_MERGED_RECORDS = parsed_cte(_MERGED_LINES) + """,
+records AS (
+  SELECT year - (year % 10) AS decade, w[1] AS w1, w[2] AS w2, w[1] || ' ' || w[2] AS ngram, match_count
+  FROM checked WHERE reason IS NULL
+)"""
+REFRESH_AFTER_FEED_SQL = f"""WITH old_top AS ({corpus_ctes("en")} SELECT decade, ngram, rank FROM top),
+fresh AS MATERIALIZED ({run_ctes("en", _MERGED_RECORDS)}
+  SELECT s.decade, s.ngram, s.score, t.rank FROM scores s LEFT JOIN top t USING (decade, ngram))
+SELECT decade, ngram, o.rank AS old_rank, f.rank AS new_rank, f.score AS new_score,
+       CASE WHEN o.rank IS NULL THEN 'entered' WHEN f.rank IS NULL THEN 'left'
+            WHEN f.rank < o.rank THEN 'up' WHEN f.rank > o.rank THEN 'down' ELSE 'same' END AS change
+FROM old_top o FULL OUTER JOIN fresh f USING (decade, ngram) WHERE o.rank IS NOT NULL OR f.rank IS NOT NULL"""

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from wordbond.operators import counts as C
 from wordbond.operators import records as P
 from wordbond.operators import text as T
+from wordbond.sources.tables import folder_exists
 
 FEED_SCHEMA = "event_id bigint, sent_at timestamp, arrived_at timestamp, line string"
 BOOK_SCHEMA = "line_id bigint, book_id bigint, line_no int, pub_year int, value string"
@@ -93,12 +94,6 @@ def read_updates(spark: SparkSession, out_dir: str, keys: list[str], schema: Str
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in whatever file system it names."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-
-
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches saved under ``path``; none yet gives an empty table."""
     return spark.read.schema(schema).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], schema)
