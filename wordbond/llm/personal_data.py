@@ -2,14 +2,14 @@
 
 Four formats are certain: e-mail addresses, dotted IP addresses, card numbers
 that pass the Luhn check, and international phone numbers. Beside them, looser
-rules propose overlapping candidates of the same kinds. Boosted trees score a
-candidate by its shape (digits, separators, groups, length) and by what stands
-around it, never by the very marks that the certain formats test. They are trained
-on all candidates of a corpus, a candidate being right if a certain match of its kind
-overlaps it. All features are small whole numbers, so the corpus is counted by
-feature values, and only those counts reach the driver. For each kind the threshold
-is the lowest score at which the counted precision is high enough. A fitted
-model is a column expression.
+rules propose candidates of the same kinds: national phone numbers, addresses
+with a spelled-out "at", dotted card numbers and the like. Boosted trees score a
+candidate by its shape (digits, separators, groups, check digit) and by what stands
+around it. They are trained on labelled samples of personal data and of ordinary
+numbers and words that look like it, so what they add doesn't depend on the certain
+formats or on the other documents. All features are small whole numbers, so the samples
+are counted by feature values. For each kind the threshold is the lowest score at which
+the counted precision is high enough. A fitted model is a column expression.
 
 A null text counts as empty. Repeated rows give repeated results. Positions are
 code points from 0, ends exclusive.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,16 +34,18 @@ _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+_AT = r"[(\[{](?i:at)[)\]}]"
+_DOT = r"(?:\.|\x20?[(\[{](?i:dot)[)\]}]\x20?)"
 CANDIDATES = {
-    "email": r"(?:\G|(?<![^\s@<>,;]))[^\s@<>,;]++(?:@|\x20?\((?:at|AT)\)\x20?)[^\s@<>,;]++",
-    "ip": r"(?:\G|(?<![0-9.]))[0-9]++(?:\.[0-9]++){3,}+",
+    "email": rf"(?:\G|(?<![\p{{L}}\p{{N}}._%+-]))[\p{{L}}\p{{N}}._%+-]++(?:@|\x20?{_AT}\x20?)[\p{{L}}\p{{N}}-]++(?:{_DOT}[\p{{L}}\p{{N}}-]++)*+",
+    "ip": r"(?:\G|(?<![0-9.]))[0-9]++(?:(?:\.|\[\.\]|\(\.\))[0-9]++){3,}+",
     "card": r"[0-9](?:[\x20./_-]?[0-9]){11,}+",
     "phone": r"[+(]?[0-9](?:[\x20()./-]{0,3}+[0-9]){8,}+",
 }
 PRECISION = 0.98
 
 # No match of any rule is without one of these, and most texts are.
-_SIGNS = r"[0-9@]|\((?:at|AT)\)"
+_SIGNS = rf"[0-9@]|{_AT}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -87,7 +90,9 @@ def certain_spans(text: Column) -> dict[str, Column]:
     }
 
 
-FEATURES = ("kind", "digits", "groups", "separators", "brackets", "before", "after", "letters")
+FEATURES = ("kind", "digits", "groups", "separators", "brackets", "before", "after", "letters", "first", "last", "lead", "valid", "date", "cue")
+_DATE = r"(?<![0-9])(?:(?:1[89]|20)[0-9]{2}([./-]?)[01][0-9]\1[0-3][0-9]|[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:1[89]|20)[0-9]{2})(?![0-9])"
+_CUE = r"(?i)(?:phone|tel|fon|call|dial|fax|mobile?|cell|m[oó]vil)[^0-9]{0,4}$"
 
 
 def _character_class(c: Column) -> Column:
@@ -98,15 +103,24 @@ def _character_class(c: Column) -> Column:
 def _features(text: Column, kind: int, span: Column) -> Column:
     """Small whole numbers that describe a candidate and its surroundings."""
     value, limited = span["value"], lambda n, most: F.least(n, F.lit(most))
+    group = lambda pattern: limited(F.length(F.regexp_extract(value, pattern, 1)), 9)
+    earlier = F.substring(text, F.greatest(span["start"] - 11, F.lit(1)), F.least(span["start"], F.lit(12)))
+    valid = {"card": passes_luhn(_digits(value)), "ip": _is_ip(F.regexp_replace(value, r"[\[\]()]", ""))}.get(KINDS[kind], F.lit(False))
     values = {
         "kind": F.lit(kind),
         "digits": limited(F.length(_digits(value)), 20),
         "groups": limited(F.length(F.regexp_replace(value, r"[0-9]++|[^\x20./_-]", "")), 5),
-        "separators": F.when(value.contains(" "), 1).otherwise(0) + F.when(value.contains("-"), 2).otherwise(0),
+        "separators": reduce(lambda a, b: a + b, (F.when(value.contains(c), 2**i).otherwise(0) for i, c in enumerate(" -./"))),
         "brackets": F.when(value.contains("("), 1).otherwise(0),
         "before": _character_class(F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise("")),
         "after": _character_class(F.substring(text, span["end"] + 1, F.lit(1))),
-        "letters": F.when(value.rlike(r"\.[A-Za-z]{2,}$"), 2).when(value.rlike("[A-Za-z]"), 1).otherwise(0),
+        "letters": F.when(value.rlike(rf"{_DOT}\p{{L}}{{2,}}$"), 2).when(value.rlike(r"\p{L}"), 1).otherwise(0),
+        "first": group("^[^0-9]*([0-9]+)"),
+        "last": group("([0-9]+)$"),
+        "lead": F.when(value.rlike("^[+(]"), 2).when(value.startswith("0"), 1).otherwise(0),
+        "valid": F.when(valid, 1).otherwise(0),
+        "date": F.when(value.rlike(_DATE), 1).otherwise(0),
+        "cue": F.when(earlier.rlike(_CUE), 1).otherwise(0),
     }
     return F.struct(*[values[name].cast("int").alias(name) for name in FEATURES])
 
@@ -182,20 +196,70 @@ def boosted_trees(x: np.ndarray, right: np.ndarray, wrong: np.ndarray, rounds: i
     return PersonalDataModel(trees, tuple(thresholds))
 
 
-def fit_personal_data(docs: DataFrame) -> PersonalDataModel:
-    """Train on every candidate in ``docs``. Without any, only the certain formats are reported."""
+# Invented values; "#" stands for any digit, and "*" for the digit that makes a card number valid.
+_SAMPLES = {
+    "email": (
+        "name (at) example.com", "first.last(at)example.org", "info [at] mail.example.net", "a_b{AT}example.de", "jana@bücher.de",
+        "name (at) example (dot) com", "office[at]example[dot]co[dot]uk", "user##(AT)mail#.example.com", "x.y@example(dot)org",
+    ),
+    "ip": ("1#[.]2#[.]1##[.]#", "1##[.]1##[.]#[.]1#", "10(.)#(.)#(.)1##", "1##[.]#.#.##"),
+    "card": ("4###.####.####.###*", "5###/####/####/###*", "4###_####_####_###*", "37##.######.####*", "6###.####-####.###*"),
+    "phone": (
+        "(###) ###-####", "(###)###-####", "(###) ### ####", "(###) ###.####", "###-###-####", "###.###.####", "### ###-####", "### ### ####",
+        "1-###-###-####", "1 (###) ###-####", "(0##) ########", "(0##) #### ####", "0## #### ####", "0#### ######", "0### #######", "0###/#######",
+        "0##-#######", "0## ### ## ##", "0# ## ## ## ##", "0#.##.##.##.##", "0#-##-##-##-##", "0### ### ####", "0###-###-###", "00## ### #######",
+        "tel. ##########", "phone: ### ### ###", "call ##########", "Tel: 0##########", "mobile ### ## ## ##", "fax ###-######",
+    ),
+    "": (
+        "name@host", "lunch (at) noon", "root@server#", "price (at) 10.30", "ab@cd-##", "open [at] 9", "4 @home", "all (at) once",
+        "3##.4##.5##.6##", "2##.9##.1.1", "7##[.]8##[.]1[.]2", "999.#.#.#",
+        "################", "#### #### #### ####", "####.####.####.####", "####_####_####_####", "############", "####################", "##/##/####/####/##",
+        "#########", "##########", "###########", "#############", "##############", "0############", "#.##########", "0.##########", "##.#########",
+        "20##-01-1# 12:30", "20##-0#-2# 0#:##", "0#.0#.20## 1#:##", "1#/0#/20## 0#", "20##01## ######", "19##-12-31 ####", "1#.12.19## - 2#.12.19##",
+        "19## 19## 20##", "19##-19## 20##", "19##/20## 20##/20##", "#### #### ####", "## ## ## ## ##", "# # # # # # # # # #", "1, 2 3 4 5 6 7 8 9 10 11",
+        "### ### ###", "# ### ### ###", "###.###.###", "#.###.###.###", "## ### ### ###", "978-#-##-######-#", "978-#-####-####-#", "###-##-#### ##",
+        "####-####-####", "#####-#####", "##### #####", "####.#### ##.##", "#.#.#.#.#.#.#.#.#", "##.##.##.##.##.##.##",
+        "no. AB###-###-####", "ref X0###-#######", "item_###-###-####", "id=##########", "$###.###.####",
+    ),
+}
+_AROUND = (("", ""), ("the ", " and"), ("here ", ". Then"), ("or: ", ", or"), ('"', '"'), ("it, ", "%%"))
+
+
+def labelled_samples() -> list[tuple[str, str]]:
+    """``kind, text`` of texts with one piece of personal data, or with none for an empty kind."""
+    rng, samples = np.random.default_rng(5), []
+    for kind, forms in _SAMPLES.items():
+        for form, (before, after), _ in product(forms, _AROUND, range(4)):
+            value = form.replace("#", str(rng.integers(1, 10)), 1)  # a leading zero means a phone number
+            value = "".join(str(rng.integers(10)) if c == "#" else c for c in value)
+            if "*" in value:
+                doubled = [int(c) for c in reversed(value) if c.isdigit()]
+                total = sum(d if i % 2 else 2 * d - 9 * (d > 4) for i, d in enumerate(doubled))
+                value = value.replace("*", str(-total % 10))
+            samples.append((kind, before + value + after))
+    return samples
+
+
+def fit_personal_data(docs: DataFrame, samples: list[tuple[str, str]] | None = None) -> PersonalDataModel:
+    """Train on ``samples``, by default :func:`labelled_samples`, in the session of ``docs``.
+
+    A candidate is right if its text is labelled with its kind. Candidates that a
+    certain match of their kind overlaps are left out, as they are never scored.
+    """
+    lines = "\n".join(f"{kind}\t{text}" for kind, text in (labelled_samples() if samples is None else samples))
+    line = docs.sparkSession.range(0, 1, 1, 1).select(F.explode(F.split(F.lit(lines), "\n")).alias("line"))
+    rows = line.select(F.substring_index("line", "\t", 1).alias("label"), F.expr("substr(line, instr(line, '\t') + 1)").alias("text"))
     text = F.col("text")
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(text.rlike(_SIGNS))
     certain = certain_spans(text)
 
     def described(i: int, kind: str) -> Column:
-        example = lambda s: F.struct(_features(text, i, s).alias("x"), _overlaps(s, F.col(kind)).alias("right"))
-        return F.transform(matches(text, CANDIDATES[kind]), example)
+        free = F.filter(matches(text, CANDIDATES[kind]), lambda s: ~_overlaps(s, F.col(kind)))
+        return F.transform(free, lambda s: F.struct(_features(text, i, s).alias("x"), (F.col("label") == kind).alias("right")))
 
     examples = F.concat(*[described(i, kind) for i, kind in enumerate(KINDS)])
-    found = rows.select("text", *[certain[k].alias(k) for k in KINDS]).select(F.explode(examples).alias("c"))
+    found = rows.select("label", "text", *[certain[k].alias(k) for k in KINDS]).select(F.explode(examples).alias("c"))
     counts = found.groupBy("c.x").agg(F.count_if("c.right").alias("right"), F.count_if(~F.col("c.right")).alias("wrong"))
-    cells = counts.select("x.*", "right", "wrong").collect()  # one row for each set of small features
+    cells = sorted(counts.select("x.*", "right", "wrong").collect())  # one row for each set of small features
     table = np.array([tuple(r) for r in cells], float).reshape(-1, len(FEATURES) + 2)
     return boosted_trees(table[:, :-2], table[:, -2], table[:, -1])
 
