@@ -151,6 +151,23 @@ def test_top_inner_products(spark, monkeypatch):
     assert maxscore.top_inner_products(columns.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_with_dimensions_of_constant_sign(spark, monkeypatch):
+    queries, shard = np.array([[1.0, -1.0]]), np.array([[10.0, 10], [9, 1], [8, 20]])
+    _, position, score = maxscore.search_shard(queries, np.array([-1]), shard, np.arange(3), np.arange(3), 1)
+    assert (position.tolist(), score.tolist()) == ([1], [8.0])
+    monkeypatch.setattr(maxscore, "VECTORS_PER_BLOCK", 100)
+    monkeypatch.setattr(maxscore, "_CHUNK", 40)
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(1, 50, (400, 6)) * np.array([1, 1, -1, 1, -1, 1])
+    vectors[::20] *= rng.choice([-1, 1], (20, 6))  # only the queries have other signs
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, components array<long>")
+    results = defaultdict(list)
+    for r in sorted(maxscore.top_inner_products(df, F.col("vec_id") % 20 == 0, k=5).collect()):
+        results[r["query_id"]].append((-r["score"], r["vec_id"]))
+    for q in range(0, 400, 20):
+        assert results[q] == sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+
+
 def cheapest(roles):
     """The least repair cost by trying every choice for every turn."""
     states, best = range(4), float("inf")

@@ -73,7 +73,8 @@ def search_shard(queries: np.ndarray, own: np.ndarray, shard: np.ndarray, rows:
     for start in range(0, len(shard), _CHUNK):
         part = shard[start : start + _CHUNK]
         probed = np.zeros(queries.shape, bool)
-        np.put_along_axis(probed, falling, rest < _PROBED_SHARE * np.maximum(floor, 0)[:, None], 1)
+        if start:  # the first floor is taken from whole scores: a partial one can lie above them
+            np.put_along_axis(probed, falling, rest < _PROBED_SHARE * np.maximum(floor, 0)[:, None], 1)
         partial = np.where(probed, 0, queries) @ part.T
         if start == 0 and len(part) > k + 1:  # a query's own row may be one of the k + 1
             floor = np.partition(partial, -k - 1, axis=1)[:, -k - 1].astype(float)
