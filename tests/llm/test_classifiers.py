@@ -72,10 +72,20 @@ def test_toxicity(spark, labelled):
     assert accuracy(rows, "toxic") > 0.97
     late = "river stone " * 20_000 + "grobble"
     assert model.score([late])[0] > 0.5 > model.score([late[:-7]])[0]
+    joined = "_".join(WORDS * 3)
+    assert model.score([f"{joined}_grobble_{joined}"])[0] > model.score([f"{joined}_{joined}"])[0] + 0.1
     scores = [r["score"] for r in odd(spark).withColumn("score", toxicity.toxicity_score(model, docs)).collect()]
     assert len(scores) == 7 and all(0 <= s <= 1 for s in scores)
 
 
+def test_long_words_are_read_whole():
+    for length in (1, 39, 40, 41, 45, 46, 75, 76, 500):
+        word = "".join(chr(0x4E00 + i) for i in range(length))
+        pieces = toxicity.words_of(f"a {word} b")[1:-1]
+        assert max(map(len, pieces)) <= 40
+        assert all(any(word[i : i + 6] in p for p in pieces) for i in range(max(1, length - 5)))
+
+
 def test_toxicity_without_labels(labelled):
     labels = labelled.select("doc_id", "toxic")
     assert toxicity.fit_toxicity(labelled, labels.limit(0)).score(["any"])[0] == 0

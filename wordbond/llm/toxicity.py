@@ -5,7 +5,8 @@ and the character sequences in it, than others do. A gated recurrent network
 reads windows of words in both directions and pools them by attention. Every
 text is covered by windows that overlap by half; its score is the calibrated
 probability of the window that looks most toxic, so one insult in a long
-text counts as much as in a short one.
+text counts as much as in a short one. A long run of letters, as in text without
+blanks between words, is read in overlapping pieces that each count as a word.
 
 The labels are for whole documents. Training starts from the window of each
 document that holds the strongest words, then chooses again by the network. Word
@@ -39,15 +40,20 @@ HIDDEN = 8
 _PRIOR = 4.0  # word counts that a log-odds value is drawn towards the average with
 _KEPT_WORDS = 300_000
 _WORD = re.compile(r"\w+")
+_PIECE = 40  # characters of a word; a longer one is read in pieces
+_SHARED = 5  # characters that a piece shares with the next, so that no run of six is cut
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    words = _WORD.findall((text or "").lower())
+    if max(map(len, words), default=0) <= _PIECE:
+        return words
+    return [w[i : i + _PIECE] for w in words for i in range(0, max(1, len(w) - _SHARED), _PIECE - _SHARED)]
 
 
 def character_runs(word: str) -> set[str]:
     """Runs of four and six characters of the word with its ends marked; a short word whole."""
-    marked = f"^{word[:40]}$"
+    marked = f"^{word}$"
     runs = {marked[i : i + n] for n in (4, 6) for i in range(len(marked) - n + 1)}
     return runs or {marked}
 
