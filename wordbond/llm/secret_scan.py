@@ -3,9 +3,10 @@
 The formats are assignments to password-like names, cloud access keys and long
 hexadecimal runs. For anything else, two first-order Markov models of
 characters are compared: one trained on labelled random strings, one on ordinary
-identifiers. A run of 16 or more key characters that mixes letters and digits is
-reported if its log-likelihood ratio clears ``MIN_RATIO`` and no format has
-found it already; its kind is the format it resembles most.
+identifiers and numbers. A run of 16 or more key characters is reported if its
+log-likelihood ratio clears ``MIN_RATIO`` and no format has found it already; its
+kind is the format it resembles most. Runs of digits only are as random as
+ordinary numbers are, so the ratio leaves them out.
 
 Null texts count as empty. Repeated rows give repeated results. Spans are in
 code points, end exclusive, so several may overlap if their kinds differ.
@@ -66,6 +67,27 @@ def random_strings(count: int = 5000, length: int = 32, seed: int = 11) -> list[
     return ["".join(rng.choice(list(a), length)) for a in alphabets for _ in range(count // len(alphabets))]
 
 
+_NAME_PARTS = (
+    "user name file path data index count http response request server client value list table local share config default "
+    "system message error handler service manager test build version number string object type key group state time date "
+    "page image event process job queue worker filter output input source target public private update create delete"
+).split()
+
+
+def ordinary_strings(count: int = 2000, seed: int = 12) -> list[str]:
+    """Labelled examples of ordinary runs: numbers, names joined in the usual ways, and drawn lines."""
+    rng = np.random.default_rng(seed)
+    strings = ["".join(map(str, n)) for n in rng.integers(0, 10, (count, 16))]
+    for parts in rng.choice(_NAME_PARTS, (count, 4)).tolist():
+        strings += ["_".join(parts), "-".join(parts), "/".join(parts), "_".join(parts).upper(), "".join(p.capitalize() for p in parts)]
+        strings.append(f"{'_'.join(parts[:2])}_{rng.integers(3000)}-{rng.integers(100)}")
+    return strings + [c * 100 for c in "-=_+/"] * (count // 100)
+
+
+def _mixed(word: str) -> bool:
+    return any(c.isalpha() for c in word) and any(c.isdigit() for c in word)
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """Log-likelihood ratio (random over ordinary) of each character after another."""
@@ -85,8 +107,7 @@ def _log_model(counts: np.ndarray) -> np.ndarray:
 def fit_secret_model(docs: DataFrame, random_examples: list[str] | None = None) -> SecretModel:
     """Train on labelled random strings against the ordinary words of all of ``docs``.
 
-    Words inside a formatted secret, or with a digit, are no examples of
-    ordinary identifiers unless they are short. At most one count for each pair
+    A long word that mixes letters and digits is no example of an ordinary one. At most one count for each pair
     of characters reaches the driver.
     """
 
@@ -95,14 +116,14 @@ def fit_secret_model(docs: DataFrame, random_examples: list[str] | None = None)
         for batch in batches:
             for text in batch["text"]:
                 words = (text or "").split()
-                total += transitions([w for w in words if len(w) < 16 or w.isalpha()])
+                total += transitions([w for w in words if len(w) < 16 or not _mixed(w)])
         pairs = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pairs, "n": total[pairs]})
 
     counted = docs.select(F.col("text").cast("string")).mapInPandas(count, "pair long, n long")
-    ordinary = np.zeros(_SIZE * _SIZE, np.int64)
+    ordinary = transitions(ordinary_strings())
     for pair, n in counted.groupBy("pair").agg(F.sum("n")).collect():
-        ordinary[pair] = n
+        ordinary[pair] += n
     return SecretModel(_log_model(transitions(random_examples or random_strings())) - _log_model(ordinary))
 
 
@@ -117,8 +138,6 @@ def random_secrets(text: str, model: SecretModel, known: list[tuple[int, int, st
     found = []
     for m in CANDIDATE.finditer(text):
         value = m[0]
-        if value.isalpha() or not any(c.isalpha() for c in value) or not any(c.isdigit() for c in value):
-            continue
         if model.score(value) >= MIN_RATIO and all(m.end() <= start or end <= m.start() for start, end, _ in known):
             found.append((m.start(), m.end(), _resembles(value)))
     return found
