@@ -41,12 +41,12 @@ ODD_TEXTS = [
 ]
 
 
-def test_word_tokenizer_equals_the_library():
+def test_rank_tokenizer_equals_the_library():
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    own = packing.WordTokenizer(os.path.join(folder, packing.RANK_FILE))
+    own = packing.RankTokenizer(os.path.join(folder, packing.RANK_FILE))
     for text in [t or "" for t in ODD_TEXTS] * 2:
         assert own.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
@@ -54,7 +54,7 @@ def test_word_tokenizer_equals_the_library():
 def test_packing_keeps_every_id(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*ODD_TEXTS, *ODD_TEXTS])], "doc_id long, text string, start int")
     pieces = packing.packed_pieces(docs.repartition(5), length=64, with_ids=True).collect()
-    own = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
+    own = packing.RankTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
     documents, sequences = defaultdict(list), defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
         assert p["ids_crc32"] == zlib.crc32(np.array(p["ids"], "<u4").tobytes())

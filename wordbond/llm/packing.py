@@ -30,7 +30,6 @@ from wordbond.session import materialize
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
-KEPT_WORDS = 100_000
 DOCUMENTS_AT_ONCE = 500
 
 
@@ -41,70 +40,28 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(i, DOCUMENTS_AT_ONCE)
 
 
-class _SpacedText(Exception):
-    """The text has white space that no single word explains."""
-
-
-class _WordIds(dict):
-    """Ids (as int32 bytes) of words that follow ``before``, computed when first asked for.
-
-    Byte-level BPE never joins a visible character to white space after it, so
-    the ids of a text cut at single blanks and line ends are those of its words.
-    """
-
-    def __init__(self, encode, before: str):
-        self._encode, self._before = encode, before
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _SpacedText
-        if word[-1] in ",." and word[:-1].isalpha():  # the word and its mark are tokens apart
-            ids = self[word[:-1]] + _packed(self._encode(word[-1]))
-        else:
-            ids = _packed(self._encode(self._before + word))
-        if len(self) < KEPT_WORDS:
-            self[word] = ids
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
-
-
-class WordTokenizer:
-    """Byte-level BPE that remembers the words it has met."""
+class RankTokenizer:
+    """Byte-level BPE from a file of ranks."""
 
     def __init__(self, rank_file: str):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
-        self._after_blank = _WordIds(self._encode, " ")
-        self._at_start = _WordIds(self._encode, "")
-        self._line_end = _packed(self._encode("\n"))
-
-    def _line(self, line: str) -> bytes:
-        first, *rest = line.split(" ")
-        return self._at_start[first] + b"".join(map(self._after_blank.__getitem__, rest))
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encode = encoding.encode_ordinary
 
     def ids(self, text: str) -> np.ndarray:
-        try:
-            packed = self._line_end.join(map(self._line, text.split("\n")))
-        except _SpacedText:
-            packed = _packed(self._encode(text))
-        return np.frombuffer(packed, np.int32)
+        return np.array(self._encode(text), np.int32)
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
+_tokenizers: dict[str, RankTokenizer] = {}
 
 
-def _tokenizer(rank_file: str) -> WordTokenizer:
-    """One tokenizer for each worker process, which keeps its words from task to task."""
+def _tokenizer(rank_file: str) -> RankTokenizer:
+    """One tokenizer for each worker process."""
     if rank_file not in _tokenizers:
-        _tokenizers[rank_file] = WordTokenizer(rank_file)
+        _tokenizers[rank_file] = RankTokenizer(rank_file)
     return _tokenizers[rank_file]
 
 
