@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm import decontamination, maxscore, packing, personal_data, quality, secret_scan, sharding, simhash, toxicity
+from wordbond.llm import token_alignment as alignment
 from wordbond.llm.chat import repaired_turns
+from wordbond.llm.repeated_passages import without_repeated_passages
+from wordbond.session import materialize
 from wordbond.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
@@ -111,3 +114,20 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     hits = decontamination.passage_hits(read_table(spark, tables, "benchmark"))
     found = read_table(spark, tables, "documents").select("doc_id", hits.alias("hits")).select("doc_id", "hits.*")
     return found.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document lie in passages that occur elsewhere, and a digest of the others."""
+    found = without_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common its pairs of tokens are."""
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256)).alias("groups_sha256")
+    aligned = alignment.aligned_tokens(read_table(spark, tables, "documents")).select("doc_id", "n_a", "n_b", "links", digest)
+    aligned = materialize(aligned, "aligned-tokens")
+    strength = alignment.link_strength(alignment.link_counts(aligned), alignment.piece_count())
+    groups = F.size("links").cast("long")
+    rated = aligned.select("doc_id", "n_a", "n_b", groups.alias("n_groups"), groups.alias("n_links"), strength.alias("s"), "groups_sha256")
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "s.n_best", "s.count_sum", "groups_sha256")
