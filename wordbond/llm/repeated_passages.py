@@ -10,7 +10,7 @@ is in a difference cover. Whatever the places of two equal passages, somewhere
 within a period of their starts both have an anchor at the same distance. So
 only anchors are compared over the whole corpus, a quarter of all positions for
 long windows. Around each shared anchor the match is then extended to whole
-passages, which are compared by 128-bit hashes.
+passages, which are compared by 96-bit hashes.
 
 Documents are read a few hundred at a time. Of equal anchors met together only
 one goes into the shuffle under its own hash, so a passage that a third of all
@@ -82,7 +82,7 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     covered = np.zeros(period, bool)
     covered[list(COVERS[period])] = True
     at = np.flatnonzero(np.resize(covered, len(runs)))
-    return at, runs[at]
+    return at, runs[at] >> np.uint64(16)  # shorter to shuffle; a chance match is only compared once more
 
 
 def windows_near(hits: np.ndarray, words: int, window: int) -> np.ndarray:
@@ -108,7 +108,12 @@ def _rows(parts: list[dict[str, np.ndarray]], names: list[str]) -> pa.RecordBatc
     known[order[1:][same]] = known[order[:-1][same]] = later[order[1:][same]] = True
     for h, own in zip(hashes, (table["key"], table["at"]), strict=False):
         h[later] = own[later]
-    return pa.RecordBatch.from_arrays([pa.array(table[n]) for n in names] + [pa.array(known)], names=[*names, "known"])
+    columns = [pa.array(table[n], pa.int64() if n in ("hash", "key") else pa.int32()) for n in names]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(known)], names=[*names, "known"])
+
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{n} {'long' if n in ('hash', 'key') else 'int'}" for n in names) + ", known boolean"
 
 
 def _in_groups(names: list[str], rows_of: Callable[..., dict[str, np.ndarray] | None]):
@@ -129,32 +134,37 @@ def _repeated(rows: DataFrame, hashes: list[str]) -> DataFrame:
 
 
 def shared_anchors(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``key, hits``: for each ``key, text`` the positions of the anchors that occur elsewhere as well."""
+    """``key, check, hits``: for each ``key, check, text`` the positions of the anchors that occur elsewhere as well."""
 
-    def rows_of(key, text):
+    def rows_of(key, check, text):
         at, found = anchors(word_hashes(text.as_py()), window)
         if len(at):
-            return {"hash": found.view(np.int64), "key": np.full(len(at), key.as_py()), "at": at}
+            return {"hash": found.view(np.int64), "at": at} | _owner(key, check, len(at))
 
-    found = texts.mapInArrow(_in_groups(["hash", "key", "at"], rows_of), "hash long, key long, at long, known boolean")
-    return _repeated(found, ["hash"]).groupBy("key").agg(F.collect_list("at").alias("hits"))
+    names = ["hash", "key", "check", "at"]
+    found = _repeated(texts.mapInArrow(_in_groups(names, rows_of), _schema(names)), ["hash"])
+    return found.groupBy("key", "check").agg(F.collect_list("at").alias("hits"))
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``key, check, at``: starts of repeated windows of each ``key, check, text, hits`` (further columns are ignored)."""
+    """``key, check, starts``: the repeated windows of each ``key, check, text, hits`` (further columns are ignored)."""
 
     def rows_of(key, check, text, hits, *_):
         hashes = word_hashes(text.as_py())
         starts = windows_near(hits.values.to_numpy(zero_copy_only=False), len(hashes), window)
         if len(starts):
             one = run_hashes(hashes, window)[starts]
-            two = run_hashes(_second_hashes(hashes), window, _BASES[1])[starts]
-            owner = {n: np.full(len(starts), v.as_py()) for n, v in (("key", key), ("check", check))}
-            return {"hash": one.view(np.int64), "hash2": two.view(np.int64), "at": starts, **owner}
+            two = run_hashes(_second_hashes(hashes), window, _BASES[1])[starts] >> np.uint64(32)
+            hashed = {"hash": one.view(np.int64), "hash2": two.astype(np.uint32).view(np.int32), "at": starts}
+            return hashed | _owner(key, check, len(starts))
 
     names = ["hash", "hash2", "key", "check", "at"]
-    schema = ", ".join(f"{n} long" for n in names) + ", known boolean"
-    return _repeated(texts.mapInArrow(_in_groups(names, rows_of), schema), ["hash", "hash2"]).select("key", "check", "at")
+    found = _repeated(texts.mapInArrow(_in_groups(names, rows_of), _schema(names)), ["hash", "hash2"])
+    return found.groupBy("key", "check").agg(F.collect_list("at").alias("starts"))
+
+
+def _owner(key: pa.Scalar, check: pa.Scalar, rows: int) -> dict[str, np.ndarray]:
+    return {"key": np.full(rows, key.as_py()), "check": np.full(rows, check.as_py())}
 
 
 def _without(window: int):
@@ -185,14 +195,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_
     docs = docs.drop("n_words", "n_removed", "kept_text")
     key, check, hits = (free_name(docs, n) for n in ("_key", "_check", "_hits"))
     text = F.col(text_col).cast("string")
-    # Two hashes tell documents apart; rows are joined by the first and filtered by the second.
-    hashes = {key: F.xxhash64("doc_id", text_col), check: F.xxhash64(F.lit(1), "doc_id", text_col)}
-    keyed = docs.withColumns(hashes)
-    found = shared_anchors(keyed.select(F.col(key).alias("key"), text.alias("text")), window).toDF(key, hits)
+    # The id and a hash of the text tell documents apart; ids shuffle in fewer bytes than hashes.
+    digest = F.xxhash64(text)
+    keyed = docs.withColumns({key: F.coalesce(F.col("doc_id").cast("long"), digest), check: F.hash(text, digest)})
+    found = shared_anchors(keyed.select(key, check, text).toDF("key", "check", "text"), window).toDF(key, check, hits)
     # All columns go along, so that both joins read the same shuffled copy of the texts.
-    near = keyed.join(found, key).select(key, check, text, hits, *docs.columns)
-    near = near.toDF(*[f"c{i}" for i in range(len(near.columns))])
-    starts = repeated_windows(near, window).groupBy("key").agg(F.collect_list(F.struct("check", "at")).alias(hits))
-    own = F.transform(F.filter(hits, lambda s: s["check"] == F.col(check)), lambda s: s["at"])
-    joined = keyed.join(starts.withColumnRenamed("key", key), key, "left")
-    return joined.withColumn(hits, _without(window)(text, own)).select(*docs.columns, f"{hits}.*")
+    near = keyed.join(found, [key, check]).select(key, check, text, hits, *docs.columns)
+    starts = repeated_windows(near.toDF(*[f"c{i}" for i in range(len(near.columns))]), window).toDF(key, check, hits)
+    joined = keyed.join(starts, [key, check], "left").withColumn(hits, _without(window)(text, F.col(hits)))
+    return joined.select(*docs.columns, f"{hits}.*")
