@@ -82,7 +82,7 @@ def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     covered = np.zeros(period, bool)
     covered[list(COVERS[period])] = True
     at = np.flatnonzero(np.resize(covered, len(runs)))
-    return at, runs[at] >> np.uint64(16)  # shorter to shuffle; a chance match is only compared once more
+    return at, runs[at]
 
 
 def windows_near(hits: np.ndarray, words: int, window: int) -> np.ndarray:
@@ -141,7 +141,7 @@ def shared_anchors(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         if len(at):
             return {"hash": found.view(np.int64), "at": at} | _owner(key, check, len(at))
 
-    names = ["hash", "key", "check", "at"]
+    names = ["key", "check", "hash", "at"]  # what rows of one document share comes first, which compresses best
     found = _repeated(texts.mapInArrow(_in_groups(names, rows_of), _schema(names)), ["hash"])
     return found.groupBy("key", "check").agg(F.collect_list("at").alias("hits"))
 
@@ -158,7 +158,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             hashed = {"hash": one.view(np.int64), "hash2": two.astype(np.uint32).view(np.int32), "at": starts}
             return hashed | _owner(key, check, len(starts))
 
-    names = ["hash", "hash2", "key", "check", "at"]
+    names = ["key", "check", "hash", "hash2", "at"]
     found = _repeated(texts.mapInArrow(_in_groups(names, rows_of), _schema(names)), ["hash", "hash2"])
     return found.groupBy("key", "check").agg(F.collect_list("at").alias("starts"))
 

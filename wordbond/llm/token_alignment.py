@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 DOCUMENTS_AT_ONCE = 500
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 # A blank after a visible character, for scripts in which blanks are common. The last blank of a text stays with its word.
 _WORD_END = re.compile(r"(?<=[!-~¡-ɏͰ-ۿ]) (?!\Z)")
@@ -97,6 +97,13 @@ class Aligner:
             raise ValueError("pairs of ids of these vocabularies do not fit in 32 bits")
         self._known: dict[str, tuple] = {}
 
+    def _plain(self, words: list[str]):
+        """As _spans for words of ASCII characters, where the tokens' lengths say what spans would."""
+        a_ids = [e.ids for e in self._bytes.encode_batch(words, add_special_tokens=False)]
+        b_ids = self._pieces.encode([w[1:] for w in words], num_threads=1)
+        ends = lambda side, ids: np.cumsum(side.lengths[list(chain.from_iterable(ids))])
+        return a_ids, ends(self.a, a_ids), b_ids, ends(self.b, b_ids)
+
     def _spans(self, words: list[str], sizes: np.ndarray):
         """Ids of both sides by word, and end bytes of all tokens in the joined words."""
         joined = np.frombuffer("".join(words).encode(), np.uint8)
@@ -119,15 +126,15 @@ class Aligner:
         b_ends = token_ends(begins, ends, self.b.lengths[list(chain.from_iterable(b_ids))])
         return a_ids, a_ends, b_ids, b_ends
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], plain: bool) -> None:
         encoded = [w.encode() for w in words]
         sizes = np.array([len(w) for w in encoded])
-        a_ids, a_ends, b_ids, b_ends = self._spans(words, sizes)
+        a_ids, a_ends, b_ids, b_ends = self._plain(words) if plain else self._spans(words, sizes)
         wrong = {*self.a.mismatches(a_ids, encoded), *self.b.mismatches(b_ids, encoded)}
         if wrong:
             self._known |= {words[i]: None for i in wrong}
             right = [w for i, w in enumerate(words) if i not in wrong]
-            return self._learn(right) if right else None
+            return self._learn(right, plain) if right else None
 
         a, b = np.array(list(chain.from_iterable(a_ids))), np.array(list(chain.from_iterable(b_ids)))
         shared = np.intersect1d(a_ends, b_ends)
@@ -155,8 +162,9 @@ class Aligner:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         new = {w for words in cut for w in words if w and w not in self._known}
-        if new:
-            self._learn(list(new))
+        for plain in (True, False):
+            if some := [w for w in new if w.isascii() == plain]:
+                self._learn(some, plain)
         results = []
         for words in cut:
             parts = [self._known[w] for w in words if w]
