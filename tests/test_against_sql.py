@@ -6,6 +6,7 @@ import pytest
 from wordbond.plans import collocation_sql as Q
 from wordbond.plans import jobs
 from wordbond.plans import text_sql as TQ
+from wordbond.plans import wording_sql as WQ
 
 CASES = [
     (jobs.english_records, Q.BIGRAM_RECORDS_EN_SQL),
@@ -66,6 +67,9 @@ CASES = [
     (jobs.english_refresh_after_feed, TQ.REFRESH_AFTER_FEED_SQL),
     (jobs.book_concordance, TQ.CONCORDANCE_BOOKS_SQL),
     (jobs.book_dates, TQ.BOOK_DATES_SQL),
+    (jobs.english_spelling_takeovers, WQ.SPELLING_TAKEOVERS_EN_SQL),
+    (jobs.book_separated_pairs, WQ.SEPARATED_PAIRS_BOOKS_SQL),
+    (jobs.book_line_surprise, WQ.BOOK_LINE_SURPRISE_SQL),
 ]
 
 

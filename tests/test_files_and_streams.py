@@ -43,6 +43,7 @@ def test_sequence_file_round_trip(spark, tmp_out):
     spark.sparkContext.parallelize(list(enumerate(lines)), 2).saveAsSequenceFile(path)
     back = IO.read_sequence_lines(spark, path)
     assert sorted((r.key, r.value) for r in back.collect()) == list(enumerate(lines))
+    assert "Python" not in back._jdf.queryExecution().executedPlan().toString()
     recs = P.bigram_records(back.select(F.col("key").alias("line_id"), F.col("value").alias("line")))
     assert recs.count() == 3
 

@@ -108,13 +108,13 @@ def measure_quality(pairs: DataFrame, labeled: DataFrame) -> DataFrame:
     One row per measure: ``measure, labeled, positives, auc``. An n-gram's value
     is its largest over all decades. ``auc`` is the share of (accepted,
     rejected) couples in which the accepted one has the larger value, equal
-    values (to 9 decimals) counting one half; null without such couples. Couples
+    values (to 10 significant digits) counting one half; null without such couples. Couples
     are counted from running totals over the sorted values, never formed.
     """
     measures = association_measures()
     known = pairs.where((F.col("c1") > 0) & (F.col("c2") > 0) & (F.col("c12") > 0)).join(labeled, "ngram")
     values = F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.round(defined(value), 9).alias("value"))
+        F.struct(F.lit(name).alias("measure"), F.format_string("%.9e", defined(value)).try_cast("double").alias("value"))
         for name, value in measures.items()
     ])
     rows = known.select("ngram", "label", F.inline(values)).where(F.col("value").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.operators import approx as A
+from wordbond.operators import bursts as B
 from wordbond.operators import counts as C
 from wordbond.operators import dating as D
 from wordbond.operators import graph as G
@@ -21,11 +22,13 @@ from wordbond.operators import records as P
 from wordbond.operators import scoring as M
 from wordbond.operators import text as T
 from wordbond.operators import trends as W
+from wordbond.operators import variants as V
+from wordbond.operators import wording as L
 from wordbond.plans import phrases
 from wordbond.plans import staged as S
 from wordbond.plans import top_store
 from wordbond.plans.pair_run import CollocationRun
-from wordbond.session import scratch_dir
+from wordbond.session import materialize, scratch_dir
 from wordbond.sources import files as IO
 from wordbond.sources.tables import BIGRAM_FEED, BOOK_LINES, LINE_TABLES, PAIR_JUDGMENTS, read_table, spread
 
@@ -238,6 +241,16 @@ def english_usage_shift(spark, tables_dir):
     return W.usage_shift(M.score_pairs(run.pairs, "dunning", keep_words=True))
 
 
+def english_pair_bursts(spark, tables_dir):
+    """The periods in which English 2-grams were suddenly in fashion."""
+    return B.pair_bursts(materialize(english_year_series(spark, tables_dir), "year-series"))
+
+
+def english_spelling_takeovers(spark, tables_dir):
+    """English spellings that a near-identical one replaced, and since when."""
+    return V.spelling_takeovers(corpus_run(spark, tables_dir, "en").word_totals)
+
+
 def english_approx_distinct_bigrams(spark, tables_dir):
     records = english_records(spark, tables_dir)
     return A.approx_distinct_per_group(records, "decade", "ngram", name="approx_bigrams")
@@ -293,6 +306,16 @@ def book_dates(spark, tables_dir):
     return D.date_books(book_lines(spark, tables_dir), run.word_totals, run.decade_totals)
 
 
+def book_separated_pairs(spark, tables_dir):
+    """Word pairs of the books that keep a fixed distance with other words between them."""
+    return L.separated_pairs(book_lines(spark, tables_dir), "en")
+
+
+def book_line_surprise(spark, tables_dir):
+    """How unexpected the wording of each book line is to the English corpus."""
+    return L.line_surprise(book_lines(spark, tables_dir), corpus_run(spark, tables_dir, "en").bigrams)
+
+
 def book_heavy_hitters(spark, tables_dir):
     return A.frequent_tokens(book_lines(spark, tables_dir))
 

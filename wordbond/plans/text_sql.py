@@ -122,7 +122,7 @@ valued AS (
   UNION ALL SELECT 'as_coded', ngram, label, {as_coded_sql()} FROM known
 ),
 best AS MATERIALIZED (
-  SELECT measure, ngram, label, max(round(v, 9)) AS v FROM valued WHERE isfinite(v) GROUP BY measure, ngram, label
+  SELECT measure, ngram, label, max(CAST(printf('%.9e', v) AS DOUBLE)) AS v FROM valued WHERE isfinite(v) GROUP BY measure, ngram, label
 ),
 couples AS (
   SELECT p.measure, avg(CASE WHEN p.v > q.v THEN 1.0 WHEN p.v = q.v THEN 0.5 ELSE 0.0 END) AS auc

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Field layout of each saved stage: name and type, in file order.
 STAGE_LAYOUTS = {
@@ -33,13 +34,15 @@ def read_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The key may be an ``IntWritable`` or a ``LongWritable``; the file header says which.
 
-    SequenceFiles have no DataFrame reader, so records cross into Python once
-    here; convert the corpus to Parquet when it is read more than once.
+    SequenceFiles have no DataFrame reader. The records become rows inside the JVM,
+    without a Python process.
     """
-    rdd = spark.sparkContext.sequenceFile(
+    records = spark.sparkContext.sequenceFile(
         path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
-    return spark.createDataFrame(rdd, "key bigint, value string")
+    schema = StructType([StructField("key", LongType()), StructField("value", StringType())])
+    rows = spark._jsparkSession.applySchemaToPythonRDD(records._to_java_object_rdd().rdd(), schema.json())
+    return DataFrame(rows, spark)
 
 
 def _as_text(c: Column) -> Column:
