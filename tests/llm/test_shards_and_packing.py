@@ -169,18 +169,36 @@ def test_search_with_dimensions_of_constant_sign(spark, monkeypatch):
 
 
 def cheapest(roles):
-    """The least repair cost by trying every choice for every turn."""
-    states, best = range(4), float("inf")
-    for path in product(states, repeat=len(roles)):
-        way = [chat.START, *path]
-        if way[-1] in (chat.USER, chat.ASSISTANT):
-            best = min(best, sum(chat._choice(r, a, b)[0] for r, a, b in zip(roles, way, way[1:], strict=False)))
+    """The least repair cost by trying every new role and every place for an empty turn."""
+    price = {("user", "assistant"): 4, ("assistant", "user"): 4, ("system", "user"): 2, ("system", "assistant"): 2}
+    price |= {(None, "user"): 2, (None, "assistant"): 2} | {(r, r): 0 for r in ("system", "user", "assistant")}
+    best = float("inf")
+    for new in product(("system", "user", "assistant"), repeat=len(roles)):
+        if any(pair not in price for pair in zip(roles, new, strict=True)) or new[-1] == "system":
+            continue
+        cost = sum(price[pair] for pair in zip(roles, new, strict=True))
+        talk = ["", *new]
+        for before, role in zip(talk, talk[1:], strict=False):
+            if before == role:
+                cost += 1  # merged; an empty turn of the other speaker would cost more
+            elif (before, role) in (("", "assistant"), ("system", "assistant")):
+                cost += 3  # an empty user turn
+            elif role == "system" and before:
+                cost = float("inf")
+        best = min(best, cost)
     return best
 
 
 def test_repair_is_cheapest():
-    for roles in product((None, 1, 2, 3), repeat=4):
-        assert sum(c[0] for c in chat.repair(list(roles))) == cheapest(roles)
+    names = {None: None, 1: "system", 2: "user", 3: "assistant"}
+    actions = set()
+    for length in (1, 2, 3, 4, 5):
+        for roles in product(names, repeat=length):
+            steps = chat.repair(list(roles))
+            assert sum(c[0] for c in steps) == cheapest([names[r] for r in roles]), roles
+            assert all(new != chat.SYSTEM or old == chat.SYSTEM for old, (*_, new) in zip(roles, steps, strict=True))
+            actions |= {"insert" if inserted else action for _, action, inserted, _ in steps}
+    assert actions == {"keep", "merge", "relabel", "insert"}
 
 
 def test_conversations_across_chunks(spark, monkeypatch):

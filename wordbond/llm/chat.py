@@ -4,14 +4,16 @@ A legal conversation may open with a system turn and then alternates between
 user and assistant, user first. For each turn the repair chooses to keep its role,
 relabel it, merge it into the turn before it, or put an empty turn in front of it.
 Dynamic programming over the four states of that automaton finds the choices
-with the lowest total cost.
+with the lowest total cost. A user or assistant turn is seldom marked wrongly, so
+an empty turn in front of it costs less than its relabelling, and only a turn that
+says so becomes the system turn.
 
 The table is sorted and dealt to chunks of bounded size, so a conversation of any
 length spreads over tasks. A chunk sums up a conversation that crosses its border
 as the least costs from each state to each other; these small tables are joined
 in order to give every chunk the states in which it starts and ends.
 
-A null or unknown role costs as much to relabel as any other wrong one. Null texts
+A null or unknown role costs as much to relabel as a system turn in the wrong place. Null texts
 are rendered empty. Turns that tie on their number are ordered by role and text;
 repeated turns stay and are merged or relabelled like others. Rows without a
 conversation id form one conversation.
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from wordbond.llm.sharding import numbered
 from wordbond.session import materialize
 
-MERGE, RELABEL, INSERT = 1, 2, 3
+MERGE, RELABEL, INSERT, RELABEL_SPEAKER = 1, 2, 3, 4
 TURNS_PER_CHUNK = 4096
 
 ROLES = ("system", "user", "assistant")
@@ -39,9 +41,9 @@ _NEVER = (np.inf, "", None)
 
 def _choice(role: int | None, before: int, after: int) -> tuple[float, str, int | None]:
     """Cost, action and inserted role of the best way to take a turn from one state to another."""
-    if after == START:
+    if after == START or (after == SYSTEM and role != SYSTEM):
         return _NEVER
-    relabel = 0 if role == after else RELABEL
+    relabel = 0 if role == after else RELABEL_SPEAKER if role in (USER, ASSISTANT) else RELABEL
     ways = [(relabel, "relabel" if relabel else "keep", None)] if after in _FOLLOWS[before] else []
     ways += [(relabel + MERGE, "merge", None)] if before == after else []
     ways += [
@@ -167,5 +169,5 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
     )
     borders = materialize(states, "conversation-borders")
     repaired = rows.groupBy("chunk").cogroup(borders.groupBy("chunk")).applyInPandas(_repaired_chunk, _OUTPUT)
-    conv_id = F.when(F.col("conversation") != "", F.substring("conversation", 2, 1_000_000)).cast(conv_type)
+    conv_id = F.when(F.col("conversation") != "", F.substr("conversation", F.lit(2))).cast(conv_type)
     return repaired.select(conv_id.alias("conv_id"), *repaired.columns[1:])
