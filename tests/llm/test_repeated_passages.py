@@ -39,7 +39,7 @@ def test_equal_windows_share_an_anchor(window):
 
 @pytest.mark.parametrize("window", [4, 35])
 def test_removed_words(spark, monkeypatch, window):
-    monkeypatch.setattr(R, "DOCUMENTS_AT_ONCE", 7)
+    monkeypatch.setattr(R, "ROWS_AT_ONCE", 90)
     rng = np.random.default_rng(1)
     words = lambda n: [f"w{i}é" for i in rng.integers(0, 10**6, n)]
     shared = [words(n) for n in (window - 1, window, window + 1, 3 * window)]

@@ -12,9 +12,9 @@ only anchors are compared over the whole corpus, a quarter of all positions for
 long windows. Around each shared anchor the match is then extended to whole
 passages, which are compared by 96-bit hashes.
 
-Documents are read a few hundred at a time. Of equal anchors met together only
-one goes into the shuffle under its own hash, so a passage that a third of all
-documents hold has no more rows there than there are such groups of documents.
+A task puts the hashes of many documents together, up to a million rows. Of equal
+ones only the first goes into the shuffle by its hash, so a passage that a third of
+all documents hold has hardly more rows there than there are tasks.
 
 Null texts have no words. Words are runs of anything but ASCII white space, and
 kept words are joined by one blank. Rows that repeat a whole text lose all its
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from wordbond.llm.columns import free_name
 
 WINDOW_WORDS = 35
-DOCUMENTS_AT_ONCE = 500
+ROWS_AT_ONCE = 1_000_000
 
 # Perfect difference covers by period: any two remainders meet in the cover after one common shift.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -117,13 +117,19 @@ def _schema(names: list[str]) -> str:
 
 
 def _in_groups(names: list[str], rows_of: Callable[..., dict[str, np.ndarray] | None]):
-    """A ``mapInArrow`` function: ``rows_of`` each document, for a few hundred documents at a time."""
+    """A ``mapInArrow`` function: ``rows_of`` each document, put together up to about ``ROWS_AT_ONCE`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, rows = [], 0
         for batch in batches:
-            for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                rows = zip(*batch.slice(i, DOCUMENTS_AT_ONCE).columns, strict=True)
-                yield _rows([part for row in rows if (part := rows_of(*row))], names)
+            for document in zip(*batch.columns, strict=True):
+                if part := rows_of(*document):
+                    parts.append(part)
+                    rows += len(part["at"])
+                if rows >= ROWS_AT_ONCE:
+                    yield _rows(parts, names)
+                    parts, rows = [], 0
+        yield _rows(parts, names)
 
     return run
 
