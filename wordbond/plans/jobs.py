@@ -22,6 +22,7 @@ from wordbond.operators import records as P
 from wordbond.operators import scoring as M
 from wordbond.operators import text as T
 from wordbond.operators import trends as W
+from wordbond.operators import turning as TP
 from wordbond.operators import variants as V
 from wordbond.operators import wording as L
 from wordbond.plans import phrases
@@ -251,6 +252,12 @@ def english_spelling_takeovers(spark, tables_dir):
     return V.spelling_takeovers(corpus_run(spark, tables_dir, "en").word_totals)
 
 
+def english_turning_points(spark, tables_dir):
+    """The decades in which an English word's share of all words changed lastingly."""
+    run = corpus_run(spark, tables_dir, "en")
+    return TP.turning_points(run.word_totals, run.decade_totals)
+
+
 def english_approx_distinct_bigrams(spark, tables_dir):
     records = english_records(spark, tables_dir)
     return A.approx_distinct_per_group(records, "decade", "ngram", name="approx_bigrams")
