@@ -135,11 +135,13 @@ def _resembles(value: str) -> str:
 
 def random_secrets(text: str, model: SecretModel, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Spans of random-looking strings that none of the ``known`` spans touches."""
-    found = []
+    found, ahead, reach = [], sorted(known), 0
+    ahead.reverse()
     for m in CANDIDATE.finditer(text):
-        value = m[0]
-        if model.score(value) >= MIN_RATIO and all(m.end() <= start or end <= m.start() for start, end, _ in known):
-            found.append((m.start(), m.end(), _resembles(value)))
+        while ahead and ahead[-1][0] < m.end():
+            reach = max(reach, ahead.pop()[1])
+        if reach <= m.start() and model.score(m[0]) >= MIN_RATIO:
+            found.append((m.start(), m.end(), _resembles(m[0])))
     return found
 
 
