@@ -1,7 +1,9 @@
-"""Helpers for the column names and texts of caller-supplied tables."""
+"""Helpers for column names, texts and arrays."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +18,22 @@ def free_name(df: DataFrame, name: str) -> str:
 
 def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, as in running sums.
+
+    Every pass combines over twice the distance, so n elements take about log2(n) passes.
+    ``combine`` must give the same result however its steps are grouped.
+    """
+    distances = F.array(*[F.lit(2**i) for i in range(31)])
+
+    def wider(done: Column, distance: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i >= distance, combine(F.get(done, i - distance), x)).otherwise(x))
+
+    return let(values, lambda v: F.aggregate(F.filter(distances, lambda d: d < F.size(v)), v, wider))

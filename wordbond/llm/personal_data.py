@@ -25,6 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordbond.llm.columns import let, running
+
 KINDS = ("email", "ip", "card", "phone")
 
 # A run of characters is entered only at its start or where the last match ended:
@@ -48,19 +50,31 @@ PRECISION = 0.98
 _SIGNS = rf"[0-9@]|{_AT}"
 
 
+def _places(value: Column, before: Column, after: Column, end: Column) -> Column:
+    start = (end - F.length(value)).cast("int")
+    return F.struct(start.alias("start"), end.cast("int").alias("end"), value.alias("value"), before.alias("before"), after.alias("after"))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """``start, end, value`` of each match of ``pattern``, from the lengths of the matches and of the text between them."""
-    between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
+    """``start, end, value, before, after`` of each match of ``pattern``.
+
+    Places come from the lengths of the matches and of the text between them, so that no
+    match looks for its place in the text. ``before`` holds up to 12 characters since the start
+    of the match before, ``after`` the next character.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
 
-    def place(done: Column, i_value: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + i_value["gap"]
-        span = F.struct(start.alias("start"), (start + F.length(i_value["value"])).alias("end"), i_value["value"].alias("value"))
-        return F.concat(done, F.array(span))
+    def placed(x: Column) -> Column:
+        values, gaps = x["values"], x["gaps"]
+        lengths = F.transform(values, lambda v, i: F.length(F.get(gaps, i)) + F.length(v))
+        earlier = lambda i: F.concat(F.when(i > 0, F.right(F.get(values, i - 1), F.lit(12))).otherwise(""), F.get(gaps, i))
+        later = lambda i: F.concat(F.left(F.get(gaps, i + 1), F.lit(1)), F.coalesce(F.left(F.get(values, i + 1), F.lit(1)), F.lit("")))
+        place = lambda v, i, ends: _places(v, F.right(earlier(i), F.lit(12)), F.left(later(i), F.lit(1)), F.get(ends, i))
+        return let(running(lengths, lambda a, b: a + b), lambda ends: F.transform(values, lambda v, i: place(v, i, ends)))
 
-    gaps = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(gaps, none, place)).otherwise(none)
+    both = F.struct(found.alias("values"), F.split(text, pattern, -1).alias("gaps"))
+    return F.when(text.rlike(pattern), let(both, placed)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -100,11 +114,10 @@ def _character_class(c: Column) -> Column:
     return F.when(c.rlike(r"^\s*$"), 0).when(c.rlike(r"^[.,;:!?'\"()]"), 1).when(c.rlike("^[0-9]"), 2).otherwise(3)
 
 
-def _features(text: Column, kind: int, span: Column) -> Column:
+def _features(kind: int, span: Column) -> Column:
     """Small whole numbers that describe a candidate and its surroundings."""
     value, limited = span["value"], lambda n, most: F.least(n, F.lit(most))
     group = lambda pattern: limited(F.length(F.regexp_extract(value, pattern, 1)), 9)
-    earlier = F.substring(text, F.greatest(span["start"] - 11, F.lit(1)), F.least(span["start"], F.lit(12)))
     valid = {"card": passes_luhn(_digits(value)), "ip": _is_ip(F.regexp_replace(value, r"[\[\]()]", ""))}.get(KINDS[kind], F.lit(False))
     values = {
         "kind": F.lit(kind),
@@ -112,21 +125,38 @@ def _features(text: Column, kind: int, span: Column) -> Column:
         "groups": limited(F.length(F.regexp_replace(value, r"[0-9]++|[^\x20./_-]", "")), 5),
         "separators": reduce(lambda a, b: a + b, (F.when(value.contains(c), 2**i).otherwise(0) for i, c in enumerate(" -./"))),
         "brackets": F.when(value.contains("("), 1).otherwise(0),
-        "before": _character_class(F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise("")),
-        "after": _character_class(F.substring(text, span["end"] + 1, F.lit(1))),
+        "before": _character_class(F.right(span["before"], F.lit(1))),
+        "after": _character_class(span["after"]),
         "letters": F.when(value.rlike(rf"{_DOT}\p{{L}}{{2,}}$"), 2).when(value.rlike(r"\p{L}"), 1).otherwise(0),
         "first": group("^[^0-9]*([0-9]+)"),
         "last": group("([0-9]+)$"),
         "lead": F.when(value.rlike("^[+(]"), 2).when(value.startswith("0"), 1).otherwise(0),
         "valid": F.when(valid, 1).otherwise(0),
         "date": F.when(value.rlike(_DATE), 1).otherwise(0),
-        "cue": F.when(earlier.rlike(_CUE), 1).otherwise(0),
+        "cue": F.when(span["before"].rlike(_CUE), 1).otherwise(0),
     }
     return F.struct(*[values[name].cast("int").alias(name) for name in FEATURES])
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that none of ``others`` overlaps. ``spans`` lie in order and apart from each other.
+
+    Both are sorted together, a span by its end and another by its start. A span is
+    overlapped if the furthest end among the others before it lies behind its start.
+    """
+
+    def free(x: Column) -> Column:
+        entry = lambda at, other, end: F.struct(at.alias("at"), F.lit(other).alias("other"), end.alias("end"))
+        own = F.transform(x["spans"], lambda s: entry(s["end"], False, F.lit(0)))
+        entries = F.array_sort(F.concat(own, F.transform(x["others"], lambda o: entry(o["start"], True, o["end"]))))
+        return let(entries, lambda e: let(reaches(e), lambda r: F.filter(x["spans"], lambda s, i: F.get(r, i) <= s["start"])))
+
+    def reaches(entries: Column) -> Column:
+        furthest = running(F.transform(entries, lambda e: e["end"]), F.greatest)
+        return F.filter(furthest, lambda _, i: ~F.get(entries, i)["other"])
+
+    both = F.struct(spans.alias("spans"), others.alias("others"))
+    return F.when(F.size(others) > 0, let(both, free)).otherwise(spans)
 
 
 @dataclass(frozen=True)
@@ -253,8 +283,8 @@ def fit_personal_data(docs: DataFrame, samples: list[tuple[str, str]] | None = N
     certain = certain_spans(text)
 
     def described(i: int, kind: str) -> Column:
-        free = F.filter(matches(text, CANDIDATES[kind]), lambda s: ~_overlaps(s, F.col(kind)))
-        return F.transform(free, lambda s: F.struct(_features(text, i, s).alias("x"), (F.col("label") == kind).alias("right")))
+        free = _apart(matches(text, CANDIDATES[kind]), F.col(kind))
+        return F.transform(free, lambda s: F.struct(_features(i, s).alias("x"), (F.col("label") == kind).alias("right")))
 
     examples = F.concat(*[described(i, kind) for i, kind in enumerate(KINDS)])
     found = rows.select("label", "text", *[certain[k].alias(k) for k in KINDS]).select(F.explode(examples).alias("c"))
@@ -288,9 +318,9 @@ def with_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     found = docs.withColumn("certain", F.when(text.rlike(_SIGNS), order).otherwise(none))
 
     def sure(i: int, kind: str) -> Column:
-        free = F.filter(matches(text, CANDIDATES[kind]), lambda s: ~_overlaps(s, F.col("certain")))
+        free = _apart(matches(text, CANDIDATES[kind]), F.col("certain"))
         # Features are computed once for a candidate, not once for each test of a tree.
-        described = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(text, i, s).alias("x")))
+        described = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(i, s).alias("x")))
         return _named(F.filter(described, lambda s: model.score(s["x"]) >= model.thresholds[i]), i)
 
     added = [sure(i, kind) for i, kind in enumerate(KINDS) if model.thresholds[i] < float("inf")]
@@ -298,16 +328,27 @@ def with_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     return found.withColumn("spans", F.when(text.rlike(_SIGNS), every).otherwise(none))
 
 
+_PART = 256  # characters
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; of overlapping spans the first names the place."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
-    def replace(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        opens = s["start"] >= done["at"]
-        parts = F.when(opens, F.concat(done["parts"], F.array(gap, names[s["kind"]]))).otherwise(done["parts"])
-        return F.struct(parts.alias("parts"), F.greatest(done["at"], s["end"]).alias("at"))
+    def replaced(x: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            """The text from ``start`` to ``end``, looked up in its parts."""
+            first = F.floor(start / _PART).cast("int")
+            parts = F.slice(x["parts"], first + 1, F.floor(end / _PART).cast("int") - first + 1)
+            return F.substring(F.array_join(parts, ""), (start % _PART) + 1, end - start)
+
+        def piece(s: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(x["ends"], i - 1)).otherwise(0)
+            return F.when(s["start"] >= done, F.concat(between(done, s["start"]), names[s["kind"]])).otherwise("")
+
+        rest = between(F.element_at(x["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    start = F.struct(F.expr("cast(array() as array<string>)").alias("parts"), F.lit(0).alias("at"))
-    whole = lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, replace, whole)).otherwise(text)
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PART}}}"), F.lit(0))
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, let(F.struct(parts.alias("parts"), ends.alias("ends")), replaced)).otherwise(text)
