@@ -151,6 +151,23 @@ def test_top_inner_products(spark, monkeypatch):
     assert maxscore.top_inner_products(columns.limit(0), F.lit(True)).count() == 0
 
 
+def test_pruned_search_multiplies_less():
+    rng = np.random.default_rng(9)
+    shard = np.floor(rng.normal(0, 8, (6000, 64)))
+    order, chunks = maxscore.chunks_of(shard)
+    for query in shard[:5]:
+        scores = shard @ query
+        floor = np.sort(scores)[-20]
+        products = 0
+        for chunk in chunks[1:]:
+            position, score, used = chunk.candidates(query, floor)
+            here = order[chunk.first : chunk.first + chunk.postings.shape[1]]
+            assert dict(zip(order[position], score, strict=True)) == {i: scores[i] for i in here if scores[i] >= floor}
+            assert used < chunk.postings.size  # in every chunk, the first vectors included
+            products += used
+        assert products < 0.8 * shard.size
+
+
 def test_search_with_dimensions_of_constant_sign(spark, monkeypatch):
     queries, shard = np.array([[1.0, -1.0]]), np.array([[10.0, 10], [9, 1], [8, 20]])
     _, position, score = maxscore.search_shard(queries, np.array([-1]), shard, np.arange(3), np.arange(3), 1)

@@ -1,12 +1,12 @@
 """Exact top-k search by inner product with MaxScore pruning.
 
-Vectors are documents and their dimensions terms. A term's bound for a query is
-the most it can add to a score inside a shard. Terms are taken from the largest
-bound down: once the bounds of the rest stay below the k-th best score so far,
-the rest is non-essential, because a vector that scores only there can't enter
-the result. The essential terms of many queries are added up for a whole chunk
-of vectors at once; a candidate's other terms are probed only if its partial
-score and the bounds of the rest still reach the k-th best score.
+Vectors are documents and their dimensions terms, each with a posting for every
+vector. A shard is taken in chunks, longest vectors first. A term's bound is the most it can
+add to a score inside a chunk; the lengths of query and vectors bound what several add
+together. Terms are taken from the largest bound down: once the rest can't reach the k-th
+best score so far, it is non-essential. Only the postings of essential terms are
+traversed for the whole chunk. The other terms are probed in small groups, and after each
+group only for vectors that can still reach the k-th best score.
 
 Queries and vectors meet in blocks of bounded size. Each pair of blocks yields
 at most k rows for a query, and the shards' results are merged by rank.
@@ -20,6 +20,9 @@ rounded beyond.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -29,12 +32,9 @@ from wordbond.session import materialize
 
 QUERIES_PER_BLOCK = 4096
 VECTORS_PER_BLOCK = 32_768
-_CHUNK = 8192  # vectors scored before the k-th best scores are looked at again
-_BATCH = 256  # queries scored together
-_PAIRS = 65_536  # candidates probed together
-# Dense vectors score on every term, so terms count as essential until the rest
-# can add only this share of the k-th best score: few candidates are then left to probe.
-_PROBED_SHARE = 0.25
+_MIN_BLOCK = 2048
+_FIRST_CHUNK, _CHUNK = 128, 8192  # chunks double in size; the first is scored on all terms
+_PROBED_TOGETHER = 8  # terms
 
 
 def scaled_components(vector: str, factor: int = 64) -> Column:
@@ -52,12 +52,52 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return table
 
 
-def _best(query: np.ndarray, position: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int):
-    """The ``k`` first rows of each query by falling score, then rising id."""
-    order = np.lexsort((ids[position], -score, query))
-    query, position, score = query[order], position[order], score[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    return query[rank < k], position[rank < k], score[rank < k]
+@dataclass(frozen=True)
+class Chunk:
+    """Postings of some vectors, a row for each term, with the bounds that they set."""
+
+    first: int
+    postings: np.ndarray
+    longest: float
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        return self.postings.max(axis=1)
+
+    @cached_property
+    def least(self) -> np.ndarray:
+        return self.postings.min(axis=1)
+
+    def candidates(self, query: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """``position, score`` of all vectors that score at least ``floor``, and how many products that took."""
+        bounds = np.maximum(query * self.most, query * self.least).astype(float)
+        falling = np.argsort(-bounds, kind="stable")
+        from_here = lambda x: np.append(np.cumsum(x[falling][::-1])[::-1], 0)
+        together = np.sqrt(from_here(query.astype(float) ** 2)) * self.longest * (1 + 1e-9)
+        rest = np.minimum(from_here(bounds), together)  # what the terms from each place on can add
+        low = np.flatnonzero(rest[:-1] < floor)
+        done = int(low[0]) if len(low) else len(query)
+        score = query[falling[:done]] @ self.postings[falling[:done]]
+        products, position = done * len(score), np.arange(len(score))
+        while True:
+            competitive = score + rest[done] >= floor
+            position, score = position[competitive], score[competitive]
+            terms = falling[done : done + _PROBED_TOGETHER]
+            if not len(terms) or not len(position):
+                return position + self.first, score, products
+            score = score + query[terms] @ self.postings[np.ix_(terms, position)]
+            products, done = products + len(terms) * len(position), done + len(terms)
+
+
+def chunks_of(shard: np.ndarray) -> tuple[np.ndarray, list[Chunk]]:
+    """The order of the vectors of ``shard`` by falling length, and their chunks in that order."""
+    lengths = np.sqrt((shard.astype(float) ** 2).sum(axis=1))
+    order, chunks, start, size = np.argsort(-lengths, kind="stable"), [], 0, min(_FIRST_CHUNK, _CHUNK)
+    while start < len(order):
+        part = order[start : start + size]
+        chunks.append(Chunk(start, np.ascontiguousarray(shard[part].T), float(lengths[part[0]])))
+        start, size = start + size, min(2 * size, _CHUNK)
+    return order, chunks
 
 
 def search_shard(queries: np.ndarray, own: np.ndarray, shard: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
@@ -65,34 +105,20 @@ def search_shard(queries: np.ndarray, own: np.ndarray, shard: np.ndarray, rows:
 
     ``own`` holds the row numbers of the queries, ``rows`` those of the vectors.
     """
-    bounds = np.maximum(queries * shard.max(axis=0), queries * shard.min(axis=0))
-    falling = np.argsort(-bounds, axis=1)
-    rest = np.cumsum(np.take_along_axis(bounds, falling, 1)[:, ::-1], axis=1)[:, ::-1]  # from each place on
-    floor = np.full(len(queries), -np.inf)
-    found = (np.array([], np.int64), np.array([], np.int64), np.array([], shard.dtype))
-    for start in range(0, len(shard), _CHUNK):
-        part = shard[start : start + _CHUNK]
-        probed = np.zeros(queries.shape, bool)
-        if start:  # the first floor is taken from whole scores: a partial one can lie above them
-            np.put_along_axis(probed, falling, rest < _PROBED_SHARE * np.maximum(floor, 0)[:, None], 1)
-        partial = np.where(probed, 0, queries) @ part.T
-        if start == 0 and len(part) > k + 1:  # a query's own row may be one of the k + 1
-            floor = np.partition(partial, -k - 1, axis=1)[:, -k - 1].astype(float)
-        open_ = partial + np.where(probed, bounds, 0).sum(axis=1)[:, None] >= floor[:, None]
-        query, position = np.nonzero(open_)
-        score = partial[query, position]
-        weights = np.where(probed, queries, 0)
-        for i in range(0, len(query) if probed.any() else 0, _PAIRS):
-            some = slice(i, i + _PAIRS)
-            score[some] += np.einsum("ij,ij->i", weights[query[some]], part[position[some]])
-        position = position + start
-        other = rows[position] != own[query]
-        pool = [np.concatenate(x) for x in zip(found, (query[other], position[other], score[other]), strict=True)]
-        found = _best(*pool, ids, k)
-        full = np.bincount(found[0], minlength=len(queries)) == k
-        last = np.searchsorted(found[0], np.arange(len(queries)), side="right") - 1
-        floor[full] = found[2][last[full]]
-    return found
+    order, chunks = chunks_of(shard)
+    found = [(np.array([], np.int64), np.array([], np.int64), np.array([], shard.dtype))]
+    for number, query in enumerate(queries):
+        best, scores, floor = np.array([], np.int64), np.array([], shard.dtype), -np.inf
+        for chunk in chunks:
+            position, score, _ = chunk.candidates(query, floor)
+            position = order[position]
+            other = rows[position] != own[number]
+            best, scores = np.append(best, position[other]), np.append(scores, score[other])
+            first = np.lexsort((ids[best], -scores))[:k]
+            best, scores = best[first], scores[first]
+            floor = float(scores[-1]) if len(scores) == k else -np.inf
+        found.append((np.full(len(best), number), best, scores))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -105,9 +131,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     rows = materialize(usable.select(*columns, is_query.alias("asks")), "vectors")
     asking = rows.where("asks")
     query_blocks = -(-asking.count() // QUERIES_PER_BLOCK)
-    vector_blocks = -(-rows.count() // VECTORS_PER_BLOCK)
     if not query_blocks:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    total = rows.count()
+    # Enough pairs of blocks for every core, unless blocks would become tiny.
+    wanted = min(-(-2 * rows.sparkSession.sparkContext.defaultParallelism // query_blocks), total // _MIN_BLOCK)
+    vector_blocks = max(-(-total // VECTORS_PER_BLOCK), wanted)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """Rows dealt evenly to their blocks, and a copy of each for every block of the other side."""
@@ -120,14 +149,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         if width * np.abs(queries).max(initial=0) * np.abs(table).max(initial=0) < 2**24:  # exact in half the space
             queries, table = queries.astype(np.float32), table.astype(np.float32)
         ids, rows, own = (x.to_numpy() for x in (shard["vec_id"], shard["row"], asked["row"]))
-        found = [pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")]
-        for start in range(0, len(queries) if len(table) else 0, _BATCH):
-            some = slice(start, start + _BATCH)
-            query, position, score = search_shard(queries[some], own[some], table, rows, ids, k)
-            query_ids = asked["vec_id"].to_numpy()[some][query]
-            score = np.clip(score, -(2.0**63), 2.0**63 - 1024).astype("int64")
-            found.append(pd.DataFrame({"row": own[some][query], "query_id": query_ids, "vec_id": ids[position], "score": score}))
-        return pd.concat(found)
+        if not len(queries) or not len(table):
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        query, position, score = search_shard(queries, own, table, rows, ids, k)
+        score = np.clip(score.astype(float), -(2.0**63), 2.0**63 - 1024).astype("int64")
+        return pd.DataFrame({"row": own[query], "query_id": asked["vec_id"].to_numpy()[query], "vec_id": ids[position], "score": score})
 
     by_block = ["query_block", "vector_block"]
     asked = dealt(asking, "query_block", query_blocks, "vector_block", vector_blocks).groupBy(*by_block)
