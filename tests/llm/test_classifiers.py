@@ -78,6 +78,25 @@ def test_toxicity(spark, labelled):
     assert len(scores) == 7 and all(0 <= s <= 1 for s in scores)
 
 
+def test_toxicity_learned_from_long_documents(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(120):  # invented texts; "grobble" stands for an insult
+        words = rng.choice(WORDS, 7000).tolist()
+        words[int(rng.integers(7000))] = "grobble" if i % 2 else "river"
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert min(len(r[1]) for r in rows) > 30_000
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 100").select("doc_id", "toxic"))
+    scores = model.score([r[1] for r in rows[100:]])
+    assert scores[1::2].min() > 0.5 > scores[::2].max()
+
+
+def test_examples_within_a_budget():
+    examples = [(0, 50, "a"), (0, 10, "b"), (0, 20, "c"), (1, 500, "d"), (1, 600, "e")]
+    assert sorted(toxicity._within_budget(examples, 30)) == [("b", 0), ("c", 0), ("d", 1)]
+
+
 def test_long_words_are_read_whole():
     for length in (1, 39, 40, 41, 45, 46, 75, 76, 500):
         word = "".join(chr(0x4E00 + i) for i in range(length))

@@ -29,11 +29,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordbond.llm import gru
 
 MAX_EXAMPLES = 2500  # labelled documents of each class that the network is trained on
-MAX_EXAMPLE_CHARS = 30_000  # longer documents are not among them
+MAX_EXAMPLE_CHARS = 16_000_000  # characters of these documents in each class
 WINDOW = 32
 STEP = WINDOW // 2
 HIDDEN = 8
@@ -219,19 +220,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
     """Train on documents that ``labels`` (``doc_id`` and a 0/1 column) marks.
 
     At most ``max_examples`` of each class, chosen by a hash of their id, reach
-    the driver. A document labelled more than once takes its highest label.
+    the driver, each with its whole text. If these are too long for ``MAX_EXAMPLE_CHARS``,
+    the longest stay away, but never all. A document labelled more than once takes its highest label.
     """
     marks = labels.where(F.col(label_col).isin(0, 1)).groupBy("doc_id").agg(F.max(label_col).cast("int").alias("label"))
     sizes = dict(marks.groupBy("label").count().collect())
     toxic_share = min(max(sizes.get(1, 0) / max(1, sum(sizes.values())), 0.01), 0.99)
     picked = [marks.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for c in (0, 1)]
-    short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= MAX_EXAMPLE_CHARS)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # The picked ids are few by the limit above, so they go to the documents.
-    examples = short.join(F.broadcast(picked[0].union(picked[1])), "doc_id").dropDuplicates(["doc_id"])
-    rows = sorted(examples.select("doc_id", "text", "label").collect())
+    found = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").groupBy("doc_id", "label").agg(F.max(F.length("text")).alias("size"))
+    ids = _within_budget(found.select("label", "size", "doc_id").collect(), MAX_EXAMPLE_CHARS)
+    chosen = docs.sparkSession.createDataFrame(ids, T.StructType([marks.schema["doc_id"], marks.schema["label"]]))
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label").collect())
     return train_toxicity([r["text"] for r in rows], np.array([r["label"] for r in rows], np.int64), toxic_share)
 
 
+def _within_budget(examples: list[tuple[int, int, object]], most: int) -> list[tuple[object, int]]:
+    """``id, label`` of the shortest of the ``label, size, id`` in each class until they reach ``most`` characters."""
+    used, chosen = Counter(), []
+    for label, size, doc_id in sorted(examples):
+        if used[label] < most:
+            chosen.append((doc_id, label))
+        used[label] += size
+    return chosen
+
+
 _inputs: dict[str, _Inputs] = {}
 
 
