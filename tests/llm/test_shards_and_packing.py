@@ -173,6 +173,7 @@ def test_search_with_dimensions_of_constant_sign(spark, monkeypatch):
     _, position, score = maxscore.search_shard(queries, np.array([-1]), shard, np.arange(3), np.arange(3), 1)
     assert (position.tolist(), score.tolist()) == ([1], [8.0])
     monkeypatch.setattr(maxscore, "VECTORS_PER_BLOCK", 100)
+    monkeypatch.setattr(maxscore, "_MIN_BLOCK", 50)
     monkeypatch.setattr(maxscore, "_CHUNK", 40)
     rng = np.random.default_rng(3)
     vectors = rng.integers(1, 50, (400, 6)) * np.array([1, 1, -1, 1, -1, 1])

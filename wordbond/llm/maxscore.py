@@ -140,7 +140,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         """Rows dealt evenly to their blocks, and a copy of each for every block of the other side."""
-        block = F.pmod(F.xxhash64("row"), F.lit(blocks)).alias(own)
+        # Both sides need block numbers of one type: equal numbers of other types go to other tasks.
+        block = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias(own)
         return df.select("row", "vec_id", "components", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
