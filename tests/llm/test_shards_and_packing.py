@@ -180,7 +180,12 @@ def test_search_with_dimensions_of_constant_sign(spark, monkeypatch):
     vectors[::20] *= rng.choice([-1, 1], (20, 6))  # only the queries have other signs
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, components array<long>")
     results = defaultdict(list)
-    for r in sorted(maxscore.top_inner_products(df, F.col("vec_id") % 20 == 0, k=5).collect()):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # blocks must meet across many tasks
+    try:
+        found = maxscore.top_inner_products(df, F.col("vec_id") % 20 == 0, k=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for r in sorted(found):
         results[r["query_id"]].append((-r["score"], r["vec_id"]))
     for q in range(0, 400, 20):
         assert results[q] == sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
