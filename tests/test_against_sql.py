@@ -70,6 +70,9 @@ CASES = [
     (jobs.english_spelling_takeovers, WQ.SPELLING_TAKEOVERS_EN_SQL),
     (jobs.book_separated_pairs, WQ.SEPARATED_PAIRS_BOOKS_SQL),
     (jobs.book_line_surprise, WQ.BOOK_LINE_SURPRISE_SQL),
+    (jobs.english_similar_words, WQ.SIMILAR_WORDS_EN_SQL),
+    (jobs.book_keywords, WQ.BOOK_KEYWORDS_SQL),
+    (jobs.english_collocation_dictionary, WQ.COLLOCATION_DICTIONARY_EN_SQL),
 ]
 
 

@@ -202,3 +202,17 @@ def test_saved_stages_keep_carriage_returns(spark, tmp_out):
     assert "a\rb cd" in direct
     for step in ("counts", "enriched", "scores"):
         assert sorted(r.ngram for r in run_stages(spark, out, lang="en", start=step).collect()) == direct
+
+
+def test_streaming_outages(spark, tmp_out):
+    start = dt.datetime(2024, 5, 1, 11, 58)
+    event = lambda i, minutes: (i, start + dt.timedelta(minutes=minutes), start + dt.timedelta(days=1, minutes=i), "x")
+    # Made-up feed rows. Ten minutes between events 1 and 2 are no outage; the last batch brings a late event and a redelivery.
+    batches = [[event(1, 0), event(2, 10), event(3, 50)], [event(4, 50), event(5, 90.5)], [event(6, 25), event(3, 50)]]
+    for i, expected in ((2, [(10, 50, 2), (50, 90.5, 2)]), (3, [(10, 25, 2), (25, 50, 1), (50, 90.5, 2)])):
+        folder = f"{tmp_out}/landing{i}"
+        _land_feed(spark, folder, batches[:i])
+        found = S.run_outages(spark, f"{folder}/*", f"{tmp_out}/outages{i}").orderBy("outage_start").collect()
+        minutes = lambda t: (t - start).total_seconds() / 60
+        assert [(minutes(r.outage_start), minutes(r.outage_end), r.events_before) for r in found] == expected
+        assert all(r.seconds == (r.outage_end - r.outage_start).total_seconds() for r in found)

@@ -1,12 +1,15 @@
 """Bursts, spelling takeovers and separated pairs against exhaustive or hand-worked results."""
 
 import math
+import random
 from itertools import groupby, product
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from wordbond.operators import bursts, judgments, variants, wording
+from wordbond.operators.keywords import book_keywords
+from wordbond.operators.similarity import similar_words
 
 
 def cheapest_course(counts, totals):
@@ -92,3 +95,35 @@ def test_small_measures_are_told_apart(spark):
     labeled = spark.createDataFrame([("rare fox", True), ("dull ox", False)], "ngram string, label boolean")
     quality = {r.measure: r.auc for r in judgments.measure_quality(pairs, labeled).collect()}
     assert quality["dice"] == 1.0 and quality["frequency"] == 0.5
+
+
+def test_similar_words_against_all_couples(spark):
+    rng = random.Random(4)
+    strengths = {(f"w{i}", p): rng.choice([0.5, 1.0, 4.0]) for i in range(60) for p in {"hub", *rng.choices("abcdefghijklmnopqrst", k=i % 9)}}
+    profiles = {}
+    for (word, partner), s in strengths.items():
+        profiles.setdefault(word, {})[partner] = s
+    length = {w: math.sqrt(sum(s * s for s in p.values())) for w, p in profiles.items()}
+    rows = spark.createDataFrame([(*k, s) for k, s in strengths.items()], "word string, partner string, strength double")
+    for least, shared in ((0.2, 3), (0.8, 1), (0.5, 5)):
+        expected = {}
+        for a in profiles:
+            for b in profiles:
+                both = profiles[a].keys() & profiles[b].keys()
+                cosine = sum(profiles[a][p] * profiles[b][p] for p in both) / length[a] / length[b]
+                if a < b and len(both) >= shared and round(cosine, 6) >= least:
+                    expected[a, b] = (len(both), round(cosine, 9))
+        found = similar_words(rows, least, shared).collect()
+        assert expected and {(r[0], r[1]): (r[2], round(r[3], 9)) for r in found} == expected
+        assert len(found) == len(expected)
+    assert similar_words(rows.limit(0)).count() == 0
+
+
+def test_keywords_do_not_depend_on_task_limits(spark):
+    texts = [(1, "whale sea whale ship the"), (1, "sea whale"), (2, "ship sea sea the field"), (3, "field plough field")]
+    lines = spark.createDataFrame(texts, "book_id long, value string")
+    rows = lambda **k: sorted(map(tuple, book_keywords(lines, "en", **k).drop("keyness").collect()))
+    assert (1, "whale", 3, 0, 1) in rows() and not [r for r in rows() if r[1] == "the"]
+    assert rows(rows_per_task=1) == rows()
+    assert {r[-1] for r in rows(k=1)} == {1}
+    assert book_keywords(lines.where("book_id = 1"), "en").count() == 0

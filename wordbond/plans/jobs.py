@@ -15,11 +15,14 @@ from wordbond.operators import approx as A
 from wordbond.operators import bursts as B
 from wordbond.operators import counts as C
 from wordbond.operators import dating as D
+from wordbond.operators import dictionary
 from wordbond.operators import graph as G
 from wordbond.operators import judgments as J
+from wordbond.operators import keywords
 from wordbond.operators import ranking as R
 from wordbond.operators import records as P
 from wordbond.operators import scoring as M
+from wordbond.operators import similarity
 from wordbond.operators import text as T
 from wordbond.operators import trends as W
 from wordbond.operators import turning as TP
@@ -258,6 +261,12 @@ def english_turning_points(spark, tables_dir):
     return TP.turning_points(run.word_totals, run.decade_totals)
 
 
+def english_similar_words(spark, tables_dir):
+    """English words that keep similar company, whether or not they ever occur together."""
+    run = corpus_run(spark, tables_dir, "en")
+    return similarity.similar_words(similarity.partner_profiles(C.scorable_bigrams(run.bigrams, "en"), run.word_totals, run.decade_totals))
+
+
 def english_approx_distinct_bigrams(spark, tables_dir):
     records = english_records(spark, tables_dir)
     return A.approx_distinct_per_group(records, "decade", "ngram", name="approx_bigrams")
@@ -318,6 +327,11 @@ def book_separated_pairs(spark, tables_dir):
     return L.separated_pairs(book_lines(spark, tables_dir), "en")
 
 
+def book_keywords(spark, tables_dir):
+    """The 20 words that set each book apart from all others."""
+    return keywords.book_keywords(book_lines(spark, tables_dir), "en")
+
+
 def book_line_surprise(spark, tables_dir):
     """How unexpected the wording of each book line is to the English corpus."""
     return L.line_surprise(book_lines(spark, tables_dir), corpus_run(spark, tables_dir, "en").bigrams)
@@ -342,6 +356,14 @@ def english_top_precision(spark, tables_dir):
     return J.top_precision(english_top_pairs(spark, tables_dir), labeled)
 
 
+def english_collocation_dictionary(spark, tables_dir):
+    """Every English pair that reached a top list, with the judges' verdict and its earliest quotation."""
+    run = corpus_run(spark, tables_dir, "en")
+    top = materialize(R.top_per_decade(top_store.defined_scores(run), run.k), "top-pairs")
+    consensus = judgment_consensus(spark, tables_dir)
+    return dictionary.collocation_dictionary(top, consensus, book_lines(spark, tables_dir), "en")
+
+
 def english_threshold_fit(spark, tables_dir):
     labeled = J.labels(judgment_consensus(spark, tables_dir), "en")
     return J.threshold_fit(english_dunning_scores(spark, tables_dir), labeled)

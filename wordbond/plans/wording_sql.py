@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from wordbond.plans.collocation_sql import corpus_ctes
-from wordbond.plans.text_sql import TOKENS
+from wordbond.plans.text_sql import FEED_EVENTS_SQL, JUDGMENT_CONSENSUS_SQL, TOKENS
 
 SPELLING_TAKEOVERS_EN_SQL = corpus_ctes("en") + """,
 spelled AS (SELECT * FROM word_totals WHERE regexp_full_match(word, '\\p{Ll}{4,}')),
@@ -70,3 +70,67 @@ rated AS (
   FROM based GROUP BY line_id
 )
 SELECT line_id, CAST(greatest(len({TOKENS}) - 1, 0) AS INTEGER) AS pairs, surprise FROM book_lines LEFT JOIN rated USING (line_id)"""
+
+SIMILAR_WORDS_EN_SQL = corpus_ctes("en") + """,
+words AS (SELECT word, CAST(sum(c) AS DOUBLE) AS c FROM word_totals GROUP BY word HAVING sum(c) > 0),
+bound AS (
+  SELECT w1, w2, round(log2(k * (SELECT CAST(sum(n) AS DOUBLE) FROM decade_totals) / (a.c * b.c)), 6) AS s
+  FROM (SELECT w1, w2, CAST(sum(c12) AS DOUBLE) AS k FROM pairs GROUP BY w1, w2 HAVING sum(c12) > 0) p
+  JOIN words a ON a.word = w1 JOIN words b ON b.word = w2
+),
+profiles AS MATERIALIZED (
+  SELECT word, partner, sum(s) AS s
+  FROM (SELECT w1 AS word, w2 AS partner, s FROM bound UNION ALL SELECT w2, w1, s FROM bound) WHERE s > 0 GROUP BY ALL
+),
+lengths AS (SELECT word, sqrt(sum(s * s)) AS l FROM profiles GROUP BY word),
+shared AS (
+  SELECT a.word AS word1, b.word AS word2, count(*) AS shared_partners, sum(a.s * b.s) AS s
+  FROM profiles a JOIN profiles b ON a.partner = b.partner AND a.word < b.word GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT word1, word2, shared_partners, s / (a.l * b.l) AS similarity
+FROM shared JOIN lengths a ON a.word = word1 JOIN lengths b ON b.word = word2 WHERE round(s / (a.l * b.l), 6) >= 0.2"""
+
+BOOK_KEYWORDS_SQL = corpus_ctes("en").split(",\n", 1)[0] + f""",
+counts AS (
+  SELECT book_id, word, count(*) AS occurrences FROM (SELECT book_id, unnest({TOKENS}) AS word FROM book_lines)
+  WHERE word NOT IN (SELECT word FROM stop) GROUP BY ALL
+),
+rows AS (
+  SELECT book_id, word, occurrences, CAST(sum(occurrences) OVER (PARTITION BY word) AS BIGINT) - occurrences AS elsewhere,
+         sum(occurrences) OVER (PARTITION BY book_id) AS m, sum(occurrences) OVER () AS s
+  FROM counts
+),
+rated AS (
+  SELECT book_id, word, occurrences, elsewhere,
+         2 * (occurrences * ln(occurrences / (CAST(m AS DOUBLE) * (occurrences + elsewhere) / s)) + CASE WHEN elsewhere > 0
+           THEN elsewhere * ln(elsewhere / (CAST(s - m AS DOUBLE) * (occurrences + elsewhere) / s)) ELSE 0 END) AS keyness
+  FROM rows WHERE occurrences * (s - m) > elsewhere * m
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY book_id ORDER BY round(keyness, 6) DESC, word) AS INTEGER) AS rank
+FROM rated QUALIFY rank <= 20"""
+
+COLLOCATION_DICTIONARY_EN_SQL = corpus_ctes("en") + f""",
+consensus AS MATERIALIZED ({JUDGMENT_CONSENSUS_SQL}),
+entries AS (
+  SELECT ngram, count(*) AS top_decades, min(decade) AS first_decade, max(decade) AS last_decade,
+         min(rank) AS best_rank, arg_min(decade, rank * 10000 + decade) AS best_decade
+  FROM top GROUP BY ngram
+),
+places AS (
+  SELECT line_id, pub_year, value, t[i] || ' ' || t[i + 1] AS ngram
+  FROM (SELECT *, unnest(range(1, len(t))) AS i FROM (SELECT *, {TOKENS} AS t FROM book_lines))
+),
+quoted AS (
+  SELECT *, count(*) OVER (PARTITION BY ngram) AS quotations FROM places
+  QUALIFY row_number() OVER (PARTITION BY ngram ORDER BY pub_year NULLS LAST, line_id) = 1
+)
+SELECT e.*, majority, coalesce(quotations, 0) AS quotations, line_id AS quote_line_id, pub_year AS quote_year, value AS quote
+FROM entries e LEFT JOIN (SELECT * FROM consensus WHERE lang = 'en') c USING (ngram) LEFT JOIN quoted USING (ngram)"""
+
+FEED_OUTAGES_SQL = f"""WITH silences AS (
+  SELECT sent_at, lag(sent_at) OVER (ORDER BY sent_at) AS before, row_number() OVER (ORDER BY sent_at) - 1 AS events
+  FROM ({FEED_EVENTS_SQL}) WHERE sent_at IS NOT NULL
+)
+SELECT before AS outage_start, sent_at AS outage_end, (epoch_us(sent_at) - epoch_us(before)) / 1000000 AS seconds,
+       events - coalesce(lag(events) OVER (ORDER BY sent_at), 0) AS events_before
+FROM silences WHERE epoch_us(sent_at) - epoch_us(before) > 600000000"""

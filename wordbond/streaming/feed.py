@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -36,6 +36,7 @@ EVENT_SCHEMA = (
     "event_id bigint, sent_at timestamp, line string, first_arrived_at timestamp, deliveries bigint, batch bigint, day date"
 )
 COUNT_SCHEMA = "decade int, w1 string, w2 string, ngram string, c12 bigint, batch bigint"
+ACTIVITY_SCHEMA = "slot bigint, first timestamp, last timestamp, events bigint, batch bigint"
 REJECTED_SCHEMA = "event_id bigint, line string, reason string, batch bigint"
 
 
@@ -120,7 +121,7 @@ def start_events(
     """Start adding the feed to the event table ``out_dir/events``.
 
     ``on_new`` gets the events of each batch that no earlier batch held, as
-    ``line_id`` (the event's id) and ``line``, and the batch's number. With
+    ``line_id`` (the event's id), ``line`` and ``sent_at``, and the batch's number. With
     ``available_now`` the query ends when all that has landed is processed.
     """
     path = f"{out_dir.rstrip('/')}/events"
@@ -137,7 +138,7 @@ def start_events(
         days = [r["day"] for r in events.select("day").distinct().collect()]
         earlier = saved.where((F.col("batch") < number) & F.col("day").isin(days)).select("event_id")
         new = events.join(earlier, "event_id", "left_anti")
-        on_new(new.select(F.col("event_id").alias("line_id"), "line"), number)
+        on_new(new.select(F.col("event_id").alias("line_id"), "line", "sent_at"), number)
 
     writer = (
         read_stream(spark, landing_dir, FEED_SCHEMA)
@@ -197,6 +198,51 @@ def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str) -> DataF
     return _read_batches(spark, path, REJECTED_SCHEMA).drop("batch")
 
 
+def activity(events: DataFrame, silence_seconds: int) -> DataFrame:
+    """``slot, first, last, events``: the first and last event sent in each slot of ``silence_seconds``, and their number.
+
+    Between two events of one slot there is never a longer silence, so these rows are
+    all that a search for silences needs. Events without ``sent_at`` are left out.
+    """
+    slot = F.floor(F.unix_micros("sent_at") / F.lit(silence_seconds * 1_000_000)).cast("long").alias("slot")
+    return events.where(F.col("sent_at").isNotNull()).groupBy(slot).agg(
+        F.min("sent_at").alias("first"), F.max("sent_at").alias("last"), F.count(F.lit(1)).alias("events")
+    )
+
+
+def outages(slots: DataFrame, silence_seconds: int) -> DataFrame:
+    """``outage_start, outage_end, seconds, events_before``: the silences of more than ``silence_seconds``.
+
+    ``slots`` may hold several rows of :func:`activity` for one slot, from different
+    batches. They are put in order in one task: a year has 53 thousand slots of ten
+    minutes, however many events it has.
+    """
+    merged = slots.groupBy("slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
+    in_order = Window.orderBy("slot")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    after = merged.withColumn("silence", silence).withColumn("long", F.coalesce(F.col("silence") > silence_seconds * 1_000_000, F.lit(False)))
+    periods = after.withColumn("period", F.count(F.when(F.col("long"), 1)).over(in_order))
+    active = periods.groupBy("period").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events_before"))
+    ended = active.withColumn("outage_end", F.lead("first").over(Window.orderBy("period"))).where(F.col("outage_end").isNotNull())
+    seconds = (F.unix_micros("outage_end") - F.unix_micros("last")) / F.lit(1_000_000.0)
+    return ended.select(F.col("last").alias("outage_start"), "outage_end", seconds.alias("seconds"), "events_before")
+
+
+def run_outages(spark: SparkSession, landing_dir: str, out_dir: str, silence_seconds: int = 600) -> DataFrame:
+    """Stream what has landed and return the outages of the feed's source.
+
+    Each batch saves the activity that its new events add, so a late event counts
+    at the time it was sent and shortens, splits or removes a silence found before.
+    """
+    path = f"{out_dir.rstrip('/')}/activity"
+
+    def note(new: DataFrame, number: int) -> None:
+        activity(new, silence_seconds).write.mode("overwrite").parquet(f"{path}/batch={number}")
+
+    start_events(spark, landing_dir, out_dir, note).awaitTermination()
+    return outages(_read_batches(spark, path, ACTIVITY_SCHEMA), silence_seconds)
+
+
 def word_count_stream(lines: DataFrame) -> DataFrame:
     """Running ``word, total`` over arriving text lines."""
     return T.word_count(lines)
