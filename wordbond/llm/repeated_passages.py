@@ -14,7 +14,8 @@ passages, which are compared by 96-bit hashes.
 
 A task puts the hashes of many documents together, up to a million rows. Of equal
 ones only the first goes into the shuffle by its hash, so a passage that a third of
-all documents hold has hardly more rows there than there are tasks.
+all documents hold has hardly more rows there than there are tasks. Texts are
+shuffled once, each compressed by itself.
 
 Null texts have no words. Words are runs of anything but ASCII white space, and
 kept words are joined by one blank. Rows that repeat a whole text lose all its
@@ -30,6 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from wordbond.llm.columns import free_name
 
@@ -53,10 +55,25 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Compressed texts; nulls stay null."""
+    from zstandard import ZstdCompressor
+
+    compress = ZstdCompressor().compress
+    return pd.Series([None if t is None else compress(t.encode("utf-8")) for t in texts], dtype=object)
+
+
+def unpacked(text: bytes | None) -> bytes:
+    from zstandard import decompress
+
+    return decompress(text) if text else b""
+
+
+def word_hashes(text: bytes) -> np.ndarray:
     from xxhash import xxh64_intdigest
 
-    words = (text or "").encode("utf-8").split()
+    words = text.split()
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
@@ -143,7 +160,7 @@ def shared_anchors(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``key, check, hits``: for each ``key, check, text`` the positions of the anchors that occur elsewhere as well."""
 
     def rows_of(key, check, text):
-        at, found = anchors(word_hashes(text.as_py()), window)
+        at, found = anchors(word_hashes((text.as_py() or "").encode("utf-8")), window)
         if len(at):
             return {"hash": found.view(np.int64), "at": at} | _owner(key, check, len(at))
 
@@ -153,10 +170,10 @@ def shared_anchors(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``key, check, starts``: the repeated windows of each ``key, check, text, hits`` (further columns are ignored)."""
+    """``key, check, starts``: the repeated windows of each ``key, check, text, hits``, its text packed (further columns are ignored)."""
 
     def rows_of(key, check, text, hits, *_):
-        hashes = word_hashes(text.as_py())
+        hashes = word_hashes(unpacked(text.as_py()))
         starts = windows_near(hits.values.to_numpy(zero_copy_only=False), len(hashes), window)
         if len(starts):
             one = run_hashes(hashes, window)[starts]
@@ -174,12 +191,12 @@ def _owner(key: pa.Scalar, check: pa.Scalar, rows: int) -> dict[str, np.ndarray]
 
 
 def _without(window: int):
-    @F.pandas_udf("n_words long, n_removed long, kept_text string")
+    @F.pandas_udf("text string, n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, starts, strict=True):
-            words = (text or "").encode("utf-8").split()
-            removed = 0
+            whole = unpacked(text)
+            words, removed = whole.split(), 0
             if found is not None and len(found):
                 steps = np.zeros(len(words) + 1, np.int64)
                 steps[found] += 1  # a window starts once
@@ -187,8 +204,9 @@ def _without(window: int):
                 kept = np.cumsum(steps[:-1]) == 0
                 removed = len(words) - int(kept.sum())
                 words = [words[i] for i in np.flatnonzero(kept)]
-            rows.append((len(words) + removed, removed, b" ".join(words).decode("utf-8")))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
+            own = None if text is None else whole.decode("utf-8")
+            rows.append((own, len(words) + removed, removed, b" ".join(words).decode("utf-8")))
+        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed", "kept_text"])
 
     return cut
 
@@ -205,8 +223,11 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_
     digest = F.xxhash64(text)
     keyed = docs.withColumns({key: F.coalesce(F.col("doc_id").cast("long"), digest), check: F.hash(text, digest)})
     found = shared_anchors(keyed.select(key, check, text).toDF("key", "check", "text"), window).toDF(key, check, hits)
+    keyed = keyed.withColumn(text_col, packed(text))
     # All columns go along, so that both joins read the same shuffled copy of the texts.
-    near = keyed.join(found, [key, check]).select(key, check, text, hits, *docs.columns)
+    others = [c for c in docs.columns if c != text_col]
+    near = keyed.join(found, [key, check]).select(key, check, text_col, hits, *others)
     starts = repeated_windows(near.toDF(*[f"c{i}" for i in range(len(near.columns))]), window).toDF(key, check, hits)
-    joined = keyed.join(starts, [key, check], "left").withColumn(hits, _without(window)(text, F.col(hits)))
-    return joined.select(*docs.columns, f"{hits}.*")
+    joined = keyed.join(starts, [key, check], "left").withColumn(hits, _without(window)(F.col(text_col), F.col(hits)))
+    added = [F.col(hits)[c].alias(c) for c in ("n_words", "n_removed", "kept_text")]
+    return joined.select(*[F.col(hits)["text"].alias(c) if c == text_col else c for c in docs.columns], *added)
