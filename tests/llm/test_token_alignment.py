@@ -10,7 +10,7 @@ from wordbond.llm import token_alignment as T
 
 TEXTS = [
     None, "", " ", "a", "Hello world, it's 1,234 tests.", "a  b   c ", "\n\n x\t y\r\n", "naïve café 日本語 x 𓀀𓀁 ﬁ ½ é", "▁", "a ▁b c",
-    "<s> </s><unk><|endoftext|> <0x41>", "x\x00y z  w　 q", "can't won't  'll ' s", "tail \n", "🙂🙂 ok 🙂", "שלום עולם", "x " * 500, "abc" * 400,
+    "<s> </s><unk><|endoftext|> <0x41>", "x\x00y z  w　 q", "can't won't  'll ' s", "tail \n", "🙂🙂 ok 🙂", "Well, well. Été, fin. x², b.. c., d.\nE, ª. 1, A.", "a▁b. c,", "שלום עולם", "x " * 500, "abc" * 400,
 ]
 
 

@@ -12,6 +12,8 @@ the mark U+2581 that sentencepiece writes for a blank, the document has no token
 
 Neither tokenizer joins a visible character to a blank after it. So a text is cut
 there, and the alignment of a word is worked out once and remembered for a while.
+Nor does either join a letter to a comma or full stop after it, so a word that ends
+with one of these is the word without it and one more group.
 
 Null and empty texts have no tokens. Special tokens written in a text are text.
 """
@@ -37,6 +39,8 @@ REMEMBERED_WORDS = 1_000_000
 # A blank after a visible character, for scripts in which blanks are common. The last blank of a text stays with its word.
 _WORD_END = re.compile(r"(?<=[!-~¡-ɏͰ-ۿ]) (?!\Z)")
 
+_LAST_MARK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]([,.])\Z")
+
 _SCHEMA = "doc_id long, alignment string, n_a long, n_b long, links array<int>"
 
 
@@ -60,10 +64,11 @@ def token_ends(begins: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.
 class Side:
     """Decoded bytes and printed ids of one vocabulary."""
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: list[bytes], end: str):
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens])
-        self.inner = [f"{i}," for i in range(len(tokens))]
+        # Each id as printed inside its side of a group and at the end of it, the second from index len(tokens) on.
+        self.printed = np.array([f"{i}{mark}" for mark in (",", end) for i in range(len(tokens))], object)
 
     def mismatches(self, ids: list[list[int]], words: list[bytes]) -> list[int]:
         """Which words differ from the decoded bytes of their ids."""
@@ -85,21 +90,28 @@ class Aligner:
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         alphabet = _byte_alphabet()
         entry = lambda i: bytes(alphabet.get(c, 0) for c in self._bytes.id_to_token(i) or "")
-        self.a = Side([entry(i) for i in range(self._bytes.get_vocab_size())])
+        self.a = Side([entry(i) for i in range(self._bytes.get_vocab_size())], "|")
         piece = self._pieces.id_to_piece
         self.b = Side(
             [
                 bytes([int(piece(i)[3:5], 16)]) if self._pieces.is_byte(i) else piece(i).replace("▁", " ").encode()
                 for i in range(self._pieces.get_piece_size())
-            ]
+            ],
+            ";",
         )
         if len(self.a.tokens) * len(self.b.tokens) >= 2**31:
             raise ValueError("pairs of ids of these vocabularies do not fit in 32 bits")
         self._known: dict[str, tuple] = {}
+        self._marks = {mark: self._mark(mark) for mark in ",."}
+
+    def _mark(self, mark: str) -> tuple:
+        """The alignment of a punctuation mark behind a letter."""
+        (a,), b = self._bytes.encode(mark, add_special_tokens=False).ids, self._pieces.piece_to_id(mark)
+        return f"{a}|{b};", np.array([a * len(self.b.tokens) + b], np.int32).tobytes()
 
     def _plain(self, words: list[str]):
         """As _spans for words of ASCII characters, where the tokens' lengths say what spans would."""
-        a_ids = [e.ids for e in self._bytes.encode_batch(words, add_special_tokens=False)]
+        a_ids = [e.ids for e in self._bytes.encode_batch_fast(words, add_special_tokens=False)]
         b_ids = self._pieces.encode([w[1:] for w in words], num_threads=1)
         ends = lambda side, ids: np.cumsum(side.lengths[list(chain.from_iterable(ids))])
         return a_ids, ends(self.a, a_ids), b_ids, ends(self.b, b_ids)
@@ -137,18 +149,16 @@ class Aligner:
             return self._learn(right, plain) if right else None
 
         a, b = np.array(list(chain.from_iterable(a_ids))), np.array(list(chain.from_iterable(b_ids)))
-        shared = np.intersect1d(a_ends, b_ends)
-        last_a, last_b = np.isin(a_ends, shared), np.isin(b_ends, shared)
+        ends = np.zeros((2, int(sizes.sum()) + 1), bool)
+        ends[0, a_ends] = ends[1, b_ends] = True
+        last_a, last_b = ends[1, a_ends], ends[0, b_ends]
         links = (a[last_a] * len(self.b.tokens) + b[last_b]).astype(np.int32).tobytes()
+        shared = np.cumsum(ends[0] & ends[1])  # groups that end at each byte or before it
         # Tokens by group, those of a before those of b.
-        order = np.argsort(np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1]), kind="stable")
-        printed = [*map(self.a.inner.__getitem__, a.tolist()), *map(self.b.inner.__getitem__, b.tolist())]
-        for i in np.flatnonzero(last_a).tolist():
-            printed[i] = printed[i][:-1] + "|"
-        for i in (len(a) + np.flatnonzero(last_b)).tolist():
-            printed[i] = printed[i][:-1] + ";"
-        printed = [printed[i] for i in order.tolist()]
-        groups = np.searchsorted(shared, np.cumsum(sizes), side="right").tolist()
+        order = np.argsort(np.concatenate([2 * shared[a_ends - 1], 2 * shared[b_ends - 1] + 1]), kind="stable")
+        printed = np.concatenate([side.printed[i + last * len(side.tokens)] for side, i, last in ((self.a, a, last_a), (self.b, b, last_b))])
+        printed = printed[order].tolist()
+        groups = shared[np.cumsum(sizes)].tolist()
         token = group = 0
         for word, own_a, own_b, end in zip(words, a_ids, b_ids, groups, strict=True):
             count = len(own_a) + len(own_b)
@@ -162,9 +172,16 @@ class Aligner:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         new = {w for words in cut for w in words if w and w not in self._known}
+        marked = {w: found[1] for w in new if (found := _LAST_MARK.search(w, len(w) - 2))}
+        new = {w[:-1] if w in marked else w for w in new}
         for plain in (True, False):
-            if some := [w for w in new if w.isascii() == plain]:
+            if some := [w for w in new if w.isascii() == plain and w not in self._known]:
                 self._learn(some, plain)
+        for word, mark in marked.items():
+            if known := self._known[word[:-1]]:
+                (text, links, n_a, n_b), (last, link) = known, self._marks[mark]
+                known = (text + last, links + link, n_a + 1, n_b + 1)
+            self._known[word] = known
         results = []
         for words in cut:
             parts = [self._known[w] for w in words if w]
