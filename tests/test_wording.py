@@ -5,9 +5,10 @@ import random
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wordbond.operators import bursts, judgments, variants, wording
+from wordbond.operators import bursts, judgments, similarity, variants, wording
 from wordbond.operators.keywords import book_keywords
 from wordbond.operators.similarity import similar_words
 
@@ -119,6 +120,31 @@ def test_similar_words_against_all_couples(spark):
     assert similar_words(rows.limit(0)).count() == 0
 
 
+def test_products_of_profiles_in_small_parts(monkeypatch):
+    rng = np.random.default_rng(6)
+    dense = np.where(rng.random((9, 12)) < 0.5, rng.random((9, 12)) + 1, 0) + np.eye(9, 12)
+    lists = [np.flatnonzero(row) for row in dense]
+    rows = pa.table({"word": [*"abcdefghi"], "partners": lists, "strengths": [row[p] for row, p in zip(dense, lists, strict=True)]})
+    monkeypatch.setattr(similarity, "CELLS_AT_ONCE", 20)  # two words at once, and a part of their products
+    parts = [*similarity._products(similarity._Profiles(rows), similarity._Profiles(rows[:8]))]
+    assert [first for first, _, _ in parts] == [0, 2, 4, 6, 8]
+    unit = dense / np.linalg.norm(dense, axis=1)[:, None]
+    assert np.array_equal(np.concatenate([p[1] for p in parts]).reshape(9, 8), ((dense > 0) * 1) @ (dense > 0).T[:, :8])
+    assert np.allclose(np.concatenate([p[2] for p in parts]).reshape(9, 8), unit @ unit.T[:, :8])
+
+
+def test_similar_words_move_profiles_not_couples(spark):
+    rng = random.Random(5)
+    strengths = [(f"w{i}", p, rng.choice([0.5, 1.0, 4.0])) for i in range(80) for p in ["hub", *rng.sample("abcdefgh", 3)]]
+    rows = spark.createDataFrame(strengths, "word string, partner string, strength double")
+    rounded = lambda df: sorted((r[0], r[1], r[2], round(r[3], 9)) for r in df.collect())
+    found = similar_words(rows)
+    # Partners are numbered by a join. Couples of words come from no other.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert len(rounded(found)) > 100 and rounded(similar_words(rows, rows_per_block=20)) == rounded(found)
+    assert similarity.word_blocks(rows, 1, 20).count() == 80 * 16
+
+
 def test_keywords_do_not_depend_on_task_limits(spark):
     texts = [(1, "whale sea whale ship the"), (1, "sea whale"), (2, "ship sea sea the field"), (3, "field plough field")]
     lines = spark.createDataFrame(texts, "book_id long, value string")
