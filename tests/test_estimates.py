@@ -110,6 +110,22 @@ def test_classifier_ranks_as_well_as_the_score(spark, sf001):
     assert auc_p >= auc_s - 0.05
 
 
+def test_classifier_joins_all_pairs_only_once(spark):
+    from wordbond.operators.classifier import train_and_predict, training_pairs
+
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    counted = [(1900, f"a{i} b{i}", f"a{i}", 40 + i, 50, 1 + i % 7, 900) for i in range(20)] + [(1900, "c d", "c", 5, 5, -1, 900)]
+    counts = spark.createDataFrame(counted, "decade int, ngram string, w1 string, c1 long, c2 long, c12 long, n long")
+    pairs = counts.drop("c1").join(counts.select("w1", "c1"), "w1")
+    labeled = spark.createDataFrame([(f"a{i} b{i}", i % 2 == 0) for i in range(6)], "ngram string, label boolean")
+    picked = plan(training_pairs(pairs, labeled))
+    assert picked.rindex("LeftSemi") > picked.rindex("Join Inner")  # labeled pairs are picked before they are joined
+    predicted = train_and_predict(pairs, labeled)
+    assert plan(predicted).count("Join") == 1
+    found = {r.ngram: r.probability for r in predicted.collect()}
+    assert len(found) == 21 and found.pop("c d") == 0 and all(0 < p < 1 for p in found.values())
+
+
 def test_frequent_tokens_are_exact(spark, sf001):
     from wordbond.operators.approx import frequent_tokens
 

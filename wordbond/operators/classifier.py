@@ -6,8 +6,9 @@ information, and the pair's share of each word's total. A logistic
 regression (Spark ML, trained on the executors) maps them to the
 probability that judges call the pair a collocation. Every scored pair gets
 a prediction; pairs judged in several decades train once per decade. Only
-the labeled pairs are used for fitting; prediction is a plain column
-expression over all pairs.
+the labeled pairs are used for fitting, and they are picked and saved first,
+since fitting reads them many times; prediction is a plain column expression
+over all pairs.
 """
 
 from __future__ import annotations
@@ -19,18 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.functions.scores import dunning
+from wordbond.operators.joins import BROADCAST_KEYS
+from wordbond.session import materialize
 
 FEATURES = ["f_score", "f_c12", "f_c1", "f_c2", "f_pmi", "f_share1", "f_share2"]
 
 
 def pair_features(pairs: DataFrame) -> DataFrame:
-    """``decade, ngram`` with the model's feature columns, for pairs with positive totals."""
+    """``decade, ngram, c12`` with the model's feature columns, for pairs with positive word totals.
+
+    Where the pair count is not positive, features may be null.
+    """
     def d(c):
         return F.col(c).cast("double")
 
-    scored = pairs.where((F.col("c1") > 0) & (F.col("c2") > 0) & (F.col("c12") > 0))
-    return scored.select(
-        "decade", "ngram",
+    return pairs.where((F.col("c1") > 0) & (F.col("c2") > 0)).select(
+        "decade", "ngram", "c12",
         F.log1p(F.greatest(dunning(), F.lit(0.0))).alias("f_score"),
         F.log(d("c12")).alias("f_c12"),
         F.log(d("c1")).alias("f_c1"),
@@ -41,6 +46,18 @@ def pair_features(pairs: DataFrame) -> DataFrame:
     )
 
 
+def training_pairs(pairs: DataFrame, labeled: DataFrame) -> DataFrame:
+    """The features and the ``label`` of every labeled pair.
+
+    The n-grams are picked by a semi-join, which Spark moves below the joins that
+    made ``pairs``, so that only labeled pairs get their word totals here.
+    """
+    labeled = materialize(labeled.select("ngram", F.col("label").cast("double").alias("label")), "labels")
+    few = F.broadcast(labeled) if labeled.count() <= BROADCAST_KEYS else labeled
+    judged = pairs.join(few.select("ngram"), "ngram", "left_semi")
+    return pair_features(judged).where("c12 > 0").join(few, "ngram")
+
+
 def train_and_predict(pairs: DataFrame, labeled: DataFrame, reg: float = 0.01) -> DataFrame:
     """``decade, ngram, probability`` for every scored pair.
 
@@ -50,8 +67,7 @@ def train_and_predict(pairs: DataFrame, labeled: DataFrame, reg: float = 0.01) -
     whole-stage code generation. Scored pairs whose pair count is not
     positive have no features (no logarithm) and get probability 0.
     """
-    feats = pair_features(pairs)
-    train = feats.join(labeled, "ngram").withColumn("label", F.col("label").cast("double"))
+    train = materialize(training_pairs(pairs, labeled), "training-pairs")
     if train.limit(1).count() == 0:
         raise ValueError("no scored pair has a label; the classifier needs judged pairs to train on")
     fitted = Pipeline(
@@ -68,8 +84,5 @@ def train_and_predict(pairs: DataFrame, labeled: DataFrame, reg: float = 0.01) -
     for name, mean, std, w in zip(FEATURES, means, stds, weights):
         if std > 0:
             margin = margin + F.lit(float(w / std)) * (F.col(name) - F.lit(float(mean)))
-    predicted = feats.select("decade", "ngram", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"))
-    zero = pairs.where((F.col("c1") > 0) & (F.col("c2") > 0) & (F.col("c12") <= 0)).select(
-        "decade", "ngram", F.lit(0.0).alias("probability")
-    )
-    return predicted.unionByName(zero)
+    probability = F.when(F.col("c12") > 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).otherwise(0.0)
+    return pair_features(pairs).select("decade", "ngram", probability.alias("probability"))
