@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from count_lines import lines_df
@@ -96,6 +97,17 @@ def test_books_are_dated_by_their_words(spark):
     ]
 
 
+def test_books_are_dated_over_many_decades(spark):
+    spans = [1490, 1500, 1590, 1600, 1750, 1760, 1990]
+    totals = spark.createDataFrame([(d, f"w{d}", 50) for d in spans] + [(d, "all", 50) for d in spans], "decade int, word string, c long")
+    lines = spark.createDataFrame([(d, None, f"w{d} all") for d in spans], "book_id long, pub_year int, value string")
+    dated = date_books(lines, totals, totals.groupBy("decade").agg(F.sum("c").alias("n")))
+    assert [(r.words, r.estimated_decade) for r in dated.orderBy("book_id").collect()] == [(2, d) for d in spans]
+    # A task would hold a row for each decade of each book.
+    plan = dated._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[book_id#\d+L?, period#", plan) and not re.search(r"Aggregate \[book_id#\d+L?, decade#", plan)
+
+
 def test_places_of_top_pairs(spark):
     lines = spark.createDataFrame(
         [(1, 7, 1957, "a b a b"), (2, 7, None, "a b"), (3, 8, 1960, "a b"), (4, 7, 1950, "1 2 3 4 5 6 a b 7 8 9 10 11 12"), (5, 7, 1950, "a")],
