@@ -9,7 +9,8 @@ Steps and their saved folders under ``out_dir``:
 
 Starting from a saved step reads that folder by its tab layout, skips the
 steps before it, and rewrites the folders of the steps after it. The result
-does not depend on where the run starts.
+does not depend on where the run starts. Files are compressed with gzip, since
+the text is many times as large as the corpus tables; plain text is read too.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def _save(df: DataFrame, spark: SparkSession, out_dir: str, step: str, counters:
     path = _path(out_dir, step)
     seen = Observation(f"rows_{step}")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    IO.write_tsv(observed, path, [name for name, _ in IO.STAGE_LAYOUTS[step]], mode="overwrite")
+    IO.write_tsv(observed, path, [name for name, _ in IO.STAGE_LAYOUTS[step]], mode="overwrite", compression="gzip")
     if counters is not None:
         counters[step] = seen.get["rows"]
     return IO.read_stage(spark, path, step)

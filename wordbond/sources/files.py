@@ -54,9 +54,11 @@ def to_tsv_lines(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.concat_ws("\t", *[_as_text(F.col(c)) for c in columns]).alias("value"))
 
 
-def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_tsv(
+    df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite", compression: str = "none"
+) -> None:
     """Write tab-separated lines. ``mode="errorifexists"`` refuses to replace earlier output."""
-    to_tsv_lines(df, columns or df.columns).write.mode(mode).text(path)
+    to_tsv_lines(df, columns or df.columns).write.mode(mode).text(path, compression=compression)
 
 
 def parse_tsv(lines: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
