@@ -216,3 +216,20 @@ def test_streaming_outages(spark, tmp_out):
         minutes = lambda t: (t - start).total_seconds() / 60
         assert [(minutes(r.outage_start), minutes(r.outage_end), r.events_before) for r in found] == expected
         assert all(r.seconds == (r.outage_end - r.outage_start).total_seconds() for r in found)
+
+
+def test_saved_steps_are_small_and_plain_text_restarts_too(spark, tmp_out):
+    from wordbond.operators import counts as C
+
+    first = sorted(map(tuple, ST.run_stages(spark, tmp_out, lines_df(spark, ["x y\t1992\t5\t1", "x z\t1996\t6\t1", "y x\t2003\t4\t1"])).collect()))
+    names = [n for step in ("counts", "enriched", "scores", "top") for n in os.listdir(f"{tmp_out}/{step}") if n.startswith("part-")]
+    assert first and names and all(n.endswith(".gz") for n in names)
+    for step in ("counts", "enriched"):
+        plain = f"{tmp_out}/plain-{step}"
+        saved = IO.read_stage(spark, f"{tmp_out}/{step}", step)
+        IO.write_tsv(saved, f"{plain}/{step}")
+        assert sorted(map(tuple, ST.run_stages(spark, plain, start=step).collect())) == first
+    # The words of an n-gram are not shuffled beside it, nor all rows by decade.
+    enriched = C.enriched_from_rollup(C.count_rollup(spark.createDataFrame([(1990, "x y", "x", "y", 5)], "decade int, ngram string, w1 string, w2 string, c12 long"), "en"))
+    plan = C.pairs_from_enriched(enriched)._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(" not in plan and "strategy=broadcast" in plan

@@ -183,8 +183,8 @@ def attach_word_totals(rows: DataFrame, totals: DataFrame, rows_per_task: int =
 
 
 def attach_decade_totals(rows: DataFrame, decades: DataFrame) -> DataFrame:
-    """Add ``n``, the decade total; the decade table has one row per decade."""
-    return rows.join(decades.select("decade", "n"), "decade")
+    """Add ``n``, the decade total; the decade table has one row per decade, so it is sent to every task."""
+    return rows.join(F.broadcast(decades.select("decade", "n")), "decade")
 
 
 def enriched_from_rollup(rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
@@ -207,22 +207,18 @@ def pairs_from_enriched(enriched: DataFrame) -> DataFrame:
     recovered from the n-gram text, so each bigram is paired only with its own
     rows. Single-row bigrams (a stop word or ``w w``) feed the totals only.
     """
-    w = F.split(F.col("ngram"), " ", -1)
-    rows = enriched.select(
-        "decade", "ngram", "word", "c12", "c", "n",
-        F.get(w, 0).alias("w1"), F.get(w, 1).alias("w2"),
-    )
+    # Only the n-gram is shuffled, and its words are read from it on both sides.
+    w1, w2 = (F.get(F.split("ngram", " ", -1), i) for i in (0, 1))
     return (
-        rows.groupBy("decade", "ngram")
+        enriched.groupBy("decade", "ngram")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.first("w1").alias("w1"),
-            F.first("w2").alias("w2"),
-            F.max(F.when(F.col("word") == F.col("w1"), F.col("c"))).alias("c1"),
-            F.max(F.when(F.col("word") == F.col("w2"), F.col("c"))).alias("c2"),
+            F.max(F.when(F.col("word") == w1, F.col("c"))).alias("c1"),
+            F.max(F.when(F.col("word") == w2, F.col("c"))).alias("c2"),
             F.max("c12").alias("c12"),
             F.max("n").alias("n"),
         )
+        .withColumns({"w1": w1, "w2": w2})
         .where((F.col("_rows") == 2) & (F.col("w1") != F.col("w2")) & F.col("c1").isNotNull() & F.col("c2").isNotNull())
         .select("decade", "ngram", "w1", "w2", "c1", "c2", "c12", "n")
     )
