@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 DOCUMENTS_AT_ONCE = 500
-REMEMBERED_WORDS = 600_000  # about 160 MB for each worker
+REMEMBERED_WORDS = 200_000  # about 55 MB for each worker
 
 # A blank after a visible character, for scripts in which blanks are common. The last blank of a text stays with its word.
 _WORD_END = re.compile(r"(?<=[!-~¡-ɏͰ-ۿ]) (?!\Z)")
