@@ -1,8 +1,11 @@
 """Aligned tokens against a walk over the bytes of each whole text."""
 
+import json
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -65,3 +68,45 @@ def test_aligned_tokens(spark, monkeypatch):
         assert r["n_best"] == sum(counts[x] == highest[x[1]] for x in linked)
     assert T.aligned_tokens(docs.limit(0)).count() == 0
     assert T.link_counts(T.aligned_tokens(docs.where("text = ''"))).count() == 0
+
+
+@pytest.mark.parametrize("ids_in_order", [True, False])
+def test_texts_cut_into_short_parts(tmp_path, monkeypatch, ids_in_order):
+    monkeypatch.setattr(T, "PART_LENGTH", 3)
+    monkeypatch.setattr(T, "PARTS_AT_ONCE", 2)
+    byte_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (T.BYTE_TOKENIZER, T.PIECE_TOKENIZER))
+    if not ids_in_order:
+        with open(byte_file, encoding="utf-8") as lines:
+            rules = json.load(lines)
+        vocabulary = rules["model"]["vocab"]
+        rules["model"]["vocab"] = {entry: len(vocabulary) - 1 - i for entry, i in vocabulary.items()}
+        byte_file = str(tmp_path / "renumbered.json")
+        with open(byte_file, "w", encoding="utf-8") as out:
+            json.dump(rules, out)
+    a, b = Tokenizer.from_file(byte_file), sentencepiece.SentencePieceProcessor(model_file=piece_file)
+    a.encode_special_tokens = True
+    for text, (alignment, n_a, n_b, links) in zip(TEXTS, T.Aligner(byte_file, piece_file).align(TEXTS), strict=True):
+        groups = naive(text, a, b, T._byte_alphabet())
+        assert alignment == ";".join(f"{','.join(map(str, one))}|{','.join(map(str, other))}" for one, other in groups), text
+        assert (n_a, n_b) == (sum(len(g[0]) for g in groups), sum(len(g[1]) for g in groups))
+        assert links.tolist() == [one[-1] * b.get_piece_size() + other[-1] for one, other in groups]
+
+
+def test_memory_does_not_grow_with_the_words_seen():
+    aligner = T.Aligner(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (T.BYTE_TOKENIZER, T.PIECE_TOKENIZER)))
+    aligner.align(["warm up"])
+    tracemalloc.start()
+    try:
+        for i in range(0, 20_000, 1000):
+            aligner.align([" ".join(f"word{n}" for n in range(i, i + 1000))])
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_million_blanks_in_a_row():
+    byte_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (T.BYTE_TOKENIZER, T.PIECE_TOKENIZER))
+    text = "x" + " " * 1_200_000 + "y"
+    ((_, n_a, n_b, _),) = T.Aligner(byte_file, piece_file).align([text])
+    assert n_a == len(Tokenizer.from_file(byte_file).encode(" " + text, add_special_tokens=False).ids)
+    assert n_b == len(sentencepiece.SentencePieceProcessor(model_file=piece_file).encode(text))

@@ -4,26 +4,25 @@ Both tokenise the text with one blank in front. A group is the shortest run of
 tokens of both sides that ends at the same byte, and its last two tokens are
 linked. Corpus-wide counts of linked ids tell which tokens stand for each other.
 
-Each library says which part of a text a token covers, one in characters and the
-other in bytes. These spans are coarse cuts: tokens that share a character of
-several bytes, and tokens that are single bytes, end where their decoded bytes
-end. If the decoded bytes of either side differ from the text, which happens with
-the mark U+2581 that sentencepiece writes for a blank, the document has no tokens.
+A token ends where its decoded bytes end. If the decoded bytes of either side differ
+from the text, which happens with the mark U+2581 that sentencepiece writes for a
+blank, the document has no tokens.
 
-Neither tokenizer joins a visible character to a blank after it. So a text is cut
-there, and the alignment of a word is worked out once and remembered for a while.
-Nor does either join a letter to a comma or full stop after it, so a word that ends
-with one of these is the word without it and one more group.
+Neither tokenizer joins a visible character to a blank after it, so long texts are cut
+there and a worker only ever holds the tokens of a few parts. It remembers nothing
+between them: its memory and its time for each text don't depend on how many words
+the corpus has.
 
 Null and empty texts have no tokens. Special tokens written in a text are text.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -31,16 +30,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordbond.llm.packing import SPLIT_PATTERN
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-DOCUMENTS_AT_ONCE = 500
-REMEMBERED_WORDS = 200_000  # about 55 MB for each worker
+DOCUMENTS_AT_ONCE = 100
+PART_LENGTH = 1_000  # characters after which a text is cut at the next chance
+PARTS_AT_ONCE = 200
+LONGEST_RANKED = 100_000  # characters of a part without a place to cut
 
 # A blank after a visible character, for scripts in which blanks are common. The last blank of a text stays with its word.
 _WORD_END = re.compile(r"(?<=[!-~¡-ɏͰ-ۿ]) (?!\Z)")
 
-_LAST_MARK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]([,.])\Z")
-
 _SCHEMA = "doc_id long, alignment string, n_a long, n_b long, links array<int>"
 
 
@@ -51,153 +52,139 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(begins: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """End bytes of tokens from their spans and their decoded ``lengths``.
+def _is_ranked(rules: dict) -> bool:
+    """Whether the ids of a byte-level BPE follow the order of its merges, as training numbers them, with no rules beside."""
+    model, cut = rules["model"], rules["pre_tokenizer"] or {}
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        merged == sorted(set(merged))
+        and len(merged) + 256 == len(model["vocab"])
+        and (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex", True)) == ("ByteLevel", False, True)
+        and not rules["normalizer"]
+        and not any(model.get(option) for option in options)
+        and all(token["special"] for token in rules["added_tokens"])
+    )
+
 
-    A span as long as its token places it. Other tokens follow on the last one placed.
-    """
-    placed = np.maximum.accumulate(np.where(ends - begins == lengths, np.arange(len(ends)), -1))
-    decoded = np.cumsum(lengths)
-    return np.where(placed >= 0, ends[placed] - decoded[placed], 0) + decoded
+def _byte_level(file: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
+    """A function from text to ids for a vocabulary of the tokenizers library, and the bytes of each id."""
+    with open(file, encoding="utf-8") as lines:
+        rules = json.load(lines)
+    vocabulary, alphabet = rules["model"]["vocab"], _byte_alphabet()
+    entries = vocabulary | {token["content"]: token["id"] for token in rules["added_tokens"]}
+    tokens = [b""] * (max(entries.values()) + 1)
+    for entry, i in entries.items():
+        tokens[i] = bytes(alphabet.get(c, 0) for c in entry)
+
+    @cache
+    def library():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(library().encode(text, add_special_tokens=False).ids, np.int32)
 
+    if not _is_ranked(rules):
+        return encode, tokens
 
-class Side:
-    """Decoded bytes and printed ids of one vocabulary."""
+    import tiktoken  # finds the same tokens in a fraction of the time, but fails on a million blanks in a row
 
-    def __init__(self, tokens: list[bytes], end: str):
-        self.tokens = tokens
-        self.lengths = np.array([len(t) for t in tokens])
-        # Each id as printed inside its side of a group and at the end of it, the second from index len(tokens) on.
-        self.printed = np.array([f"{i}{mark}" for mark in (",", end) for i in range(len(tokens))], object)
+    ranks = {tokens[i]: i for i in vocabulary.values()}
+    ranked = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: np.array(ranked(text), np.int32) if len(text) <= LONGEST_RANKED else encode(text), tokens
 
-    def mismatches(self, ids: list[list[int]], words: list[bytes]) -> list[int]:
-        """Which words differ from the decoded bytes of their ids."""
-        decode = self.tokens.__getitem__
-        if b"".join(map(decode, chain.from_iterable(ids))) == b"".join(words):
-            return []
-        return [i for i, (own, word) in enumerate(zip(ids, words, strict=True)) if b"".join(map(decode, own)) != word]
+
+def _parts(text: str | None) -> Iterator[str]:
+    """The text in parts that can be tokenised alone, each with the blank before it."""
+    if not text:
+        return
+    text, start = f" {text}", 0
+    while end := _WORD_END.search(text, start + PART_LENGTH):
+        yield text[start : end.start()]
+        start = end.start()
+    yield text[start:]
 
 
 class Aligner:
-    """Alignments of words, each of which begins with the blank before it."""
+    """Aligns texts for one pair of vocabularies."""
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self._bytes = Tokenizer.from_file(byte_file)
-        self._bytes.encode_special_tokens = True
-        self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        alphabet = _byte_alphabet()
-        entry = lambda i: bytes(alphabet.get(c, 0) for c in self._bytes.id_to_token(i) or "")
-        self.a = Side([entry(i) for i in range(self._bytes.get_vocab_size())], "|")
-        piece = self._pieces.id_to_piece
-        self.b = Side(
-            [
-                bytes([int(piece(i)[3:5], 16)]) if self._pieces.is_byte(i) else piece(i).replace("▁", " ").encode()
-                for i in range(self._pieces.get_piece_size())
-            ],
-            ";",
-        )
-        if len(self.a.tokens) * len(self.b.tokens) >= 2**31:
+        self._a_ids, a = _byte_level(byte_file)
+        model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self._b_ids = model.encode_as_numpy
+        piece = model.id_to_piece
+        b = [
+            bytes([int(piece(i)[3:5], 16)]) if model.is_byte(i) else piece(i).replace("▁", " ").encode()
+            for i in range(model.get_piece_size())
+        ]
+        if len(a) * len(b) >= 2**31:
             raise ValueError("pairs of ids of these vocabularies do not fit in 32 bits")
-        self._known: dict[str, tuple] = {}
-        self._marks = {mark: self._mark(mark) for mark in ",."}
-
-    def _mark(self, mark: str) -> tuple:
-        """The alignment of a punctuation mark behind a letter."""
-        (a,), b = self._bytes.encode(mark, add_special_tokens=False).ids, self._pieces.piece_to_id(mark)
-        return f"{a}|{b};", np.array([a * len(self.b.tokens) + b], np.int32).tobytes()
-
-    def _plain(self, words: list[str]):
-        """As _spans for words of ASCII characters, where the tokens' lengths say what spans would."""
-        a_ids = [e.ids for e in self._bytes.encode_batch_fast(words, add_special_tokens=False)]
-        b_ids = self._pieces.encode([w[1:] for w in words], num_threads=1)
-        ends = lambda side, ids: np.cumsum(side.lengths[list(chain.from_iterable(ids))])
-        return a_ids, ends(self.a, a_ids), b_ids, ends(self.b, b_ids)
-
-    def _spans(self, words: list[str], sizes: np.ndarray):
-        """Ids of both sides by word, and end bytes of all tokens in the joined words."""
-        joined = np.frombuffer("".join(words).encode(), np.uint8)
-        characters = np.append(np.flatnonzero((joined & 0xC0) != 0x80), len(joined))
-        found = self._bytes.encode_batch(words, add_special_tokens=False)
-        a_ids = [e.ids for e in found]
-        spans = np.array(list(chain.from_iterable(e.offsets for e in found))).reshape(-1, 2)
-        before = np.cumsum([0, *map(len, words)])[:-1].repeat([len(i) for i in a_ids])
-        begins, ends = characters[spans.T + before]
-        a_ends = token_ends(begins, ends, self.a.lengths[list(chain.from_iterable(a_ids))])
-
-        # The model puts the blank in front by itself. Its spans count from behind it.
-        pieces = [p.pieces for p in self._pieces.encode([w[1:] for w in words], return_type="proto", num_threads=1)]
-        b_ids = [[p.id for p in found] for found in pieces]
-        spans = np.array([(p.begin, p.end) for found in pieces for p in found]).reshape(-1, 2)
-        counts = [len(i) for i in b_ids]
-        begins, ends = spans.T + 1 + (np.cumsum(sizes) - sizes).repeat(counts)
-        first = np.cumsum([0, *counts])[:-1]
-        begins[first[np.array(counts) > 0]] -= 1
-        b_ends = token_ends(begins, ends, self.b.lengths[list(chain.from_iterable(b_ids))])
-        return a_ids, a_ends, b_ids, b_ends
-
-    def _learn(self, words: list[str], plain: bool) -> None:
-        encoded = [w.encode() for w in words]
-        sizes = np.array([len(w) for w in encoded])
-        a_ids, a_ends, b_ids, b_ends = self._plain(words) if plain else self._spans(words, sizes)
-        wrong = {*self.a.mismatches(a_ids, encoded), *self.b.mismatches(b_ids, encoded)}
-        if wrong:
-            self._known |= {words[i]: None for i in wrong}
-            right = [w for i, w in enumerate(words) if i not in wrong]
-            return self._learn(right, plain) if right else None
-
-        a, b = np.array(list(chain.from_iterable(a_ids))), np.array(list(chain.from_iterable(b_ids)))
-        ends = np.zeros((2, int(sizes.sum()) + 1), bool)
+        self._tokens = [np.array(side, object) for side in (a, b)]
+        self._lengths = [np.array([len(t) for t in side], np.int32) for side in (a, b)]
+        # Each id as printed inside its side of a group and at the end of it, first those of a, then those of b.
+        self._printed = np.array([f"{i}{mark}" for side, end in ((a, "|"), (b, ";")) for mark in (",", end) for i in range(len(side))], "S")
+        self._widths = np.char.str_len(self._printed).astype(np.int32)
+
+    def _ids(self, part: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both sides, or None if the bytes of either differ from the text."""
+        # The model puts the blank in front by itself.
+        found, whole = (self._a_ids(part), self._b_ids(part[1:])), part.encode()
+        return found if all(b"".join(tokens[ids]) == whole for tokens, ids in zip(self._tokens, found, strict=True)) else None
+
+    def _align(self, found: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[bytes, np.ndarray]]:
+        """Printed groups and links of parts, from their ids."""
+        a, b = (np.concatenate(side).astype(np.int32) for side in zip(*found, strict=True))
+        a_ends, b_ends = (np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (a, b), strict=True))
+        ends = np.zeros((2, a_ends[-1] + 1), bool)
         ends[0, a_ends] = ends[1, b_ends] = True
-        last_a, last_b = ends[1, a_ends], ends[0, b_ends]
-        links = (a[last_a] * len(self.b.tokens) + b[last_b]).astype(np.int32).tobytes()
-        shared = np.cumsum(ends[0] & ends[1])  # groups that end at each byte or before it
+        closes_a, closes_b = ends[1, a_ends], ends[0, b_ends]
+        last_a, last_b = np.flatnonzero(closes_a), np.flatnonzero(closes_b)
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        links = a[last_a] * np.int32(len(self._tokens[1])) + b[last_b]
+
         # Tokens by group, those of a before those of b.
-        order = np.argsort(np.concatenate([2 * shared[a_ends - 1], 2 * shared[b_ends - 1] + 1]), kind="stable")
-        printed = np.concatenate([side.printed[i + last * len(side.tokens)] for side, i, last in ((self.a, a, last_a), (self.b, b, last_b))])
-        printed = printed[order].tolist()
-        groups = shared[np.cumsum(sizes)].tolist()
-        token = group = 0
-        for word, own_a, own_b, end in zip(words, a_ids, b_ids, groups, strict=True):
-            count = len(own_a) + len(own_b)
-            text = "".join(printed[token : token + count])
-            self._known[word] = (text, links[4 * group : 4 * end], len(own_a), len(own_b))
-            token, group = token + count, end
+        order = np.empty(len(a) + len(b), np.int32)
+        order[np.arange(len(a)) + (last_b + 1 - size_b).repeat(size_a)] = a + closes_a * len(self._tokens[0])
+        order[np.arange(len(b)) + (last_a + 1).repeat(size_b)] = b + closes_b * len(self._tokens[1]) + 2 * len(self._tokens[0])
+        text = self._printed[order].tobytes().translate(None, b"\0")
+        tokens = np.cumsum([len(one) + len(other) for one, other in found])
+        text_ends = np.cumsum(self._widths[order])[tokens - 1].tolist()
+        link_ends = np.searchsorted(last_a, np.cumsum([len(one) for one, _ in found])).tolist()
+        return [
+            (text[start:end], links[first:last])
+            for start, end, first, last in zip([0, *text_ends], text_ends, [0, *link_ends], link_ends, strict=False)
+        ]
 
     def align(self, texts: list[str | None]) -> list[tuple[str, int, int, np.ndarray]]:
         """``alignment, n_a, n_b, links`` of each text."""
-        cut = [[first, *map(" ".__add__, rest)] for first, *rest in (_WORD_END.split(f" {t}" if t else "") for t in texts)]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = {w for words in cut for w in words if w and w not in self._known}
-        marked = {w: found[1] for w in new if (found := _LAST_MARK.search(w, len(w) - 2))}
-        new = {w[:-1] if w in marked else w for w in new}
-        for plain in (True, False):
-            if some := [w for w in new if w.isascii() == plain and w not in self._known]:
-                self._learn(some, plain)
-        for word, mark in marked.items():
-            if known := self._known[word[:-1]]:
-                (text, links, n_a, n_b), (last, link) = known, self._marks[mark]
-                known = (text + last, links + link, n_a + 1, n_b + 1)
-            self._known[word] = known
-        results = []
-        for words in cut:
-            parts = [self._known[w] for w in words if w]
-            if not parts or None in parts:
-                results.append(("", 0, 0, np.array([], np.int32)))
-                continue
-            texts_, links, n_a, n_b = zip(*parts, strict=True)
-            results.append(("".join(texts_)[:-1], sum(n_a), sum(n_b), np.frombuffer(b"".join(links), np.int32)))
-        return results
+        parts = [(i, part) for i, text in enumerate(texts) for part in _parts(text)]
+        printed, links = [[] for _ in texts], [[np.array([], np.int32)] for _ in texts]
+        counts, wrong = np.zeros((len(texts), 2), np.int64), set()
+        for at in range(0, len(parts), PARTS_AT_ONCE):
+            found = [(i, self._ids(part)) for i, part in parts[at : at + PARTS_AT_ONCE]]
+            wrong.update(i for i, ids in found if ids is None)
+            found = [(i, ids) for i, ids in found if i not in wrong]
+            for (i, ids), (text, own) in zip(found, self._align([ids for _, ids in found]) if found else [], strict=True):
+                printed[i].append(text)
+                links[i].append(own)
+                counts[i] += [len(side) for side in ids]
+        return [
+            ("", 0, 0, links[i][0]) if i in wrong else (b"".join(printed[i])[:-1].decode(), *counts[i].tolist(), np.concatenate(links[i]))
+            for i in range(len(texts))
+        ]
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
 def _aligner(*files: str) -> Aligner:
-    """One aligner for each worker process, which keeps its words from task to task."""
+    """One aligner for each worker process."""
     if files not in _aligners:
         _aligners[files] = Aligner(*files)
     return _aligners[files]
