@@ -233,3 +233,23 @@ def test_saved_steps_are_small_and_plain_text_restarts_too(spark, tmp_out):
     enriched = C.enriched_from_rollup(C.count_rollup(spark.createDataFrame([(1990, "x y", "x", "y", 5)], "decade int, ngram string, w1 string, w2 string, c12 long"), "en"))
     plan = C.pairs_from_enriched(enriched)._jdf.queryExecution().optimizedPlan().toString()
     assert "first(" not in plan and "strategy=broadcast" in plan
+
+
+def test_saved_counts_are_read_once_for_all_totals(spark, tmp_out):
+    from wordbond.operators import counts as C
+
+    # Made-up rows: a frequent word, a repeated word total, a word without a total, a total without a number, and missing decades.
+    rows = [(1990, "hot", f"hot w{i}", i) for i in range(30)] + [(1990, f"w{i}", f"hot w{i}", i) for i in range(30)]
+    rows += [(1990, "hot", None, 435), *[(1990, f"w{i}", None, i) for i in range(29)], (1990, "w3", None, 3), (1990, "w4", None, 5)]
+    rows += [(None, "hot", "hot w1", 1), (None, "hot", None, 1), (1990, "w5", None, None), (2000, "hot", "hot w1", 7), (1990, None, None, 870)]
+    IO.write_tsv(spark.createDataFrame(rows, "decade int, word string, ngram string, total long"), f"{tmp_out}/counts")
+    rollup = ST._rollup_from_stage(IO.read_stage(spark, f"{tmp_out}/counts", "counts"))
+    expected = sorted(map(repr, C.enriched_from_rollup(rollup).collect()))
+    assert len(expected) == 30 + 29 + 3
+    for rows_per_task in (7, 10**6):
+        C.rollup_totals(rollup, rows_per_task).write.parquet(path := f"{tmp_out}/totals-{rows_per_task}")
+        enriched = C.enriched_from_rollup(rollup, rows_per_task, totals=spark.read.parquet(path))
+        assert sorted(map(repr, enriched.collect())) == expected
+        assert enriched._jdf.queryExecution().optimizedPlan().toString().count("Relation [value") == 1
+    nothing = rollup.where("false")
+    assert C.enriched_from_rollup(nothing, totals=C.rollup_totals(nothing)).count() == 0

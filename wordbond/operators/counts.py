Chained run: saved counts are read twice per run, not four times

Symptom: resume_from_counts_en parsed the saved counts four times to attach totals: for frequent words, word totals, decade totals and the pairs.
Evidence: over 0.09 GB it read 67.4 million rows and took 279 CPU seconds; the four scans of the counts text, made in both runs of the query, were 47 million of those rows.
Fix: one pass over the saved counts keeps the word and decade totals and the row counts of frequent words in a small table; a second one reads the pairs and joins them to it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3358 -> 1788 s, shuffle 7.01 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.66 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 14860 -> 7912 s, shuffle 31.23 -> 31.57 GB, spill 6.88 -> 6.92 GB, read 23.24 -> 16.83 GB, longest task 129 -> 86 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 3041 -> 1708 s, shuffle 7.01 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.66 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -175,9 +175,15 @@ def drop_stop_words(df: DataFrame, lang: str, col: str = "word") -> DataFrame:
     return df.where(is_content_word(col, lang))
 
 
-def attach_word_totals(rows: DataFrame, totals: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
-    """Add ``c``, the word's decade total, to rows keyed by ``decade, word`` (spreading frequent words)."""
-    hot = materialize(hot_keys(rows, ["decade", "word"], rows_per_task), "frequent-words")
+def attach_word_totals(
+    rows: DataFrame, totals: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK, hot: DataFrame | None = None
+) -> DataFrame:
+    """Add ``c``, the word's decade total, to rows keyed by ``decade, word`` (spreading frequent words).
+
+    Without ``hot`` (from :func:`wordbond.operators.joins.hot_keys`), the rows are read once more to find those words.
+    """
+    if hot is None:
+        hot = materialize(hot_keys(rows, ["decade", "word"], rows_per_task), "frequent-words")
     spread_by = "ngram" if "ngram" in rows.columns else "word"
     return spread_join(rows, totals.select("decade", "word", "c"), ["decade", "word"], spread_by, hot)
 
@@ -187,16 +193,42 @@ def attach_decade_totals(rows: DataFrame, decades: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(decades.select("decade", "n")), "decade")
 
 
-def enriched_from_rollup(rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+def rollup_totals(rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+    """``decade, word, total, level, rows``: all that joining the rollup's pairs to its totals needs, in one pass.
+
+    Word and decade totals stay as they are, with ``rows`` saying how often each is there.
+    Pair rows are only counted by word, and those of words in more than ``rows_per_task`` kept.
+    """
+    total = F.when(F.col("level") != LEVEL_PAIR, F.col("total")).alias("total")
+    counted = rollup.groupBy("decade", "word", total, "level").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.where((F.col("level") != LEVEL_PAIR) | (F.col("rows") > rows_per_task))
+
+
+def enriched_from_rollup(
+    rollup: DataFrame, rows_per_task: int = ROWS_PER_JOIN_TASK, totals: DataFrame | None = None
+) -> DataFrame:
     """``decade, ngram, word, c12, c, n``: each level-0 row with its word and decade totals.
 
     The join to the word totals spreads a very frequent word's rows over
     several tasks (by a hash of the n-gram), so no task takes all its pairs.
+
+    The rollup is read once for the pairs and three times for its totals and frequent
+    words. When ``totals`` (a saved :func:`rollup_totals`) is given, only the pairs are
+    read from it, which pays when the rollup is saved text.
     """
     pairs = rollup.where(F.col("level") == LEVEL_PAIR).select("decade", "ngram", "word", F.col("total").alias("c12"))
-    words = rollup.where(F.col("level") == LEVEL_WORD).select("decade", "word", F.col("total").alias("c"))
-    decades = rollup.where(F.col("level") == LEVEL_DECADE).select("decade", F.col("total").alias("n"))
-    with_c = attach_word_totals(pairs, words, rows_per_task)
+    hot = None
+    if totals is None:
+        totals = rollup
+    else:
+        frequent = totals.where(F.col("level") == LEVEL_PAIR)
+        hot = hot_keys(frequent, ["decade", "word"], rows_per_task, rows_col="rows")
+        # A total that is there twice joins twice, as it does when read from the rollup.
+        copies = F.explode(F.array_repeat("total", F.col("rows").cast("int"))).alias("total")
+        totals = totals.where(F.col("level") != LEVEL_PAIR).select("decade", "word", "level", copies)
+    words = totals.where(F.col("level") == LEVEL_WORD).select("decade", "word", F.col("total").alias("c"))
+    decades = totals.where(F.col("level") == LEVEL_DECADE).select("decade", F.col("total").alias("n"))
+    with_c = attach_word_totals(pairs, words, rows_per_task, hot)
     return attach_decade_totals(with_c, decades).select("decade", "ngram", "word", "c12", "c", "n")
 
 

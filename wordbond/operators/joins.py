@@ -21,12 +21,16 @@ BROADCAST_KEYS = 1_000_000
 ROWS_PER_JOIN_TASK = 2_000_000
 
 
-def hot_keys(big: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_JOIN_TASK) -> DataFrame:
+def hot_keys(
+    big: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_JOIN_TASK, rows_col: str | None = None
+) -> DataFrame:
     """``keys, splits`` for keys holding more than ``rows_per_task`` rows of ``big``.
 
     A partial aggregate; the result has at most rows(big) / rows_per_task rows.
+    When ``big`` has been counted before, ``rows_col`` says how many rows each of its rows stands for.
     """
-    counted = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = F.count(F.lit(1)) if rows_col is None else F.sum(rows_col)
+    counted = big.groupBy(*keys).agg(rows.alias("_rows"))
     return splits_for(counted, keys, "_rows", rows_per_task)
 
 

@@ -22,6 +22,7 @@ from wordbond.operators import counts as C
 from wordbond.operators import ranking as R
 from wordbond.operators import scoring as M
 from wordbond.plans.pair_run import DEFAULT_TOP, CollocationRun
+from wordbond.session import materialize
 from wordbond.sources import files as IO
 
 STEPS = ("counts", "enriched", "scores", "top")
@@ -82,7 +83,9 @@ def run_stages(
         counts = IO.read_stage(spark, _path(out_dir, "counts"), "counts")
 
     if begin <= 1:
-        enriched = _save(C.enriched_from_rollup(_rollup_from_stage(counts)), spark, out_dir, "enriched", counters)
+        rollup = _rollup_from_stage(counts)
+        totals = materialize(C.rollup_totals(rollup), "rollup-totals")
+        enriched = _save(C.enriched_from_rollup(rollup, totals=totals), spark, out_dir, "enriched", counters)
     elif begin == 2:
         enriched = IO.read_stage(spark, _path(out_dir, "enriched"), "enriched")
 
