@@ -253,3 +253,17 @@ def test_saved_counts_are_read_once_for_all_totals(spark, tmp_out):
         assert enriched._jdf.queryExecution().optimizedPlan().toString().count("Relation [value") == 1
     nothing = rollup.where("false")
     assert C.enriched_from_rollup(nothing, totals=C.rollup_totals(nothing)).count() == 0
+
+
+def test_saved_lines_are_split_once(spark):
+    from wordbond.operators import counts as C
+
+    # Made-up lines of a damaged file: too few and too many fields, an empty line, a missing line and a word for a number.
+    texts = ['1990\ta "b\ta\t3\t5\t9', '1990\ta "b\t"b\t3\t4\t9\tmore', "1990\tc c\tc\t2\t2\t9", "1990\ta b\ta\t1\t1", "", None, " \t \t\tx\t1\t "]
+    rows = IO.parse_tsv(spark.createDataFrame([(t,) for t in texts], "value string"), IO.STAGE_LAYOUTS["enriched"])
+    assert [tuple(r) for r in rows.collect()] == [
+        (1990, 'a "b', "a", 3, 5, 9), (1990, 'a "b', '"b', 3, 4, 9), (1990, "c c", "c", 2, 2, 9), (None, None, "", None, 1, None),
+    ]
+    pairs = C.pairs_from_enriched(rows)
+    assert [tuple(r) for r in pairs.collect()] == [(1990, 'a "b', "a", '"b', 5, 4, 3, 9)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1

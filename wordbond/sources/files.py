@@ -65,13 +65,15 @@ def parse_tsv(lines: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
     """Typed rows of tab-separated lines; lines with too few fields are skipped.
 
     A field holding a single space is a rolled-up field and reads as NULL.
+    The fields come out of a one-row ``explode`` per line: filters on them are
+    not copied below it, where each would split the line again.
     """
-    f = F.split(F.col("value"), "\t", -1)
+    fields = lines.select(F.explode(F.array(F.split("value", "\t", -1))).alias("_f"))
     cols = []
     for i, (name, typ) in enumerate(layout):
-        raw = F.nullif(F.get(f, i), F.lit(ROLLED_UP))
+        raw = F.nullif(F.get("_f", i), F.lit(ROLLED_UP))
         cols.append((raw if typ == "string" else raw.try_cast(typ)).alias(name))
-    return lines.where(F.size(f) >= len(layout)).select(*cols)
+    return fields.where(F.size("_f") >= len(layout)).select(*cols)
 
 
 def read_tsv(spark: SparkSession, path: str, layout: list[tuple[str, str]]) -> DataFrame:
