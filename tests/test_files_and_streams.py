@@ -267,3 +267,24 @@ def test_saved_lines_are_split_once(spark):
     pairs = C.pairs_from_enriched(rows)
     assert [tuple(r) for r in pairs.collect()] == [(1990, 'a "b', "a", '"b', 5, 4, 3, 9)]
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
+
+
+def test_saved_top_is_in_order_and_ranked_once(spark, tmp_out):
+    from wordbond.operators import ranking as R
+
+    # Made-up scores with ties, a repeated row, and a missing decade, n-gram and score.
+    rows = [(d, f"a {i % 7}", float(i % 5)) for d in (2000, 1990, None, 1800) for i in range(20)] + [(1990, None, 9.0), (1990, "b c", None)]
+    IO.write_tsv(spark.createDataFrame(rows, "decade int, ngram string, score double").repartition(5), f"{tmp_out}/scores")
+    scores = IO.read_stage(spark, f"{tmp_out}/scores", "scores")
+    expected = [tuple(r) for r in R.top_per_decade(scores, 3).orderBy("decade", "rank").collect()]
+    assert [r[3] for r in expected] == [1, 2, 3] * 4
+    ranked = R.top_in_order(scores, 3)
+    assert [tuple(r) for r in ranked.collect()] == expected
+    assert "rangepartitioning" not in ranked._jdf.queryExecution().executedPlan().toString()
+    long = R.ONE_TASK_TOP + 1
+    assert R.top_in_order(scores, long).collect() == R.top_per_decade(scores, long).orderBy("decade", "rank").collect()
+    ST.run_stages(spark, tmp_out, k=3, start="scores")
+    files = sorted(n for n in os.listdir(f"{tmp_out}/top") if n.startswith("part-"))
+    saved = [tuple(r) for n in files for r in IO.read_stage(spark, f"{tmp_out}/top/{n}", "top").collect()]
+    assert saved == [r[:3] for r in expected]
+    assert R.top_in_order(scores.where("false")).count() == 0

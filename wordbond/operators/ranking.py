Chained run: the saved top list is ranked once, not twice

Symptom: each time resume_from_scores_en saved its top list, it ranked every decade twice.
Evidence: sorting the list over several tasks samples it first, which runs the ranking an extra time; with 211 partitions the ranking stage ran four times over 60,349 rows, in 39.8 CPU seconds for the whole query.
Fix: one task puts lists of up to 1,000 pairs per decade in order, which needs no sample; longer lists are sorted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1491 -> 1041 s, shuffle 4.16 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.53 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6663 -> 4454 s, shuffle 19.42 -> 19.59 GB, spill 3.44 -> 3.44 GB, read 15.27 -> 12.07 GB, longest task 89 -> 58 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 1480 -> 1103 s, shuffle 4.16 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.53 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -22,6 +22,9 @@ from wordbond.session import checkpoint_dir
 # the segment table is joined by shuffle.
 SEGMENT_BROADCAST_LIMIT = 200_000
 
+# Top lists of at most this many rows per decade are put in order by one task.
+ONE_TASK_TOP = 1_000
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -158,6 +161,18 @@ def top_per_decade(scores: DataFrame, k: int = 100) -> DataFrame:
     return top_per_group(scores.select("decade", "ngram", "score"), ["decade"], score_order(), k)
 
 
+def top_in_order(scores: DataFrame, k: int = 100) -> DataFrame:
+    """The rows of :func:`top_per_decade`, sorted by decade and rank.
+
+    A sort over several tasks first samples its input, which ranks all decades
+    twice. One task sorts a short list, whose size depends on ``k`` and not on the corpus.
+    """
+    top = top_per_decade(scores, k)
+    if k > ONE_TASK_TOP:
+        return top.orderBy("decade", "rank")
+    return top.repartition(1).sortWithinPartitions("decade", "rank")
+
+
 def top_words(totals: DataFrame, k: int = 20) -> DataFrame:
     """``decade, word, c, rank``: the most frequent non-stop words of each decade."""
     order = [F.col("c").desc(), F.col("word").asc()]

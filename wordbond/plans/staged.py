@@ -94,7 +94,6 @@ def run_stages(
     else:
         scores = IO.read_stage(spark, _path(out_dir, "scores"), "scores")
 
-    best_first = R.top_per_decade(scores, k).orderBy("decade", "rank").drop("rank")
-    top = _save(best_first, spark, out_dir, "top", counters)
+    top = _save(R.top_in_order(scores, k).drop("rank"), spark, out_dir, "top", counters)
     # The saved top holds at most k rows per decade; number them again.
     return R.top_per_decade(top, k)
